@@ -10,8 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaplake.plans import reports
-from snaplake.plans.feeds import COMPLICATIONS, HCAHPS, INFECTIONS, SPENDING, TIMELY_CARE, UNPLANNED_VISITS
+from snaplake.plans import analytics, history, reports
+from snaplake.plans.feeds import (
+    COMPLICATIONS,
+    HCAHPS,
+    INFECTIONS,
+    MEASURE_FEEDS,
+    ROSTER,
+    SPENDING,
+    TIMELY_CARE,
+    UNPLANNED_VISITS,
+)
 from snaplake.plans.gold import QUALITY_COLUMNS, SATISFACTION_COLUMNS, SCORECARD_COLUMNS
 from snaplake.plans.lake import HospitalLake
 from snaplake.plans.landing import LINEAGE
@@ -143,3 +152,160 @@ def q6_ownership_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 def q7_emergency_services(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean rating and survey stars with and without emergency services."""
     return reports.emergency_services(_lake(spark, source_dir).scorecard)
+
+
+# ------------------------------------------------------------ more scorecard
+def state_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hospitals, rated hospitals and mean quality scores per state on the scorecard."""
+    return reports.state_quality_summary(_lake(spark, source_dir).scorecard)
+
+
+def spending_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spending-per-patient scores per performance tier."""
+    return reports.spending_by_tier(_lake(spark, source_dir).scorecard)
+
+
+def readmission_quartiles_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact quartiles of readmission scores per hospital type."""
+    return reports.readmission_quartiles_by_type(_lake(spark, source_dir).scorecard)
+
+
+def top_hospitals_per_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three best-rated hospitals per state."""
+    return reports.top_hospitals_per_state(_lake(spark, source_dir).scorecard)
+
+
+def ownership_state_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rated hospitals and mean rating by ownership and state with subtotals."""
+    return reports.ownership_state_rollup(_lake(spark, source_dir).scorecard)
+
+
+def state_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean rating, rated count and high performers per release and state."""
+    return reports.rating_trend(_lake(spark, source_dir).fact_ratings, by=("state",))
+
+
+def column_value_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequency tables of the dimension's categorical columns."""
+    return reports.column_value_frequencies(_lake(spark, source_dir).dim_hospital)
+
+
+def worse_than_national_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Worse- and better-than-national counts per state and release."""
+    lake = _lake(spark, source_dir)
+    return reports.worse_than_national_by_state(lake.fact_quality(), lake.dim_hospital)
+
+
+def survey_volume_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed surveys and surveyed hospitals per state and release."""
+    lake = _lake(spark, source_dir)
+    return reports.survey_volume_by_state(lake.fact_satisfaction(), lake.dim_hospital)
+
+
+def rating_satisfaction_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of overall rating and survey stars per release."""
+    lake = _lake(spark, source_dir)
+    return reports.rating_satisfaction_correlation(lake.fact_ratings, lake.fact_satisfaction())
+
+
+def scorecard_by_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scorecard for every release, one row per roster history row."""
+    lake = _lake(spark, source_dir)
+    return reports.scorecard_by_snapshot(lake.roster_history, lake.fact_quality(), lake.fact_satisfaction())
+
+
+# ------------------------------------------------------------------ measures
+def _silver_by_feed(lake: HospitalLake) -> dict[str, DataFrame]:
+    return {f.name: lake.measure(f) for f in MEASURE_FEEDS}
+
+
+def measure_summary_by_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, scored rows, mean, minimum and maximum per measure and release."""
+    return analytics.measure_summary(analytics.measure_values(_silver_by_feed(_lake(spark, source_dir)), star=True))
+
+
+def hcahps_star_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hospitals per star value of each survey star measure and release."""
+    return analytics.star_distribution(_lake(spark, source_dir).measure(HCAHPS))
+
+
+def hcahps_answer_percent_by_question(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Answer percentages per survey measure and release, plain and survey-weighted."""
+    return analytics.answer_percent_by_question(_lake(spark, source_dir).measure(HCAHPS))
+
+
+def timely_care_by_condition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Timely and effective care per condition and release."""
+    return analytics.timely_care_by_condition(_lake(spark, source_dir).measure(TIMELY_CARE))
+
+
+def measure_percentile_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each hospital's score as a percentile within its measure and release."""
+    return analytics.percentile_rank(analytics.measure_values(_silver_by_feed(_lake(spark, source_dir))))
+
+
+def national_benchmark_deviation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each score against its measure's national mean and spread."""
+    return analytics.benchmark_deviation(analytics.measure_values(_silver_by_feed(_lake(spark, source_dir))))
+
+
+def approx_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based median and 90th percentile per measure and release."""
+    return analytics.approx_quantiles(analytics.measure_values(_silver_by_feed(_lake(spark, source_dir))))
+
+
+def approx_distinct_hospitals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based distinct hospitals per feed and release."""
+    lake = _lake(spark, source_dir)
+    tables = {ROSTER.name: lake.roster_history, **_silver_by_feed(lake)}
+    return analytics.approx_distinct(tables)
+
+
+def measure_wide_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One wide row per hospital and release with a column per measure."""
+    return analytics.wide_pivot(analytics.measure_values(_silver_by_feed(_lake(spark, source_dir)), star=True))
+
+
+# ------------------------------------------------------------------- history
+def rating_change_latest_vs_previous(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest against previous rated release per hospital."""
+    return history.rating_change(_lake(spark, source_dir).fact_ratings)
+
+
+def rating_transition_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rating moves between consecutive releases."""
+    ratings = _lake(spark, source_dir).fact_ratings
+    return history.rating_transitions(ratings, history.releases_of(ratings))
+
+
+def high_rating_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Longest run of consecutive releases rated 4 or more per hospital."""
+    ratings = _lake(spark, source_dir).fact_ratings
+    return history.high_rating_streaks(ratings, history.releases_of(ratings))
+
+
+def roster_attribute_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Changes of descriptive attributes between a hospital's consecutive releases."""
+    return history.attribute_changes(_lake(spark, source_dir).roster_history)
+
+
+def roster_validity_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity intervals of each hospital's tracked attributes."""
+    return history.validity_intervals(_lake(spark, source_dir).roster_history)
+
+
+def snapshot_hospital_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hospitals present, new, returning and dropped per release."""
+    h = _lake(spark, source_dir).roster_history
+    return history.hospital_churn(h, history.releases_of(h))
+
+
+def hospitals_absent_from_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dimension hospitals missing from the newest roster release."""
+    lake = _lake(spark, source_dir)
+    return history.absent_from_latest(lake.roster_latest, history.releases_of(lake.roster_history))
+
+
+def rating_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spread and changes of each hospital's rating across releases."""
+    return history.rating_volatility(_lake(spark, source_dir).fact_ratings)

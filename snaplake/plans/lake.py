@@ -66,8 +66,9 @@ class HospitalLake:
         rows = self.landing_files.select("feed", "file_path", "snapshot_date").collect()
         return sorted((r.feed, r.file_path, r.snapshot_date) for r in rows)
 
-    def landed_paths(self, feed: str, releases: set[dt.date] | None = None) -> list[str]:
-        return [p for f, p, d in self.landed_file_rows if f == feed and (releases is None or d in releases)]
+    def landed_paths(self, feed: str, releases: set[dt.date] | None = None) -> dict[str, dt.date]:
+        """Landed files of one feed (optionally some releases only) with their release dates."""
+        return {p: d for f, p, d in self.landed_file_rows if f == feed and (releases is None or d in releases)}
 
     def landed(self, feed: str, distinct: bool = True, releases: set[dt.date] | None = None) -> DataFrame:
         """Landed lines of one feed, optionally only some releases (pruned at the scan)."""

@@ -9,7 +9,7 @@ with lineage computed from the path itself, so landing needs no join.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,13 +85,25 @@ def landing_files(listing: DataFrame, feeds: Sequence[FeedSpec] = FEEDS, prefix:
     )
 
 
-def lineage_columns(feed: str, ingested_at: dt.datetime, prefix: str = RELEASE_PREFIX) -> dict:
-    """Lineage computed from each line's own file path."""
+def lineage_columns(
+    feed: str, ingested_at: dt.datetime, releases: Mapping[str, dt.date] | None = None, prefix: str = RELEASE_PREFIX
+) -> dict:
+    """Lineage of each line from its own file path.
+
+    With ``releases`` (landed file path to release date, known from the
+    listing) the date is a lookup in a literal map rather than a regular
+    expression evaluated per line.
+    """
     folder = file_name(parent_path("file_path"))
+    if releases:
+        dates = F.create_map(*[x for p, d in sorted(releases.items()) for x in (F.lit(p), F.lit(d))])
+        date = dates[F.col("file_path")]
+    else:
+        date = release_date(folder, prefix)
     return {
         "feed": F.lit(feed),
         "snapshot_folder": folder,
-        "snapshot_date": release_date(folder, prefix),
+        "snapshot_date": date,
         "source_file": file_name("file_path"),
         "ingested_at": F.lit(ingested_at).cast("timestamp"),
     }
@@ -107,23 +119,24 @@ def select_files(raw: DataFrame, paths: Sequence[str], files: DataFrame | None =
 def land_lines(
     raw: DataFrame,
     feed: str,
-    paths: Sequence[str],
+    paths: Mapping[str, dt.date],
     ingested_at: dt.datetime,
     distinct: bool = True,
     files: DataFrame | None = None,
     prefix: str = RELEASE_PREFIX,
 ) -> DataFrame:
     """Landed lines of one feed: the listed files' lines, missing tokens as NULL,
-    lineage added.  With ``distinct`` exact repeats of a line collapse into one
+    lineage added.  ``paths`` maps each landed file to its release date.  With ``distinct`` exact repeats of a line collapse into one
     (rows with equal file path and line number are copies); callers that
     deduplicate on a coarser key anyway pass ``distinct=False`` and save a shuffle.
     """
-    df = select_files(raw, paths, files)
+    df = select_files(raw, sorted(paths), files)
     values = [c for c in df.columns if c not in LINE_KEY]
     df = null_tokens(df, values)
     if distinct:
         df = df.distinct()
-    df = df.withColumns(lineage_columns(feed, ingested_at, prefix))
+    inline = paths if len(paths) <= INLINE_FILE_LIMIT else None
+    df = df.withColumns(lineage_columns(feed, ingested_at, inline, prefix))
     front = [c for c in LINEAGE]
     return df.select(*front, *[c for c in df.columns if c not in front])
 
