@@ -28,4 +28,4 @@ def is_release_folder(folder_name: Column | str, prefix: str = "hospitals") -> C
 
 def parse_mdy(c: Column | str) -> Column:
     """Parse ``MM/DD/YYYY`` text; anything else gives NULL."""
-    return F.try_to_date(_col(c), F.lit("MM/dd/yyyy"))
+    return F.try_to_date(_col(c), "MM/dd/yyyy")

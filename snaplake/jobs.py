@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaplake.plans import analytics, history, reports
+from snaplake.operators.relational import union_all
+from snaplake.plans import analytics, history, quality, reports
 from snaplake.plans.feeds import (
     COMPLICATIONS,
+    FEEDS,
     HCAHPS,
     INFECTIONS,
     MEASURE_FEEDS,
@@ -23,7 +25,7 @@ from snaplake.plans.feeds import (
 )
 from snaplake.plans.gold import QUALITY_COLUMNS, SATISFACTION_COLUMNS, SCORECARD_COLUMNS
 from snaplake.plans.lake import HospitalLake
-from snaplake.plans.landing import LINEAGE
+from snaplake.plans.landing import LINE_KEY, LINEAGE
 from snaplake.plans.silver import ROSTER_COLUMNS, measure_columns
 
 
@@ -309,3 +311,109 @@ def hospitals_absent_from_latest(spark: SparkSession, source_dir: str) -> DataFr
 def rating_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spread and changes of each hospital's rating across releases."""
     return history.rating_volatility(_lake(spark, source_dir).fact_ratings)
+
+
+# -------------------------------------------------------------- data quality
+COMPLETENESS_LABELS = {
+    COMPLICATIONS.name: "complications",
+    HCAHPS.name: "hcahps",
+    INFECTIONS.name: "infections",
+    TIMELY_CARE.name: "timely_care",
+    UNPLANNED_VISITS.name: "unplanned_visits",
+    SPENDING.name: "spending",
+}
+
+
+def profile_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Found, line count and header columns of each expected file of each release folder."""
+    lake = _lake(spark, source_dir)
+    return quality.profile_feeds(lake.snapshots, lake.listing, lake.line_counts)
+
+
+def normalize_feed_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalised column name of every header field of every listed file."""
+    return quality.normalize_feed_headers(_lake(spark, source_dir).listing)
+
+
+def header_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns added and removed between consecutive landed files of each feed."""
+    lake = _lake(spark, source_dir)
+    return quality.header_drift(lake.landing_files, lake.listing)
+
+
+def late_file_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed files that arrived after a file of a newer release."""
+    return quality.late_file_arrivals(_lake(spark, source_dir).landing_files)
+
+
+def null_token_census(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing fields per feed and column, by the token that spelled them."""
+    lake = _lake(spark, source_dir)
+    parts = []
+    for f in FEEDS:
+        raw = lake.raw_lines(f.name)
+        values = [c for c in lake.source.lines(f.name).columns]
+        parts.append(quality.null_token_census(f.name, raw.select(*values).distinct()))
+    return union_all(parts)
+
+
+def numeric_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Present values of numeric columns that are not numbers."""
+    lake = _lake(spark, source_dir)
+    return union_all([quality.numeric_parse_failures(f.name, lake.landed(f.name), quality.NUMERIC_COLUMNS[f.name]) for f in FEEDS])
+
+
+def hospital_id_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw facility id spellings and their canonical ids."""
+    lake = _lake(spark, source_dir)
+    return quality.hospital_id_spellings({f.name: lake.landed(f.name) for f in FEEDS})
+
+
+def duplicate_measure_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measure keys listed more than once in a release."""
+    lake = _lake(spark, source_dir)
+    parts = []
+    for f in MEASURE_FEEDS:
+        raw_cols = [c for c in lake.source.lines(f.name).columns if c not in LINE_KEY]
+        parts.append(quality.duplicate_measure_keys(f, lake.landed(f.name), raw_cols))
+    return union_all(parts)
+
+
+def _rejects(lake: HospitalLake, spec) -> DataFrame:
+    return quality.silver_rejects(spec, lake.landed(spec.name))
+
+
+def silver_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed lines the silver step drops, with the reason."""
+    lake = _lake(spark, source_dir)
+    return union_all([_rejects(lake, f) for f in FEEDS])
+
+
+def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeats, missing ids, duplicate keys and unparseable values per feed and release."""
+    lake = _lake(spark, source_dir)
+    parts = [
+        quality.data_quality_report(
+            f, lake.raw_lines(f.name), lake.landed(f.name), _rejects(lake, f), quality.NUMERIC_COLUMNS[f.name]
+        )
+        for f in FEEDS
+    ]
+    return union_all(parts)
+
+
+def feed_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which measure feeds carry rows for each roster hospital and release."""
+    lake = _lake(spark, source_dir)
+    return quality.feed_completeness(lake.roster_history, _silver_by_feed(lake), COMPLETENESS_LABELS)
+
+
+def stale_measure_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines whose measurement period ends before the release's usual end."""
+    lake = _lake(spark, source_dir)
+    return union_all([quality.stale_measure_periods(f.name, lake.landed(f.name)) for f in MEASURE_FEEDS])
+
+
+def footnote_code_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Footnote codes per measure feed and release."""
+    lake = _lake(spark, source_dir)
+    return union_all([quality.footnote_code_counts(f.name, lake.landed(f.name)) for f in MEASURE_FEEDS])

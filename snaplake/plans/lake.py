@@ -79,6 +79,18 @@ class HospitalLake:
             self.source.lines(feed), feed, self.landed_paths(feed, releases), self.run_ts, distinct=distinct, files=files
         )
 
+    def raw_lines(self, feed: str) -> DataFrame:
+        """Feed-table rows of the landed files as given: repeats kept, tokens not yet NULL."""
+        paths = self.landed_paths(feed)
+        df = landing.select_files(self.source.lines(feed), sorted(paths))
+        return df.withColumns(landing.lineage_columns(feed, self.run_ts, paths))
+
+    @cached_property
+    def line_counts(self) -> DataFrame:
+        """(file_path, lines): distinct line numbers of every listed feed file."""
+        listed = [r.file_path for r in self.listing.select("file_path").collect()]
+        return union_all([landing.count_lines(self.source.lines(f.name), _named(listed, f)) for f in FEEDS])
+
     @cached_property
     def bronze(self) -> DataFrame:
         """Lineage of every landed line of every feed."""
@@ -86,9 +98,7 @@ class HospitalLake:
 
     @cached_property
     def ingest_audit(self) -> DataFrame:
-        listed = [r.file_path for r in self.listing.select("file_path").collect()]
-        counts = union_all([landing.count_lines(self.source.lines(f.name), _named(listed, f)) for f in FEEDS])
-        return landing.ingest_audit(self.snapshots, self.listing, counts)
+        return landing.ingest_audit(self.snapshots, self.listing, self.line_counts)
 
     # ----------------------------------------------------------------- silver
     @cached_property
