@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplake.operators.relational import union_all
-from snaplake.plans import analytics, history, quality, reports
+from snaplake.plans import analytics, history, quality, refresh, reports
 from snaplake.plans.feeds import (
     COMPLICATIONS,
     FEEDS,
@@ -27,6 +27,7 @@ from snaplake.plans.gold import QUALITY_COLUMNS, SATISFACTION_COLUMNS, SCORECARD
 from snaplake.plans.lake import HospitalLake
 from snaplake.plans.landing import LINE_KEY, LINEAGE
 from snaplake.plans.silver import ROSTER_COLUMNS, measure_columns
+from snaplake.session import run_dir
 
 
 def _lake(spark: SparkSession, source_dir: str) -> HospitalLake:
@@ -417,3 +418,71 @@ def footnote_code_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Footnote codes per measure feed and release."""
     lake = _lake(spark, source_dir)
     return union_all([quality.footnote_code_counts(f.name, lake.landed(f.name)) for f in MEASURE_FEEDS])
+
+
+# ---------------------------------------------------------- writing refreshes
+def _run(spark: SparkSession, source_dir: str, label: str) -> refresh.LayeredRun:
+    return refresh.LayeredRun(_lake(spark, source_dir), run_dir(spark, label))
+
+
+def _table_steps(spark: SparkSession, steps: list[refresh.Step]) -> DataFrame:
+    return spark.createDataFrame([(s.name, s.status, s.rows) for s in steps], "table_name string, status string, rows bigint")
+
+
+def silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the feeds, then write all eight silver tables, each independently; status per table."""
+    run = _run(spark, source_dir, "silver-refresh")
+    run.bronze()
+    return _table_steps(spark, run.silver())
+
+
+def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land, clean and write the five gold tables; a failed input stops only its dependants."""
+    run = _run(spark, source_dir, "gold-refresh")
+    run.bronze()
+    run.silver()
+    return _table_steps(spark, run.gold())
+
+
+def end_to_end_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landing, silver, gold and the seven reports in one run; status and rows per output."""
+    run = _run(spark, source_dir, "end-to-end")
+    steps = run.bronze() + run.silver() + run.gold() + run.reports()
+    return refresh.steps_frame(spark, steps)
+
+
+def layer_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Summary figures of the silver and gold tables as one long table of metrics."""
+    lake = _lake(spark, source_dir)
+    return refresh.layer_statistics(lake.silver_tables(), lake.gold_tables())
+
+
+def gold_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Register the five gold tables as SQL views by name and list them with their sizes."""
+    return refresh.register_gold(spark, _lake(spark, source_dir).gold_tables())
+
+
+def publish_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every bronze, silver and gold table to a destination and check the rows read back."""
+    run = _run(spark, source_dir, "layers")
+    run.bronze()
+    run.silver()
+    run.gold()
+    layers = {layer: run.tables(layer) for layer in ("bronze", "silver", "gold")}
+    return refresh.publish(spark, layers, run_dir(spark, "published"))
+
+
+def export_reports_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the seven reports as quoted CSV files with headers."""
+    lake = _lake(spark, source_dir)
+    gold_tables = lake.gold_tables()
+    frames = {name: build(gold_tables) for name, build in refresh.REPORTS.items()}
+    return refresh.export_reports(spark, frames, run_dir(spark, "reports-csv"))
+
+
+def snapshot_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land everything, then re-land the corrected release, replacing only its partitions."""
+    run = _run(spark, source_dir, "reload")
+    run.bronze()
+    folder = refresh.corrected_release(run.lake)
+    return refresh.reload_release(run.lake, f"{run.root}/bronze", folder)
