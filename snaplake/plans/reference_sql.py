@@ -417,3 +417,258 @@ BY_JOB_WITHOUT_RUN_TIME = {
     "fact_patient_satisfaction": FACT_PATIENT_SATISFACTION,
     "gold_hospital_scorecard": GOLD_HOSPITAL_SCORECARD,
 }
+
+# ------------------------------------------------------------ scorecard views
+STATE_QUALITY_SUMMARY = _with(
+    """SELECT state, count(*) AS hospitals, count(hospital_overall_rating) AS rated,
+       avg(readmission_avg_score) AS mean_readmission, avg(infections_avg_score) AS mean_infections,
+       avg(complications_avg_score) AS mean_complications, avg(medicare_spending_score) AS mean_spending
+FROM gold_hospital_scorecard GROUP BY state"""
+)
+SPENDING_BY_TIER = _with(
+    """SELECT performance_tier, count(*) AS hospitals, count(medicare_spending_score) AS with_spending,
+       avg(medicare_spending_score) AS mean_spending, min(medicare_spending_score) AS min_spending,
+       max(medicare_spending_score) AS max_spending
+FROM gold_hospital_scorecard GROUP BY performance_tier"""
+)
+READMISSION_QUARTILES_BY_TYPE = _with(
+    """, ranked AS (
+  SELECT hospital_type, readmission_avg_score AS v,
+         row_number() OVER (PARTITION BY hospital_type ORDER BY readmission_avg_score) AS rn,
+         count(*) OVER (PARTITION BY hospital_type) AS n
+  FROM gold_hospital_scorecard WHERE readmission_avg_score IS NOT NULL)
+SELECT hospital_type, any_value(n) AS n,
+       min(v) FILTER (WHERE rn >= ceil(0.25 * n)) AS q1,
+       min(v) FILTER (WHERE rn >= ceil(0.5 * n)) AS median,
+       min(v) FILTER (WHERE rn >= ceil(0.75 * n)) AS q3
+FROM ranked GROUP BY hospital_type"""
+)
+TOP_HOSPITALS_PER_STATE = _with(
+    """SELECT state, CAST(rank AS INTEGER) AS rank, hospital_id, hospital_name, hospital_overall_rating, overall_hcahps_star_rating
+FROM (SELECT *, row_number() OVER (PARTITION BY state ORDER BY hospital_overall_rating DESC,
+                 overall_hcahps_star_rating DESC NULLS LAST, hospital_id, rating_line_no) AS rank
+      FROM gold_hospital_scorecard WHERE hospital_overall_rating IS NOT NULL) t
+WHERE rank <= 3"""
+)
+OWNERSHIP_STATE_ROLLUP = _with(
+    """SELECT CASE GROUPING(hospital_ownership, state) WHEN 0 THEN 'ownership_state' WHEN 1 THEN 'ownership' ELSE 'all' END AS level,
+       hospital_ownership, state, count(*) AS hospital_count, avg(hospital_overall_rating) AS avg_rating
+FROM gold_hospital_scorecard WHERE hospital_overall_rating IS NOT NULL
+GROUP BY ROLLUP (hospital_ownership, state)"""
+)
+STATE_RATING_TREND = _with(
+    f"""SELECT snapshot_date, state, {_up('avg(hospital_overall_rating)', 3)} AS avg_rating, count(*) AS hospitals_rated,
+       count(*) FILTER (WHERE hospital_overall_rating >= 4) AS high_performers
+FROM fact_hospital_ratings WHERE hospital_overall_rating IS NOT NULL GROUP BY snapshot_date, state"""
+)
+COLUMN_VALUE_FREQUENCIES = _with(
+    """SELECT column_name, value, n, CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS INTEGER) AS rank
+FROM (SELECT column_name, value, count(*) AS n FROM (
+        SELECT 'state' AS column_name, state AS value FROM dim_hospital
+        UNION ALL SELECT 'hospital_type', hospital_type FROM dim_hospital
+        UNION ALL SELECT 'hospital_ownership', hospital_ownership FROM dim_hospital
+        UNION ALL SELECT 'emergency_services', emergency_services FROM dim_hospital) u
+      WHERE value IS NOT NULL GROUP BY column_name, value) c"""
+)
+WORSE_THAN_NATIONAL_BY_STATE = _with(
+    """SELECT d.state, q.snapshot_date, count(*) AS hospitals,
+       CAST(coalesce(sum(q.complications_measures_count), 0) AS BIGINT) AS complications_measures,
+       CAST(coalesce(sum(q.complications_worse_count), 0) AS BIGINT) AS complications_worse,
+       CAST(coalesce(sum(q.complications_better_count), 0) AS BIGINT) AS complications_better,
+       CAST(coalesce(sum(q.readmission_worse_count), 0) AS BIGINT) AS readmission_worse,
+       CAST(coalesce(sum(q.readmission_better_count), 0) AS BIGINT) AS readmission_better
+FROM fact_quality_metrics q LEFT JOIN dim_hospital d USING (hospital_id) GROUP BY d.state, q.snapshot_date"""
+)
+SURVEY_VOLUME_BY_STATE = _with(
+    """SELECT d.state, s.snapshot_date, count(*) AS hospitals, sum(s.total_surveys_completed) AS surveys,
+       avg(s.avg_star_rating) AS mean_avg_star
+FROM fact_patient_satisfaction s LEFT JOIN dim_hospital d USING (hospital_id) GROUP BY d.state, s.snapshot_date"""
+)
+RATING_SATISFACTION_CORRELATION = _with(
+    """SELECT snapshot_date, count(*) AS n_pairs,
+       CASE WHEN count(*) >= 2 AND var_pop(r.hospital_overall_rating) > 0 AND var_pop(s.overall_hcahps_star_rating) > 0
+            THEN corr(r.hospital_overall_rating, s.overall_hcahps_star_rating) END AS pearson_r
+FROM fact_hospital_ratings r JOIN fact_patient_satisfaction s USING (hospital_id, snapshot_date)
+WHERE r.hospital_overall_rating IS NOT NULL AND s.overall_hcahps_star_rating IS NOT NULL
+GROUP BY snapshot_date"""
+)
+SCORECARD_BY_SNAPSHOT = _with(
+    """SELECT h.hospital_id, h.snapshot_date, h.line_no, h.state, h.hospital_type, h.hospital_ownership, h.emergency_services,
+       h.hospital_overall_rating, q.readmission_avg_score, q.infections_avg_score, q.complications_avg_score,
+       q.medicare_spending_score, s.overall_hcahps_star_rating,
+       CASE WHEN h.hospital_overall_rating IS NULL THEN 'Unrated' WHEN h.hospital_overall_rating >= 4 THEN 'High Performing'
+            WHEN h.hospital_overall_rating = 3 THEN 'Average' ELSE 'Below Average' END AS performance_tier
+FROM roster_history h
+LEFT JOIN fact_quality_metrics q USING (hospital_id, snapshot_date)
+LEFT JOIN fact_patient_satisfaction s USING (hospital_id, snapshot_date)"""
+)
+
+# ------------------------------------------------------------ measure analytics
+_SCORED = """
+SELECT 'complications_deaths' AS feed, hospital_id, measure_id, snapshot_date, score AS value FROM silver_complications
+UNION ALL SELECT 'infections_hai', hospital_id, measure_id, snapshot_date, score FROM silver_infections
+UNION ALL SELECT 'timely_care', hospital_id, measure_id, snapshot_date, score FROM silver_timely_care
+UNION ALL SELECT 'unplanned_visits', hospital_id, measure_id, snapshot_date, score FROM silver_unplanned_visits
+UNION ALL SELECT 'spending_mspb', hospital_id, measure_id, snapshot_date, score FROM silver_spending"""
+_WITH_STARS = _SCORED + """
+UNION ALL SELECT 'hcahps_survey', hospital_id, hcahps_measure_id, snapshot_date, patient_survey_star_rating FROM silver_hcahps"""
+
+MEASURE_SUMMARY_BY_SNAPSHOT = _with(
+    f"""SELECT feed, measure_id, snapshot_date, count(*) AS rows, count(value) AS scored, avg(value) AS mean_score,
+       min(value) AS min_score, max(value) AS max_score
+FROM ({_WITH_STARS}) v GROUP BY feed, measure_id, snapshot_date"""
+)
+HCAHPS_STAR_DISTRIBUTION = _with(
+    """SELECT hcahps_measure_id, snapshot_date, star, n, n / sum(n) OVER (PARTITION BY hcahps_measure_id, snapshot_date) AS share
+FROM (SELECT hcahps_measure_id, snapshot_date, patient_survey_star_rating AS star, count(*) AS n
+      FROM silver_hcahps WHERE contains(lower(hcahps_measure_id), 'star') AND patient_survey_star_rating IS NOT NULL
+      GROUP BY ALL) c"""
+)
+HCAHPS_ANSWER_PERCENT_BY_QUESTION = _with(
+    """SELECT hcahps_measure_id, snapshot_date, count(*) AS hospitals, avg(hcahps_answer_percent) AS mean_percent,
+       min(hcahps_answer_percent) AS min_percent, max(hcahps_answer_percent) AS max_percent,
+       CASE WHEN sum(number_of_completed_surveys) <> 0
+            THEN sum(hcahps_answer_percent * number_of_completed_surveys) / sum(number_of_completed_surveys) END AS weighted_percent
+FROM silver_hcahps WHERE hcahps_answer_percent IS NOT NULL GROUP BY hcahps_measure_id, snapshot_date"""
+)
+TIMELY_CARE_BY_CONDITION = _with(
+    """SELECT condition, snapshot_date, count(DISTINCT measure_id) AS measures, count(*) AS rows, count(score) AS scored,
+       avg(score) AS mean_score, sum(sample) AS total_sample
+FROM silver_timely_care GROUP BY condition, snapshot_date"""
+)
+MEASURE_PERCENTILE_RANK = _with(
+    f"""SELECT feed, hospital_id, measure_id, snapshot_date, value AS score,
+       CAST(rank() OVER w AS BIGINT) AS rank, percent_rank() OVER w AS percent_rank
+FROM ({_SCORED}) v WHERE value IS NOT NULL
+WINDOW w AS (PARTITION BY feed, measure_id, snapshot_date ORDER BY value)"""
+)
+NATIONAL_BENCHMARK_DEVIATION = _with(
+    f"""SELECT feed, hospital_id, measure_id, snapshot_date, value AS score, avg(value) OVER w AS national_mean,
+       value - avg(value) OVER w AS deviation,
+       CASE WHEN stddev_pop(value) OVER w <> 0 THEN (value - avg(value) OVER w) / stddev_pop(value) OVER w END AS z_score
+FROM ({_SCORED}) v WHERE value IS NOT NULL
+WINDOW w AS (PARTITION BY feed, measure_id, snapshot_date)"""
+)
+
+# --------------------------------------------------------------------- history
+_FIRST_ROW = """(SELECT * FROM {t} x WHERE x.line_no = (SELECT min(y.line_no) FROM {t} y
+  WHERE y.hospital_id = x.hospital_id AND y.snapshot_date = x.snapshot_date {extra}) {extra_x})"""
+
+
+def _first_row(t: str, rated: bool = False) -> str:
+    if rated:
+        return _FIRST_ROW.format(t=t, extra="AND y.hospital_overall_rating IS NOT NULL", extra_x="AND x.hospital_overall_rating IS NOT NULL")
+    return _FIRST_ROW.format(t=t, extra="", extra_x="")
+
+
+_RELEASES = "(SELECT DISTINCT snapshot_date AS d FROM fact_hospital_ratings)"
+
+RATING_CHANGE_LATEST_VS_PREVIOUS = _with(
+    f"""SELECT hospital_id, latest_date, latest_rating, previous_date, previous_rating, latest_rating - previous_rating AS change
+FROM (SELECT hospital_id, snapshot_date AS latest_date, hospital_overall_rating AS latest_rating,
+             lag(snapshot_date) OVER w AS previous_date, lag(hospital_overall_rating) OVER w AS previous_rating,
+             row_number() OVER (PARTITION BY hospital_id ORDER BY snapshot_date DESC) AS k
+      FROM {_first_row('fact_hospital_ratings', rated=True)} r
+      WINDOW w AS (PARTITION BY hospital_id ORDER BY snapshot_date)) t
+WHERE k = 1 AND previous_date IS NOT NULL"""
+)
+RATING_TRANSITION_MATRIX = _with(
+    f""", rel AS (SELECT d, lead(d) OVER (ORDER BY d) AS nd FROM {_RELEASES}),
+firsts AS {_first_row('fact_hospital_ratings')}
+SELECT a.snapshot_date AS from_date, b.snapshot_date AS to_date, a.hospital_overall_rating AS from_rating,
+       b.hospital_overall_rating AS to_rating, count(*) AS n
+FROM firsts a JOIN rel ON rel.d = a.snapshot_date JOIN firsts b ON b.hospital_id = a.hospital_id AND b.snapshot_date = rel.nd
+GROUP BY ALL"""
+)
+HIGH_RATING_STREAKS = _with(
+    f""", rel AS (SELECT d, row_number() OVER (ORDER BY d) AS i FROM {_RELEASES}),
+high AS (SELECT f.hospital_id, f.snapshot_date, rel.i FROM {_first_row('fact_hospital_ratings')} f JOIN rel ON rel.d = f.snapshot_date
+         WHERE f.hospital_overall_rating >= 4),
+runs AS (SELECT hospital_id, min(snapshot_date) AS streak_start, max(snapshot_date) AS streak_end, count(*) AS len
+         FROM (SELECT *, i - row_number() OVER (PARTITION BY hospital_id ORDER BY i) AS g FROM high) t GROUP BY hospital_id, g)
+SELECT hospital_id, CAST(len AS INTEGER) AS longest_streak, streak_start, streak_end
+FROM (SELECT *, row_number() OVER (PARTITION BY hospital_id ORDER BY len DESC, streak_start) AS k FROM runs) t WHERE k = 1"""
+)
+_ATTRS = ("hospital_name", "address", "city", "state", "hospital_type", "hospital_ownership", "emergency_services")
+ROSTER_ATTRIBUTE_CHANGES = _with(
+    f""", firsts AS {_first_row('roster_history')},
+paired AS (SELECT f.*, {', '.join(f'lag({a}) OVER w AS prev_{a}' for a in _ATTRS)}, lag(snapshot_date) OVER w AS previous_date
+           FROM firsts f WINDOW w AS (PARTITION BY hospital_id ORDER BY snapshot_date))
+"""
+    + "\nUNION ALL\n".join(
+        f"SELECT hospital_id, snapshot_date, '{a}' AS attribute, previous_date, prev_{a} AS old_value, {a} AS new_value "
+        f"FROM paired WHERE previous_date IS NOT NULL AND prev_{a} IS DISTINCT FROM {a}"
+        for a in _ATTRS
+    )
+)
+_TRACKED = ("hospital_name", "state", "hospital_type", "hospital_ownership", "emergency_services")
+ROSTER_VALIDITY_INTERVALS = _with(
+    f""", firsts AS {_first_row('roster_history')},
+marked AS (SELECT f.*, CASE WHEN lag(snapshot_date) OVER w IS NULL OR {' OR '.join(f'lag({a}) OVER w IS DISTINCT FROM {a}' for a in _TRACKED)}
+                            THEN 1 ELSE 0 END AS s
+           FROM firsts f WINDOW w AS (PARTITION BY hospital_id ORDER BY snapshot_date)),
+numbered AS (SELECT *, sum(s) OVER (PARTITION BY hospital_id ORDER BY snapshot_date ROWS UNBOUNDED PRECEDING) AS run FROM marked),
+runs AS (SELECT hospital_id, run, min(snapshot_date) AS valid_from, count(*) AS n, {', '.join(f'any_value({a}) AS {a}' for a in _TRACKED)}
+         FROM numbered GROUP BY hospital_id, run)
+SELECT hospital_id, valid_from, lead(valid_from) OVER (PARTITION BY hospital_id ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY hospital_id ORDER BY valid_from) IS NULL AS is_current,
+       {', '.join(_TRACKED)}, CAST(n AS INTEGER) AS n_releases
+FROM runs"""
+)
+SNAPSHOT_HOSPITAL_CHURN = _with(
+    """, rel AS (SELECT d, lag(d) OVER (ORDER BY d) AS pd FROM (SELECT DISTINCT snapshot_date AS d FROM roster_history)),
+present AS (SELECT DISTINCT hospital_id, snapshot_date FROM roster_history)
+SELECT rel.d AS snapshot_date,
+  (SELECT count(*) FROM present p WHERE p.snapshot_date = rel.d) AS hospitals,
+  (SELECT count(*) FROM present p WHERE p.snapshot_date = rel.d
+     AND NOT EXISTS (SELECT 1 FROM present q WHERE q.hospital_id = p.hospital_id AND q.snapshot_date = rel.pd)) AS new,
+  (SELECT count(*) FROM present p WHERE p.snapshot_date = rel.d
+     AND NOT EXISTS (SELECT 1 FROM present q WHERE q.hospital_id = p.hospital_id AND q.snapshot_date = rel.pd)
+     AND EXISTS (SELECT 1 FROM present q WHERE q.hospital_id = p.hospital_id AND q.snapshot_date < rel.d)) AS returning,
+  (SELECT count(*) FROM present p WHERE p.snapshot_date = rel.pd
+     AND NOT EXISTS (SELECT 1 FROM present q WHERE q.hospital_id = p.hospital_id AND q.snapshot_date = rel.d)) AS dropped
+FROM rel"""
+)
+HOSPITALS_ABSENT_FROM_LATEST = _with(
+    """SELECT hospital_id, snapshot_date AS last_seen,
+       CAST((SELECT count(DISTINCT h.snapshot_date) FROM roster_history h WHERE h.snapshot_date > l.snapshot_date) AS INTEGER) AS releases_missing,
+       has_overall_rating
+FROM roster_latest l WHERE snapshot_date < (SELECT max(snapshot_date) FROM roster_history)"""
+)
+RATING_VOLATILITY = _with(
+    f"""SELECT hospital_id, CAST(count(*) AS INTEGER) AS n_rated, min(r) AS min_rating, max(r) AS max_rating, avg(r) AS mean_rating,
+       CAST(count(*) FILTER (WHERE p IS NOT NULL AND p <> r) AS INTEGER) AS n_changes
+FROM (SELECT hospital_id, hospital_overall_rating AS r, lag(hospital_overall_rating) OVER (PARTITION BY hospital_id ORDER BY snapshot_date) AS p
+      FROM {_first_row('fact_hospital_ratings', rated=True)} f) t
+GROUP BY hospital_id"""
+)
+
+BY_JOB.update(
+    {
+        "state_quality_summary": STATE_QUALITY_SUMMARY,
+        "spending_by_tier": SPENDING_BY_TIER,
+        "readmission_quartiles_by_type": READMISSION_QUARTILES_BY_TYPE,
+        "top_hospitals_per_state": TOP_HOSPITALS_PER_STATE,
+        "ownership_state_rollup": OWNERSHIP_STATE_ROLLUP,
+        "state_rating_trend": STATE_RATING_TREND,
+        "column_value_frequencies": COLUMN_VALUE_FREQUENCIES,
+        "worse_than_national_by_state": WORSE_THAN_NATIONAL_BY_STATE,
+        "survey_volume_by_state": SURVEY_VOLUME_BY_STATE,
+        "rating_satisfaction_correlation": RATING_SATISFACTION_CORRELATION,
+        "scorecard_by_snapshot": SCORECARD_BY_SNAPSHOT,
+        "measure_summary_by_snapshot": MEASURE_SUMMARY_BY_SNAPSHOT,
+        "hcahps_star_distribution": HCAHPS_STAR_DISTRIBUTION,
+        "hcahps_answer_percent_by_question": HCAHPS_ANSWER_PERCENT_BY_QUESTION,
+        "timely_care_by_condition": TIMELY_CARE_BY_CONDITION,
+        "measure_percentile_rank": MEASURE_PERCENTILE_RANK,
+        "national_benchmark_deviation": NATIONAL_BENCHMARK_DEVIATION,
+        "rating_change_latest_vs_previous": RATING_CHANGE_LATEST_VS_PREVIOUS,
+        "rating_transition_matrix": RATING_TRANSITION_MATRIX,
+        "high_rating_streaks": HIGH_RATING_STREAKS,
+        "roster_attribute_changes": ROSTER_ATTRIBUTE_CHANGES,
+        "roster_validity_intervals": ROSTER_VALIDITY_INTERVALS,
+        "snapshot_hospital_churn": SNAPSHOT_HOSPITAL_CHURN,
+        "hospitals_absent_from_latest": HOSPITALS_ABSENT_FROM_LATEST,
+        "rating_volatility": RATING_VOLATILITY,
+    }
+)
