@@ -87,7 +87,8 @@ def measure_columns(spec: FeedSpec) -> tuple[str, ...]:
 def measure_lines(landed: DataFrame, spec: FeedSpec) -> DataFrame:
     """Landed measure lines that pass the id and measure-id checks, typed, before deduplication."""
     df = with_hospital_id(landed)
-    df = df.filter(F.col("hospital_id").isNotNull() & col_or_null(df, spec.measure_id).isNotNull())
+    df = df.withColumns({c: col_or_null(df, c) for c in (spec.measure_id, *spec.columns) if c not in df.columns})
+    df = df.filter(F.col("hospital_id").isNotNull() & F.col(spec.measure_id).isNotNull())
     df = rename_columns(df, {"facility_name": "hospital_name", "city_town": "city"}).drop("facility_id")
     df = df.withColumns({c: col_or_null(df, c) for c in spec.columns if c not in df.columns})
     df = df.withColumns({c: coerce_numeric(c) for c in spec.numeric})
