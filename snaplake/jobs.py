@@ -27,7 +27,9 @@ from snaplake.plans.gold import QUALITY_COLUMNS, SATISFACTION_COLUMNS, SCORECARD
 from snaplake.plans.lake import HospitalLake
 from snaplake.plans.landing import LINE_KEY, LINEAGE
 from snaplake.plans.silver import ROSTER_COLUMNS, measure_columns
+from snaplake.sources.sinks import write_table
 from snaplake.session import run_dir
+from snaplake.streaming import incremental
 
 
 def _lake(spark: SparkSession, source_dir: str) -> HospitalLake:
@@ -486,3 +488,32 @@ def snapshot_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     run.bronze()
     folder = refresh.corrected_release(run.lake)
     return refresh.reload_release(run.lake, f"{run.root}/bronze", folder)
+
+
+# ---------------------------------------------------------------- incremental
+def roster_latest_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge each roster release, in arrival order, into the stored current-hospital table."""
+    lake = _lake(spark, source_dir)
+    current = incremental.CurrentRoster(spark, run_dir(spark, "current-roster"))
+    history = lake.roster_history
+    for release in incremental.arrival_order(lake, ROSTER.name):
+        current.apply(history.filter(history.snapshot_date == release))
+    final = current.read()
+    if final is None:
+        return history.select(*incremental.CURRENT_COLUMNS).limit(0)
+    return final.select(*incremental.CURRENT_COLUMNS)
+
+
+def silver_incremental_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build silver for all but the newest release, then append the newest release twice."""
+    lake = _lake(spark, source_dir)
+    root = run_dir(spark, "silver-append")
+    releases = sorted({d for _, _, d in lake.landed_file_rows})
+    if not releases:
+        return spark.createDataFrame([], "feed string, snapshot_date date, rows bigint")
+    newest = releases[-1]
+    for f in MEASURE_FEEDS:
+        older = lake.measure(f).filter(lake.measure(f).snapshot_date < newest)
+        write_table(older, f"{root}/{f.silver_name}", ["snapshot_date"])
+    incremental.append_release(lake, root, newest)
+    return incremental.append_release(lake, root, newest)

@@ -362,3 +362,59 @@ def corrected_release(lake: HospitalLake) -> str | None:
     newest = snaps.filter("valid").orderBy(F.desc("snapshot_date")).select("snapshot_folder").first()
     return newest[0] if newest else None
 
+
+
+MANIFEST = "_landed_files"
+
+
+def landed_manifest(spark: SparkSession, bronze_root: str) -> set[tuple[str, str]]:
+    """(feed, file_path) of the files a landing run recorded as complete."""
+    try:
+        rows = read_table(spark, f"{bronze_root.rstrip('/')}/{MANIFEST}").select("feed", "file_path").collect()
+    except Exception:  # no run has completed a file yet
+        return set()
+    return {(r.feed, r.file_path) for r in rows}
+
+
+def land_resumable(lake: HospitalLake, bronze_root: str, max_files: int | None = None) -> int:
+    """Land the winning files not yet recorded as complete; returns how many files it landed.
+
+    Each feed's pending releases are written in one job that replaces their
+    partitions whole (a file written partly before a stop is rewritten, never
+    doubled), and only then recorded in the manifest, so files completed
+    before a stop are left alone.  ``max_files`` bounds the files of one run.
+    """
+    spark = lake.spark
+    root = bronze_root.rstrip("/")
+    done = landed_manifest(spark, root)
+    budget = max_files
+    landed = 0
+    for f in FEEDS:
+        pending = {p: d for p, d in sorted(lake.landed_paths(f.name).items()) if (f.name, p) not in done}
+        if budget is not None:
+            pending = dict(list(pending.items())[:budget])
+            budget -= len(pending)
+        if not pending:
+            continue
+        write_partitions(lake.landed(f.name, releases=set(pending.values())), f"{root}/{f.name}", ["snapshot_date"])
+        record = spark.createDataFrame(
+            [(f.name, p, d) for p, d in pending.items()], "feed string, file_path string, snapshot_date date"
+        )
+        record.write.mode("append").parquet(f"{root}/{MANIFEST}")
+        landed += len(pending)
+    return landed
+
+
+def landing_summary(lake: HospitalLake, bronze_root: str) -> DataFrame:
+    """Per feed: distinct landed files and distinct landed lines of the winning files."""
+    spark = lake.spark
+    rows = []
+    for f in FEEDS:
+        paths = sorted(lake.landed_paths(f.name))
+        try:
+            lines = read_table(spark, f"{bronze_root.rstrip('/')}/{f.name}").filter(F.col("file_path").isin(paths))
+            agg = lines.agg(F.count_distinct("file_path").alias("files"), F.count_distinct("file_path", "line_no").alias("lines")).first()
+            rows.append((f.name, agg.files, agg.lines))
+        except Exception:  # nothing landed for this feed
+            rows.append((f.name, 0, 0))
+    return spark.createDataFrame(rows, "feed string, files_landed bigint, lines bigint")

@@ -32,14 +32,19 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs write intermediate and output tables below it, so that they survive
     the loss of an executor.  It must be set by whoever owns the session.
     """
-    value = spark.conf.get(CHECKPOINT_CONF, None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    value = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs that write tables")
     return value.rstrip("/")
 
 
+def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
+    """Use ``fallback`` as the shared folder only when the session names none (local runs, tests)."""
+    if not (spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()):
+        spark.sparkContext.setCheckpointDir(fallback)
+    return shared_dir(spark)
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of one job under the shared folder."""
     return f"{shared_dir(spark)}/snaplake/{label}-{uuid.uuid4().hex[:12]}"

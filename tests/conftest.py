@@ -13,7 +13,7 @@ import tempfile
 import duckdb
 import pytest
 
-from snaplake.session import CHECKPOINT_CONF, build_session
+from snaplake.session import build_session, ensure_shared_dir
 
 TABLES = (
     "feed_files",
@@ -35,8 +35,7 @@ def data_dir(scale: str) -> str:
 def spark():
     session = build_session("local[8]", app_name="snaplake-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get(CHECKPOINT_CONF, None):
-        session.conf.set(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="snaplake-tests-"))
+    ensure_shared_dir(session, tempfile.mkdtemp(prefix="snaplake-tests-"))
     yield session
 
 
