@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplake.operators.relational import union_all
-from snaplake.plans import analytics, history, quality, refresh, reports
+from snaplake.plans import analytics, history, models, quality, refresh, reports
 from snaplake.plans.feeds import (
     COMPLICATIONS,
     FEEDS,
@@ -517,3 +517,16 @@ def silver_incremental_append(spark: SparkSession, source_dir: str) -> DataFrame
         write_table(older, f"{root}/{f.silver_name}", ["snapshot_date"])
     incremental.append_release(lake, root, newest)
     return incremental.append_release(lake, root, newest)
+
+
+# --------------------------------------------------------------------- models
+def hospital_peer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Peer groups of hospitals with similar quality, survey and rating profiles (k-means)."""
+    return models.peer_clusters(_lake(spark, source_dir).scorecard)
+
+
+def rating_tier_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tier predicted from measure summaries, trained on older releases, for the newest release."""
+    lake = _lake(spark, source_dir)
+    rows = reports.scorecard_by_snapshot(lake.roster_history, lake.fact_quality(), lake.fact_satisfaction())
+    return models.tier_model(rows, lake.latest_release)
