@@ -42,10 +42,19 @@ def col_or_null(df: DataFrame, name: str, dtype: str = "string") -> Column:
     return F.lit(None).cast(dtype)
 
 
+def sql_string(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_tokens(df: DataFrame, columns: Iterable[str], tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
-    """Turn fields exactly equal to a missing-value token into NULL."""
-    values = list(tokens)
-    return df.withColumns({c: F.when(~F.col(c).isin(values), F.col(c)) for c in columns})
+    """Turn fields exactly equal to a missing-value token into NULL.
+
+    Written as one SQL expression per column: building the same expression
+    from Column objects costs one round trip to the JVM per token and column.
+    """
+    listed = ", ".join(sql_string(t) for t in tokens)
+    return df.withColumns({c: F.expr(f"CASE WHEN `{c}` IN ({listed}) THEN NULL ELSE `{c}` END") for c in columns})
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:

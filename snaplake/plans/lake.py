@@ -70,14 +70,15 @@ class HospitalLake:
         """Landed files of one feed (optionally some releases only) with their release dates."""
         return {p: d for f, p, d in self.landed_file_rows if f == feed and (releases is None or d in releases)}
 
-    def landed(self, feed: str, distinct: bool = True, releases: set[dt.date] | None = None) -> DataFrame:
+    def landed(self, feed: str, distinct: bool | str = True, releases: set[dt.date] | None = None) -> DataFrame:
         """Landed lines of one feed, optionally only some releases (pruned at the scan)."""
-        files = self.landing_files.filter(F.col("feed") == feed)
-        if releases is not None:
-            files = files.filter(F.col("snapshot_date").isin(sorted(releases)))
-        return landing.land_lines(
-            self.source.lines(feed), feed, self.landed_paths(feed, releases), self.run_ts, distinct=distinct, files=files
-        )
+        paths = self.landed_paths(feed, releases)
+        files = None
+        if len(paths) > landing.INLINE_FILE_LIMIT:
+            files = self.landing_files.filter(F.col("feed") == feed)
+            if releases is not None:
+                files = files.filter(F.col("snapshot_date").isin(sorted(releases)))
+        return landing.land_lines(self.source.lines(feed), feed, paths, self.run_ts, distinct=distinct, files=files)
 
     def raw_lines(self, feed: str) -> DataFrame:
         """Feed-table rows of the landed files as given: repeats kept, tokens not yet NULL."""
@@ -94,7 +95,7 @@ class HospitalLake:
     @cached_property
     def bronze(self) -> DataFrame:
         """Lineage of every landed line of every feed."""
-        return union_all([self.landed(f.name).select(*landing.LINEAGE) for f in FEEDS])
+        return union_all([self.landed(f.name, distinct="key").select(*landing.LINEAGE) for f in FEEDS])
 
     @cached_property
     def ingest_audit(self) -> DataFrame:

@@ -121,19 +121,25 @@ def land_lines(
     feed: str,
     paths: Mapping[str, dt.date],
     ingested_at: dt.datetime,
-    distinct: bool = True,
+    distinct: bool | str = True,
     files: DataFrame | None = None,
     prefix: str = RELEASE_PREFIX,
 ) -> DataFrame:
     """Landed lines of one feed: the listed files' lines, missing tokens as NULL,
-    lineage added.  ``paths`` maps each landed file to its release date.  With ``distinct`` exact repeats of a line collapse into one
-    (rows with equal file path and line number are copies); callers that
-    deduplicate on a coarser key anyway pass ``distinct=False`` and save a shuffle.
+    lineage added.  ``paths`` maps each landed file to its release date.
+
+    Rows with equal file path and line number are copies of one line.  With
+    ``distinct=True`` they collapse by whole-row distinct (a hash aggregate
+    with no buffers); with ``distinct="key"`` by the line key only, which lets
+    Spark prune every column a caller does not read; callers that deduplicate
+    on a coarser key anyway pass ``False`` and save the shuffle.
     """
     df = select_files(raw, sorted(paths), files)
     values = [c for c in df.columns if c not in LINE_KEY]
     df = null_tokens(df, values)
-    if distinct:
+    if distinct == "key":
+        df = df.dropDuplicates(list(LINE_KEY))
+    elif distinct:
         df = df.distinct()
     inline = paths if len(paths) <= INLINE_FILE_LIMIT else None
     df = df.withColumns(lineage_columns(feed, ingested_at, inline, prefix))

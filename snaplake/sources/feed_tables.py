@@ -37,12 +37,17 @@ class ParquetFeedSource:
         self.spark = spark
         self.root = root.rstrip("/")
         self.listing_table = listing_table
+        self._tables: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        """One DataFrame per table and source, so its footer is read once per run."""
+        if name not in self._tables:
+            self._tables[name] = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        return self._tables[name]
 
     def listing(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{self.listing_table}.parquet")
+        return self.table(self.listing_table)
 
     def lines(self, feed: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{feed}.parquet")
+        return self.table(feed)
 
-    def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
