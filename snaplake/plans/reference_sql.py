@@ -672,3 +672,177 @@ BY_JOB.update(
         "rating_volatility": RATING_VOLATILITY,
     }
 )
+
+# --------------------------------------------------------------- data quality
+_UNQUOTE = "regexp_replace({x}, '^\"(.*)\"$', '\\1')"
+
+
+def _normalized(x: str) -> str:
+    return f"replace(replace(lower(trim({x}, {_WS})), ' ', '_'), '/', '_')"
+
+
+_FOOTNOTES = {
+    "complications_deaths": ("footnote",),
+    "hcahps_survey": (
+        "patient_survey_star_rating_footnote",
+        "hcahps_answer_percent_footnote",
+        "number_of_completed_surveys_footnote",
+        "survey_response_rate_percent_footnote",
+    ),
+    "infections_hai": ("footnote",),
+    "timely_care": ("footnote",),
+    "unplanned_visits": ("footnote",),
+    "spending_mspb": ("footnote",),
+}
+_MEASURE_ID = {f: spec[1] for f, spec in _MEASURES.items()}
+
+
+def _wide(feed: str, cols: tuple[str, ...]) -> str:
+    sel = ", ".join(_nt(c) for c in cols)
+    return f"""wide_{feed} AS (
+  SELECT DISTINCT t.file_path, t.line_no, {sel}, lf.snapshot_date
+  FROM {feed} t JOIN landed_files lf ON t.file_path = lf.file_path)"""
+
+
+PROFILE_FEEDS = f"""WITH {_FILES},
+folders AS (SELECT DISTINCT folder_path FROM files WHERE is_release),
+expected AS (SELECT unnest([{_FILE_LIST}]) AS feed_file),
+all_lines AS ({' UNION ALL '.join(f'SELECT DISTINCT file_path, line_no FROM {f}' for f in _FEED_FILES)}),
+counts AS (SELECT file_path, count(*) AS lines FROM all_lines GROUP BY file_path)
+SELECT g.folder_path, e.feed_file, f.file_path IS NOT NULL AS found,
+       CASE WHEN f.file_path IS NOT NULL THEN coalesce(c.lines, 0) END AS n_lines,
+       CAST(len(string_split(f.header_line, ',')) AS INTEGER) AS n_columns,
+       list_transform(string_split(f.header_line, ','), lambda x: {_UNQUOTE.format(x='x')}) AS header_columns
+FROM folders g CROSS JOIN expected e
+LEFT JOIN files f ON f.folder_path = g.folder_path AND f.source_file = e.feed_file
+LEFT JOIN counts c ON c.file_path = f.file_path"""
+
+NORMALIZE_FEED_HEADERS = f"""WITH parts AS (
+  SELECT file_path, string_split(header_line, ',') AS p FROM feed_files WHERE header_line IS NOT NULL),
+fields AS (
+  SELECT file_path, unnest(generate_series(1, len(p))) AS position, unnest(p) AS raw FROM parts),
+named AS (
+  SELECT file_path, CAST(position AS INTEGER) AS position, {_UNQUOTE.format(x='raw')} AS raw_name FROM fields)
+SELECT file_path, position, raw_name, {_normalized('raw_name')} AS normalized_name,
+       count(*) OVER (PARTITION BY file_path, {_normalized('raw_name')}) > 1 AS collides
+FROM named"""
+
+HEADER_DRIFT = f"""WITH {_FILES},
+cols AS (
+  SELECT feed, file_path, snapshot_date,
+         list_distinct(list_transform(string_split(header_line, ','), lambda x: {_normalized(_UNQUOTE.format(x='x'))})) AS c
+  FROM landed_files WHERE header_line IS NOT NULL),
+paired AS (
+  SELECT feed, snapshot_date, lag(snapshot_date) OVER w AS previous_date, c, lag(c) OVER w AS p
+  FROM cols WINDOW w AS (PARTITION BY feed ORDER BY snapshot_date, file_path))
+SELECT feed, snapshot_date, previous_date,
+       list_sort(list_filter(c, lambda x: NOT list_contains(p, x))) AS added,
+       list_sort(list_filter(p, lambda x: NOT list_contains(c, x))) AS removed
+FROM paired WHERE previous_date IS NOT NULL"""
+
+LATE_FILE_ARRIVALS = f"""WITH {_FILES}
+SELECT a.file_path, a.snapshot_date, a.modified_at, max(b.snapshot_date) AS overtaken_by, count(*) AS n_newer_files
+FROM landed_files a JOIN landed_files b ON b.snapshot_date > a.snapshot_date AND b.modified_at < a.modified_at
+GROUP BY a.file_path, a.snapshot_date, a.modified_at"""
+
+HOSPITAL_ID_SPELLINGS = _with(
+    f""", ids AS ({' UNION ALL '.join(f"SELECT '{f}' AS feed, facility_id AS raw_id FROM land_{f}" for f in _FEED_FILES)})
+SELECT raw_id, {_cid('raw_id')} AS hospital_id, raw_id IS DISTINCT FROM {_cid('raw_id')} AS changed,
+       count(*) AS n_lines, CAST(count(DISTINCT feed) AS INTEGER) AS n_feeds
+FROM ids WHERE raw_id IS NOT NULL GROUP BY raw_id"""
+)
+
+FEED_COMPLETENESS = _with(
+    """, keys AS (SELECT DISTINCT hospital_id, snapshot_date FROM roster_history),
+flags AS (
+  SELECT k.hospital_id, k.snapshot_date,
+    EXISTS (SELECT 1 FROM silver_complications s WHERE s.hospital_id = k.hospital_id AND s.snapshot_date = k.snapshot_date) AS has_complications,
+    EXISTS (SELECT 1 FROM silver_hcahps s WHERE s.hospital_id = k.hospital_id AND s.snapshot_date = k.snapshot_date) AS has_hcahps,
+    EXISTS (SELECT 1 FROM silver_infections s WHERE s.hospital_id = k.hospital_id AND s.snapshot_date = k.snapshot_date) AS has_infections,
+    EXISTS (SELECT 1 FROM silver_timely_care s WHERE s.hospital_id = k.hospital_id AND s.snapshot_date = k.snapshot_date) AS has_timely_care,
+    EXISTS (SELECT 1 FROM silver_unplanned_visits s WHERE s.hospital_id = k.hospital_id AND s.snapshot_date = k.snapshot_date) AS has_unplanned_visits,
+    EXISTS (SELECT 1 FROM silver_spending s WHERE s.hospital_id = k.hospital_id AND s.snapshot_date = k.snapshot_date) AS has_spending
+  FROM keys k)
+SELECT *, CAST(has_complications::INT + has_hcahps::INT + has_infections::INT + has_timely_care::INT
+               + has_unplanned_visits::INT + has_spending::INT AS INTEGER) AS n_feeds
+FROM flags"""
+)
+
+_STALE_PARTS = []
+_FOOT_PARTS = []
+_WIDE = []
+for _f in _MEASURES:
+    _WIDE.append(_wide(_f, ("facility_id", "end_date", *_FOOTNOTES[_f])))
+    _STALE_PARTS.append(f"SELECT '{_f}' AS feed, snapshot_date, try_strptime(end_date, '%m/%d/%Y')::DATE AS e FROM wide_{_f}")
+    for _c in _FOOTNOTES[_f]:
+        _FOOT_PARTS.append(
+            f"SELECT '{_f}' AS feed, snapshot_date, file_path, line_no, '{_c}' AS field, "
+            f"unnest(list_distinct(list_filter(list_transform(string_split({_c}, ','), lambda p: trim(p, {_WS})), lambda p: p <> ''))) AS code "
+            f"FROM wide_{_f} WHERE {_c} IS NOT NULL"
+        )
+
+STALE_MEASURE_PERIODS = f"""WITH {_FILES}, {', '.join(_WIDE)},
+ends AS ({' UNION ALL '.join(_STALE_PARTS)}),
+counts AS (SELECT feed, snapshot_date, e, count(*) AS n FROM ends GROUP BY ALL),
+normal AS (
+  SELECT feed, snapshot_date, e AS normal_end_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY feed, snapshot_date ORDER BY n DESC, e DESC) AS k FROM counts WHERE e IS NOT NULL) t
+  WHERE k = 1)
+SELECT c.feed, c.snapshot_date, sum(n) AS lines,
+       CAST(coalesce(sum(n) FILTER (WHERE e < normal_end_date), 0) AS BIGINT) AS stale_lines,
+       any_value(normal_end_date) AS normal_end_date, min(e) AS oldest_end_date
+FROM counts c LEFT JOIN normal USING (feed, snapshot_date) GROUP BY c.feed, c.snapshot_date"""
+
+FOOTNOTE_CODE_COUNTS = f"""WITH {_FILES}, {', '.join(_WIDE)},
+codes AS ({' UNION ALL '.join(_FOOT_PARTS)})
+SELECT feed, snapshot_date, code, count(*) AS n_fields, count(DISTINCT (file_path, line_no)) AS n_lines
+FROM codes GROUP BY feed, snapshot_date, code"""
+
+
+def _rejects(feed: str) -> str:
+    if feed == "general_information":
+        return f"""SELECT 'general_information' AS feed, snapshot_date, line_no,
+  CASE WHEN {_cid('facility_id')} IS NULL THEN 'missing_id' ELSE 'type_not_available' END AS reason, CAST(NULL AS BIGINT) AS kept_line_no
+FROM land_general_information WHERE {_cid('facility_id')} IS NULL OR hospital_type IS NOT DISTINCT FROM 'Not Available'"""
+    name, mid = _MEASURES[feed][0], _MEASURES[feed][1]
+    return f"""SELECT '{feed}' AS feed, snapshot_date, line_no,
+  CASE WHEN {_cid('facility_id')} IS NULL THEN 'missing_id' ELSE 'missing_measure_id' END AS reason, CAST(NULL AS BIGINT) AS kept_line_no
+FROM land_{feed} WHERE {_cid('facility_id')} IS NULL OR {mid} IS NULL
+UNION ALL
+SELECT '{feed}', a.snapshot_date, a.line_no, 'duplicate_key', k.line_no
+FROM {name}_all a JOIN {name} k ON k.hospital_id = a.hospital_id AND k.{mid} = a.{mid} AND k.snapshot_date = a.snapshot_date
+WHERE a.line_no > k.line_no"""
+
+
+SILVER_REJECTS = _with("\nUNION ALL\n".join(_rejects(f) for f in _FEED_FILES))
+
+_NUMERIC = {
+    "general_information": ("hospital_overall_rating", *_COUNTS),
+    "complications_deaths": ("score", "lower_estimate", "higher_estimate"),
+    "hcahps_survey": ("hcahps_answer_percent", "patient_survey_star_rating", "number_of_completed_surveys"),
+    "infections_hai": ("score",),
+    "timely_care": ("score", "sample"),
+    "unplanned_visits": ("score", "denominator"),
+    "spending_mspb": ("score",),
+}
+NUMERIC_PARSE_FAILURES = f"""WITH {_FILES},
+{', '.join(_wide(f, cols) for f, cols in _NUMERIC.items())},
+cells AS ({' UNION ALL '.join(f"SELECT '{f}' AS feed, '{c}' AS column_name, {c} AS raw_value FROM wide_{f}" for f, cols in _NUMERIC.items() for c in cols)})
+SELECT feed, column_name, raw_value, count(*) AS n FROM cells
+WHERE raw_value IS NOT NULL AND NOT regexp_matches(raw_value, '{_NUMBER}')
+GROUP BY feed, column_name, raw_value"""
+
+BY_JOB.update(
+    {
+        "profile_feeds": PROFILE_FEEDS,
+        "normalize_feed_headers": NORMALIZE_FEED_HEADERS,
+        "header_drift": HEADER_DRIFT,
+        "late_file_arrivals": LATE_FILE_ARRIVALS,
+        "hospital_id_spellings": HOSPITAL_ID_SPELLINGS,
+        "feed_completeness": FEED_COMPLETENESS,
+        "stale_measure_periods": STALE_MEASURE_PERIODS,
+        "footnote_code_counts": FOOTNOTE_CODE_COUNTS,
+        "silver_rejects": SILVER_REJECTS,
+        "numeric_parse_failures": NUMERIC_PARSE_FAILURES,
+    }
+)
