@@ -22,6 +22,7 @@ from snaplake.functions.text import (
     split_header,
     strip_title,
     strip_whitespace,
+    table_name_from_file,
     title_case,
     unquote,
 )
@@ -48,6 +49,7 @@ __all__ = [
     "split_header",
     "strip_title",
     "strip_whitespace",
+    "table_name_from_file",
     "title_case",
     "unquote",
 ]

@@ -87,3 +87,8 @@ def file_name(path: Column | str) -> Column:
 def parent_path(path: Column | str) -> Column:
     """Everything before the last slash of a path."""
     return F.regexp_extract(_col(path), r"^(.*)/[^/]*$", 1)
+
+
+def table_name_from_file(name: Column | str) -> Column:
+    """A file name as a table name: ``.csv`` removed, ``-`` and spaces to ``_``, lower case."""
+    return F.lower(F.translate(F.regexp_replace(_col(name), r"\.csv$", ""), "- ", "__"))

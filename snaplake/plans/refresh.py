@@ -110,6 +110,11 @@ class LayeredRun:
     def bronze(self) -> list[Step]:
         steps = []
         for f in FEEDS:
+            if not self.lake.landed_paths(f.name):
+                # Nothing arrived for this feed: landing succeeds with no lines; its silver table fails.
+                self.status[("bronze", f.name)] = Step("bronze", f.name, SUCCESS, 0)
+                steps.append(self.status[("bronze", f.name)])
+                continue
             steps.append(
                 self._build(
                     "bronze",
@@ -173,7 +178,7 @@ class LayeredRun:
                 "fact_hospital_ratings",
                 [("silver", "silver_roster_history")],
                 lambda: write_table(
-                    gold.fact_hospital_ratings(s("silver_roster_history"), ts), self.path("gold", "fact_hospital_ratings"), ["snapshot_date"]
+                    gold.fact_hospital_ratings(s("silver_roster_history"), ts), self.path("gold", "fact_hospital_ratings"), ["snapshot_date"], ["hospital_id"]
                 ),
             ),
             self._build(
@@ -186,6 +191,7 @@ class LayeredRun:
                     ),
                     self.path("gold", "fact_quality_metrics"),
                     ["snapshot_date"],
+                    ["hospital_id"],
                 ),
             ),
             self._build(
@@ -193,7 +199,7 @@ class LayeredRun:
                 "fact_patient_satisfaction",
                 [("silver", HCAHPS.silver_name)],
                 lambda: write_table(
-                    gold.fact_patient_satisfaction(s(HCAHPS.silver_name), ts), self.path("gold", "fact_patient_satisfaction"), ["snapshot_date"]
+                    gold.fact_patient_satisfaction(s(HCAHPS.silver_name), ts), self.path("gold", "fact_patient_satisfaction"), ["snapshot_date"], ["hospital_id"]
                 ),
             ),
         ]

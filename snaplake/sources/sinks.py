@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the whole table at ``path`` (optionally partitioned)."""
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
+    """Replace the whole table at ``path`` (optionally partitioned).
+
+    ``sort_by`` orders rows within each task's files (no shuffle), which
+    tightens Parquet min/max statistics for lookups on those columns.
+    """
+    if sort_by:
+        df = df.sortWithinPartitions(*partition_by, *sort_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
