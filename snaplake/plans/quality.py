@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions import canonical_id, is_number, normalize_name, parse_mdy, split_header, strip_whitespace
-from snaplake.operators.clean import MISSING_TOKENS, col_or_null
+from snaplake.operators.clean import MISSING_TOKENS, col_or_null, sql_string
 from snaplake.operators.relational import union_all
 from snaplake.plans.feeds import FEEDS, MEASURE_FEEDS, ROSTER, FeedSpec
 from snaplake.plans.landing import LINE_KEY, with_folders
@@ -104,18 +104,21 @@ def late_file_arrivals(landing_files: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------- lines
 def null_token_census(feed: str, raw_lines: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
-    """Fields spelled by each missing-value token (or NULL in the table), per column, in one aggregate.
+    """Fields spelled by each missing-value token (or NULL in the table), per column.
 
-    ``raw_lines`` are a feed's landed lines before tokens become NULL, one row per line.
+    ``raw_lines`` are a feed's landed lines before tokens become NULL, one row
+    per line.  Each line contributes only its missing cells (one SQL
+    expression), which a partial aggregate counts before the shuffle.
     """
     columns = [c for c in raw_lines.columns if c not in LINE_KEY]
-    cells = []
-    for c in columns:
-        cells.append(F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("token"), F.count_if(F.col(c).isNull()).alias("n")))
-        for t in tokens:
-            cells.append(F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("token"), F.count_if(F.col(c) == F.lit(t)).alias("n")))
-    counts = raw_lines.agg(F.array(*cells).alias("cells")).select(F.explode("cells").alias("c"))
-    return counts.select(F.lit(feed).alias("feed"), "c.column_name", "c.token", "c.n").filter(F.col("n") > 0)
+    listed = ", ".join(sql_string(t) for t in tokens)
+    cells = ", ".join(
+        f"named_struct('column_name', {sql_string(c)}, 'missing', `{c}` IS NULL OR `{c}` IN ({listed}), 'token', `{c}`)"
+        for c in columns
+    )
+    missing = F.expr(f"filter(array({cells}), x -> x.missing)")
+    counts = raw_lines.select(F.explode(missing).alias("c")).groupBy("c.column_name", "c.token").agg(F.count("*").alias("n"))
+    return counts.select(F.lit(feed).alias("feed"), "column_name", "token", "n")
 
 
 def numeric_parse_failures(feed: str, lines: DataFrame, columns: Sequence[str]) -> DataFrame:

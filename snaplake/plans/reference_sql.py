@@ -846,3 +846,4 @@ BY_JOB.update(
         "numeric_parse_failures": NUMERIC_PARSE_FAILURES,
     }
 )
+
