@@ -150,10 +150,24 @@ class HospitalLake:
     def fact_satisfaction(self, releases: set[dt.date] | None = None) -> DataFrame:
         return gold.fact_patient_satisfaction(self.measure(HCAHPS, releases), self.run_ts)
 
+    def history_at(self, releases: set[dt.date]) -> DataFrame:
+        """Roster history of some releases only, read from those releases' files."""
+        return silver.roster_history(self.landed(ROSTER.name, releases=releases), self.run_ts)
+
     @cached_property
     def latest_release(self) -> dt.date | None:
-        """The newest release in the ratings fact (one scalar computed on the cluster)."""
-        return self.roster_history.agg(F.max("snapshot_date")).first()[0]
+        """The newest release with at least one usable roster row.
+
+        Candidates come from the landed-file list, newest first; each is
+        checked by reading one row of that release's roster file, so the
+        answer never needs a pass over every release.
+        """
+        candidates = sorted({d for f, _, d in self.landed_file_rows if f == ROSTER.name}, reverse=True)
+        for release in candidates:
+            lines = self.landed(ROSTER.name, distinct=False, releases={release})
+            if silver.usable_roster_lines(lines).select("line_no").limit(1).collect():
+                return release
+        return None
 
     @cached_property
     def scorecard(self) -> DataFrame:

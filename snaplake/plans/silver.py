@@ -49,6 +49,12 @@ def with_hospital_id(df: DataFrame) -> DataFrame:
     return df.withColumn("hospital_id", canonical_id(col_or_null(df, "facility_id")))
 
 
+def usable_roster_lines(landed: DataFrame) -> DataFrame:
+    """Roster lines the history keeps: a usable id and a type other than exactly 'Not Available'."""
+    df = with_hospital_id(landed)
+    return df.filter(F.col("hospital_id").isNotNull() & exclude_value(col_or_null(df, "hospital_type"), NOT_AVAILABLE))
+
+
 def roster_history(landed: DataFrame, transformed_at: dt.datetime) -> DataFrame:
     """Every landed roster line with a usable id and a known type, cleaned and typed.
 
@@ -57,9 +63,7 @@ def roster_history(landed: DataFrame, transformed_at: dt.datetime) -> DataFrame:
     the rating becomes a number; the count columns and other raw fields pass
     through unchanged.
     """
-    df = with_hospital_id(landed)
-    df = df.filter(F.col("hospital_id").isNotNull() & exclude_value(col_or_null(df, "hospital_type"), NOT_AVAILABLE))
-    df = drop_columns(rename_columns(df, ROSTER_RENAMES), ROSTER_DROPPED)
+    df = drop_columns(rename_columns(usable_roster_lines(landed), ROSTER_RENAMES), ROSTER_DROPPED)
     needed = [c for c in ROSTER_COLUMNS if c not in ("rating_eligible", "has_overall_rating")]
     df = df.withColumns({c: col_or_null(df, c) for c in needed if c not in df.columns})
     df = df.withColumns({c: strip_title(c) for c in ROSTER_TITLE_CASED})
