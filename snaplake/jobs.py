@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplake.operators.relational import union_all
-from snaplake.plans import analytics, history, models, quality, refresh, reports
+from snaplake.plans import analytics, history, landing, models, quality, refresh, reports
 from snaplake.plans.feeds import (
     COMPLICATIONS,
     FEEDS,
@@ -386,6 +386,17 @@ def _rejects(lake: HospitalLake, spec) -> DataFrame:
     return quality.silver_rejects(spec, lake.landed(spec.name))
 
 
+def ingest_audit_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run totals of the ingestion audit: files per status."""
+    return landing.audit_totals(_lake(spark, source_dir).ingest_audit)
+
+
+def silver_rejects_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined lines per feed, release and reason, to track cleaning losses across releases."""
+    rejects = silver_rejects(spark, source_dir)
+    return rejects.groupBy("feed", "snapshot_date", "reason").count().withColumnRenamed("count", "lines")
+
+
 def silver_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed lines the silver step drops, with the reason."""
     lake = _lake(spark, source_dir)

@@ -847,3 +847,12 @@ BY_JOB.update(
     }
 )
 
+
+INGEST_AUDIT_TOTALS = f"SELECT status, count(*) AS files FROM ({INGEST_AUDIT}) a GROUP BY status"
+SILVER_REJECTS_BY_REASON = _with(
+    "SELECT feed, snapshot_date, reason, count(*) AS lines FROM ("
+    + "\nUNION ALL\n".join(_rejects(f) for f in _FEED_FILES)
+    + ") r GROUP BY feed, snapshot_date, reason"
+)
+BY_JOB["ingest_audit_totals"] = INGEST_AUDIT_TOTALS
+BY_JOB["silver_rejects_by_reason"] = SILVER_REJECTS_BY_REASON
