@@ -17,7 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.plans import gold, reports, silver
+from snaplake.operators.relational import union_all
+from snaplake.plans import gold, landing, reports, silver
 from snaplake.plans.feeds import (
     COMPLICATIONS,
     FEEDS,
@@ -123,9 +124,30 @@ class LayeredRun:
                     lambda f=f: write_table(self.lake.landed(f.name), self.path("bronze", f.name), ["snapshot_date"]),
                 )
             )
-        write_table(self.lake.ingest_audit, self.path("bronze", "_ingest_audit"))
+        write_table(self._audit(), self.path("bronze", "_ingest_audit"))
         return steps
 
+    def _audit(self) -> DataFrame:
+        """The ingestion audit, counting landed files' lines from the bronze tables just written.
+
+        Only listed feed files that did not land (a superseded folder's copy)
+        are counted from the raw lines, so the audit adds no second pass over
+        everything that landed.
+        """
+        landed = {p for f, p, _ in self.lake.landed_file_rows}
+        counts = []
+        for f in FEEDS:
+            if self._ok("bronze", f.name) and self.lake.landed_paths(f.name):
+                counts.append(self.read("bronze", f.name).groupBy("file_path").agg(F.count("*").alias("lines")))
+        listed = [r.file_path for r in self.lake.listing.select("file_path").collect()]
+        for f in FEEDS:
+            others = [p for p in listed if p.rsplit("/", 1)[-1] == f.file_name and p not in landed]
+            if others:
+                counts.append(landing.count_lines(self.lake.source.lines(f.name), others))
+        if not counts:
+            return landing.ingest_audit(self.lake.snapshots, self.lake.listing, self.lake.line_counts)
+        return landing.ingest_audit(self.lake.snapshots, self.lake.listing, union_all(counts))
+
     def _landed(self, feed: str) -> DataFrame:
         if not self.lake.landed_paths(feed):
             raise ValueError(f"feed {feed} has no landed file")
