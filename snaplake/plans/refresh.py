@@ -149,9 +149,11 @@ class LayeredRun:
         return landing.ingest_audit(self.lake.snapshots, self.lake.listing, union_all(counts))
 
     def _landed(self, feed: str) -> DataFrame:
-        if not self.lake.landed_paths(feed):
+        """Landed lines of one feed, restricted to the files that currently win their release."""
+        paths = self.lake.landed_paths(feed)
+        if not paths:
             raise ValueError(f"feed {feed} has no landed file")
-        return self.read("bronze", feed)
+        return self.read("bronze", feed).filter(F.col("file_path").isin(sorted(paths)))
 
     def silver(self) -> list[Step]:
         ts = self.lake.run_ts
@@ -372,9 +374,12 @@ def reload_release(lake: HospitalLake, bronze_root: str, folder_name: str) -> Da
     date = next(iter(releases), None) if len(releases) == 1 else None
     for f in FEEDS:
         lines = lake.landed(f.name, releases=releases) if releases else None
-        if lines is not None and lake.landed_paths(f.name, releases):
+        paths = lake.landed_paths(f.name, releases) if releases else {}
+        if lines is not None and paths:
             write_partitions(lines, f"{bronze_root.rstrip('/')}/{f.name}", ["snapshot_date"])
-            n = read_table(spark, f"{bronze_root.rstrip('/')}/{f.name}").filter(F.col("snapshot_date").isin(sorted(releases))).count()
+            landed = read_table(spark, f"{bronze_root.rstrip('/')}/{f.name}")
+            # Only the winning file's lines count: a release whose new file is empty keeps no old lines visible.
+            n = landed.filter(F.col("snapshot_date").isin(sorted(releases)) & F.col("file_path").isin(sorted(paths))).count()
         else:
             n = 0
         rows.append((f.name, date, n))
