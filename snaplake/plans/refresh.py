@@ -312,7 +312,7 @@ def layer_statistics(silver_tables: Mapping[str, DataFrame], gold_tables: Mappin
     return out
 
 
-# Column count of each gold table (its contract columns, run timestamp included).
+# Column count of each gold table (its published columns, run timestamp included).
 GOLD_WIDTH = {
     "dim_hospital": len(gold.DIM_COLUMNS) + 1,
     "fact_hospital_ratings": len(gold.RATINGS_COLUMNS) + 1,
