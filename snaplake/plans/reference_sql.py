@@ -856,3 +856,94 @@ SILVER_REJECTS_BY_REASON = _with(
 )
 BY_JOB["ingest_audit_totals"] = INGEST_AUDIT_TOTALS
 BY_JOB["silver_rejects_by_reason"] = SILVER_REJECTS_BY_REASON
+
+# Value columns of each measure feed table (every column but file_path and line_no).
+_PLACE = ("facility_id", "facility_name", "address", "city_town", "state", "zip_code", "county_parish", "telephone_number")
+_FEED_COLUMNS = {
+    "complications_deaths": _PLACE
+    + ("measure_id", "measure_name", "compared_to_national", "denominator", "score", "lower_estimate", "higher_estimate", "footnote", "start_date", "end_date"),
+    "hcahps_survey": _PLACE
+    + (
+        "hcahps_measure_id",
+        "hcahps_question",
+        "hcahps_answer_description",
+        "patient_survey_star_rating",
+        "patient_survey_star_rating_footnote",
+        "hcahps_answer_percent",
+        "hcahps_answer_percent_footnote",
+        "hcahps_linear_mean_value",
+        "number_of_completed_surveys",
+        "number_of_completed_surveys_footnote",
+        "survey_response_rate_percent",
+        "survey_response_rate_percent_footnote",
+        "start_date",
+        "end_date",
+    ),
+    "infections_hai": _PLACE + ("measure_id", "measure_name", "score", "footnote", "start_date", "end_date", "compared_to_national"),
+    "timely_care": _PLACE + ("condition", "measure_id", "measure_name", "score", "sample", "footnote", "start_date", "end_date"),
+    "unplanned_visits": _PLACE
+    + (
+        "measure_id",
+        "measure_name",
+        "compared_to_national",
+        "denominator",
+        "score",
+        "lower_estimate",
+        "higher_estimate",
+        "number_of_patients",
+        "number_of_patients_returned",
+        "footnote",
+        "start_date",
+        "end_date",
+    ),
+    "spending_mspb": _PLACE + ("measure_id", "measure_name", "score", "footnote", "start_date", "end_date"),
+}
+
+
+def _duplicates(feed: str) -> str:
+    cols = _FEED_COLUMNS[feed]
+    mid = _MEASURE_ID[feed]
+    signature = "md5(concat_ws('|', " + ", ".join(f"coalesce({c}, chr(0))" for c in cols) + "))"
+    return f"""SELECT '{feed}' AS feed, {_cid('facility_id')} AS hospital_id, {mid} AS measure_id, snapshot_date,
+       count(*) AS n_lines, min(line_no) AS kept_line_no, count(DISTINCT {signature}) = 1 AS identical
+FROM dup_{feed} WHERE {_cid('facility_id')} IS NOT NULL AND {mid} IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2"""
+
+
+DUPLICATE_MEASURE_KEYS = (
+    f"WITH {_FILES}, "
+    + ", ".join(
+        f"dup_{f} AS (SELECT DISTINCT t.file_path, t.line_no, {', '.join(_nt(c) for c in cols)}, lf.snapshot_date "
+        f"FROM {f} t JOIN landed_files lf ON t.file_path = lf.file_path)"
+        for f, cols in _FEED_COLUMNS.items()
+    )
+    + "\n"
+    + "\nUNION ALL\n".join(_duplicates(f) for f in _FEED_COLUMNS)
+)
+
+
+def _quality_report(feed: str) -> str:
+    mid = _MEASURE_ID.get(feed)
+    missing_mid = f"count(*) FILTER (WHERE {mid} IS NULL)" if mid else "CAST(NULL AS BIGINT)"
+    unparsed = " + ".join(
+        f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_matches({c}, '{_NUMBER}'))" for c in _NUMERIC[feed]
+    )
+    return f"""SELECT '{feed}' AS feed, l.snapshot_date, count(*) AS lines,
+       any_value(r.n) - count(*) AS exact_repeats,
+       count(*) FILTER (WHERE {_cid('facility_id')} IS NULL) AS missing_id,
+       {missing_mid} AS missing_measure_id,
+       CAST(coalesce(any_value(d.n), 0) AS BIGINT) AS duplicate_lines,
+       CAST({unparsed} AS BIGINT) AS unparsed_values
+FROM land_{feed} l
+JOIN (SELECT lf.snapshot_date, count(*) AS n FROM {feed} t JOIN landed_files lf ON t.file_path = lf.file_path GROUP BY 1) r
+  ON r.snapshot_date = l.snapshot_date
+LEFT JOIN (SELECT snapshot_date, count(*) AS n FROM rejects WHERE feed = '{feed}' AND reason = 'duplicate_key' GROUP BY 1) d
+  ON d.snapshot_date = l.snapshot_date
+GROUP BY l.snapshot_date"""
+
+
+DATA_QUALITY_REPORT = _with(
+    ", rejects AS (" + "\nUNION ALL\n".join(_rejects(f) for f in _FEED_FILES) + ")\n" + "\nUNION ALL\n".join(_quality_report(f) for f in _FEED_FILES)
+)
+BY_JOB["duplicate_measure_keys"] = DUPLICATE_MEASURE_KEYS
+BY_JOB["data_quality_report"] = DATA_QUALITY_REPORT
