@@ -27,15 +27,23 @@ def build_session(master: str | None = None, app_name: str = "snaplake", shuffle
     return builder.getOrCreate()
 
 
+WAREHOUSE_CONF = "spark.sql.warehouse.dir"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate and output tables below it, so that they survive
-    the loss of an executor.  It must be set by whoever owns the session.
+    the loss of an executor.  When the session names none, the SQL warehouse
+    folder (where Spark keeps managed tables, shared storage on a cluster) is
+    used instead.
     """
     value = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs that write tables")
+        warehouse = spark.conf.get(WAREHOUSE_CONF, None)
+        if not warehouse:
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs that write tables")
+        value = f"{warehouse.rstrip('/')}/_snaplake_work"
     return value.rstrip("/")
 
 
