@@ -109,6 +109,11 @@ class LayeredRun:
 
     # ------------------------------------------------------------- layers
     def bronze(self) -> list[Step]:
+        """Land every feed, one table per feed partitioned by release.
+
+        Only the releases landed in this run are replaced, so rerunning into
+        an existing bronze folder leaves other releases as they were.
+        """
         steps = []
         for f in FEEDS:
             if not self.lake.landed_paths(f.name):
@@ -121,7 +126,7 @@ class LayeredRun:
                     "bronze",
                     f.name,
                     [],
-                    lambda f=f: write_table(self.lake.landed(f.name), self.path("bronze", f.name), ["snapshot_date"]),
+                    lambda f=f: write_partitions(self.lake.landed(f.name), self.path("bronze", f.name), ["snapshot_date"]),
                 )
             )
         write_table(self._audit(), self.path("bronze", "_ingest_audit"))
