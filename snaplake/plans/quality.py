@@ -47,9 +47,9 @@ def profile_feeds(snapshots: DataFrame, listing: DataFrame, line_counts: DataFra
         "feed_file",
         found.alias("found"),
         F.when(found, F.coalesce("lines", F.lit(0).cast("bigint"))).alias("n_lines"),
-        F.size(header).alias("_n"),
+        F.when(header.isNotNull(), F.size(header)).cast("int").alias("n_columns"),
         header.alias("header_columns"),
-    ).select("folder_path", "feed_file", "found", "n_lines", F.when(F.col("header_columns").isNotNull(), F.col("_n")).cast("int").alias("n_columns"), "header_columns")
+    )
 
 
 def normalize_feed_headers(listing: DataFrame) -> DataFrame:
