@@ -386,6 +386,12 @@ def _rejects(lake: HospitalLake, spec) -> DataFrame:
     return quality.silver_rejects(spec, lake.landed(spec.name))
 
 
+def feed_arrival_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landed file: days between its release date and its arrival, and the lines it landed."""
+    lake = _lake(spark, source_dir)
+    return quality.arrival_latency(lake.landing_files, lake.line_counts)
+
+
 def ingest_audit_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run totals of the ingestion audit: files per status."""
     return landing.audit_totals(_lake(spark, source_dir).ingest_audit)

@@ -102,6 +102,19 @@ def late_file_arrivals(landing_files: DataFrame) -> DataFrame:
     )
 
 
+def arrival_latency(landing_files: DataFrame, line_counts: DataFrame) -> DataFrame:
+    """Days from each landed file's release date to its arrival, with its landed line count."""
+    df = landing_files.join(line_counts, "file_path", "left")
+    return df.select(
+        "feed",
+        "snapshot_date",
+        "file_path",
+        "modified_at",
+        F.datediff(F.to_date("modified_at"), F.col("snapshot_date")).alias("days_after_release"),
+        F.coalesce("lines", F.lit(0).cast("bigint")).alias("lines"),
+    )
+
+
 # --------------------------------------------------------------------- lines
 def null_token_census(feed: str, raw_lines: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Fields spelled by each missing-value token (or NULL in the table), per column.

@@ -947,3 +947,11 @@ DATA_QUALITY_REPORT = _with(
 )
 BY_JOB["duplicate_measure_keys"] = DUPLICATE_MEASURE_KEYS
 BY_JOB["data_quality_report"] = DATA_QUALITY_REPORT
+
+FEED_ARRIVAL_LATENCY = f"""WITH {_FILES},
+all_lines AS ({' UNION ALL '.join(f'SELECT DISTINCT file_path, line_no FROM {f}' for f in _FEED_FILES)}),
+counts AS (SELECT file_path, count(*) AS lines FROM all_lines GROUP BY file_path)
+SELECT feed, snapshot_date, l.file_path, modified_at, CAST(date_diff('day', snapshot_date, CAST(modified_at AS DATE)) AS INTEGER) AS days_after_release,
+       coalesce(c.lines, 0) AS lines
+FROM landed_files l LEFT JOIN counts c ON c.file_path = l.file_path"""
+BY_JOB["feed_arrival_latency"] = FEED_ARRIVAL_LATENCY
