@@ -311,6 +311,13 @@ def hospitals_absent_from_latest(spark: SparkSession, source_dir: str) -> DataFr
     return history.absent_from_latest(lake.roster_latest, history.releases_of(lake.roster_history))
 
 
+def scorecard_release_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per hospital, the change of rating, quality and survey figures between consecutive releases."""
+    lake = _lake(spark, source_dir)
+    rows = reports.scorecard_by_snapshot(lake.roster_history, lake.fact_quality(), lake.fact_satisfaction())
+    return history.release_deltas(rows)
+
+
 def rating_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spread and changes of each hospital's rating across releases."""
     return history.rating_volatility(_lake(spark, source_dir).fact_ratings)

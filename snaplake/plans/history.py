@@ -190,3 +190,26 @@ def rating_volatility(ratings: DataFrame) -> DataFrame:
         F.avg(RATING).alias("mean_rating"),
         F.sum("_changed").cast("int").alias("n_changes"),
     )
+
+
+DELTA_FIGURES = (
+    "hospital_overall_rating",
+    "readmission_avg_score",
+    "infections_avg_score",
+    "complications_avg_score",
+    "medicare_spending_score",
+    "overall_hcahps_star_rating",
+)
+
+
+def release_deltas(scorecards: DataFrame, figures: Sequence[str] = DELTA_FIGURES) -> DataFrame:
+    """Per hospital and release, each figure's change since the hospital's previous present release.
+
+    ``scorecards`` has one row per roster line and release; the first line of
+    each release represents the hospital.  A change is NULL when either value is.
+    """
+    first = first_row_per_release(scorecards).select(H, D, *figures)
+    w = Window.partitionBy(H).orderBy(D)
+    changes = [(F.col(f) - F.lag(f).over(w)).alias(f"{f}_change") for f in figures]
+    df = first.select(H, D, F.lag(D).over(w).alias("previous_date"), *changes)
+    return df.filter(F.col("previous_date").isNotNull())

@@ -955,3 +955,22 @@ SELECT feed, snapshot_date, l.file_path, modified_at, CAST(date_diff('day', snap
        coalesce(c.lines, 0) AS lines
 FROM landed_files l LEFT JOIN counts c ON c.file_path = l.file_path"""
 BY_JOB["feed_arrival_latency"] = FEED_ARRIVAL_LATENCY
+
+_DELTA_FIGURES = ('hospital_overall_rating', 'readmission_avg_score', 'infections_avg_score', 'complications_avg_score', 'medicare_spending_score', 'overall_hcahps_star_rating')
+SCORECARD_RELEASE_DELTAS = _with(
+    """, sbs AS (
+  SELECT h.hospital_id, h.snapshot_date, h.line_no, h.hospital_overall_rating, q.readmission_avg_score,
+         q.infections_avg_score, q.complications_avg_score, q.medicare_spending_score, s.overall_hcahps_star_rating
+  FROM roster_history h
+  LEFT JOIN fact_quality_metrics q USING (hospital_id, snapshot_date)
+  LEFT JOIN fact_patient_satisfaction s USING (hospital_id, snapshot_date)),
+firsts AS """
+    + _first_row("sbs")
+    + """
+SELECT hospital_id, snapshot_date, lag(snapshot_date) OVER w AS previous_date, """
+    + ", ".join(f"{f} - lag({f}) OVER w AS {f}_change" for f in _DELTA_FIGURES)
+    + """
+FROM firsts WINDOW w AS (PARTITION BY hospital_id ORDER BY snapshot_date)
+QUALIFY lag(snapshot_date) OVER w IS NOT NULL"""
+)
+BY_JOB["scorecard_release_deltas"] = SCORECARD_RELEASE_DELTAS
