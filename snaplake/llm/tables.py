@@ -36,3 +36,11 @@ def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space; none for a null text."""
     parts = F.split(F.coalesce(text, F.lit("")), WORD_GAP)
     return F.array_remove(parts, "")
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it in any letter case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
