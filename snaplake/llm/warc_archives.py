@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.llm.tables import table
+from snaplake.llm.tables import bind, table
 from snaplake.session import run_dir
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -35,11 +35,13 @@ RECORD_COLUMNS = "page_id long, payload_bytes long, payload_digest string, recor
 def sha1_base32(value: Column) -> Column:
     """SHA-1 of a string as 32 base32 letters: five hex digits make four letters."""
 
-    def letters(i: Column) -> Column:
-        number = F.conv(F.substring(F.sha1(F.encode(value, "UTF-8")), i * 5 + 1, F.lit(5)), 16, 10).cast("int")
-        return F.concat(*[F.substring(F.lit(BASE32), F.shiftright(number, s).bitwiseAND(31) + 1, F.lit(1)) for s in (15, 10, 5, 0)])
+    def letters(digits: Column) -> Column:
+        return bind(
+            F.conv(digits, 16, 10).cast("int"),
+            lambda n: F.concat(*[F.substring(F.lit(BASE32), F.shiftright(n, s).bitwiseAND(31) + 1, F.lit(1)) for s in (15, 10, 5, 0)]),
+        )
 
-    return F.concat(*[letters(F.lit(i)) for i in range(8)])
+    return bind(F.sha1(F.encode(value, "UTF-8")), lambda h: F.concat(*[letters(F.substring(h, i, 5)) for i in range(1, 41, 5)]))
 
 
 def resolve_revisits(pages: DataFrame, page_id: str = "page_id", payload: str = "html", url: str = "url", least_bytes: int = 0) -> DataFrame:
