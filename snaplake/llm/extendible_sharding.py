@@ -83,7 +83,7 @@ def write_shards(rows: DataFrame, key: Column, size: Column, path: str, limit: i
         .join(buckets.select(F.col("bucket").alias(bucket)), F.col(probe) == F.col(bucket))
         .select(*[tagged[c] for c in rows.columns], F.concat(F.lit("s"), F.col(bucket)).alias(shard))
     )
-    placed.repartition(F.col(shard)).write.partitionBy(shard).parquet(path)
+    placed.repartition(F.col(shard)).write.partitionBy(shard).option("compression", "zstd").parquet(path)
     schema = placed.schema
     return rows.sparkSession.read.schema(schema).parquet(path)
 
