@@ -26,17 +26,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaplake.llm.components import components
-from snaplake.llm.tables import stored, table
+from snaplake.llm.tables import free_name, stored, table
 from snaplake.llm.word_hashes import blocks, hash_words, run_hashes
 
 SKETCH = 32
 LEADERS = 32
 #: Two sets with a similarity of 0.8 share fewer of their 32 smallest values about once in a million pairs.
 SHARED = 15
+#: Pairs confirmed in each pass: the best one of a node, then four per node and other component, then all that
+#: still lead from one component to another.  Most of a group joins early and spares its other pairs.
+CHECKS = (1, 4, None)
 
 
 def shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -69,56 +72,48 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, set_key binary, sketch array<long>")
 
 
-def _needed(n: F.Column, percent: int) -> F.Column:
+def _needed(n: Column, percent: int) -> Column:
     """Retained values that a set of ``n`` runs shares with every set similar enough."""
     whole = F.ceil(n * percent / 100)
     return F.when(n * 100 <= SKETCH * percent, whole).otherwise(F.lit(SHARED)).cast("int")
 
 
 def candidates(nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of nodes whose sketches overlap enough; ``b`` led the list, ``rank`` orders leaders."""
-    values = nodes.select("node", "n_shingles", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
+    """Pairs ``a``, ``b`` of nodes that may be similar enough, and how many retained values they share."""
+    values = nodes.select("node", F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = (
+    # Two bytes of each value do for an overlap; two values of one sketch may coincide, so one is allowed for.
+    short = F.transform("sketch", lambda v: (v.bitwiseAND(65535) - 32768).cast("short"))
+    listed = stored(
         values.join(common, "value")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("held"))
         .join(nodes, "node")
         .withColumn("own", F.size("sketch") - F.size("held"))
-        .withColumn("listed", F.size("sketch") - _needed(F.col("n_shingles"), percent) + 1 - F.col("own"))
+        .withColumn("needed", _needed(F.col("n_shingles"), percent))
+        .withColumn("listed", F.size("sketch") - F.col("needed") + 1 - F.col("own"))
         .where("listed > 0")
-    )
-    listed = stored(
-        shared.select(
-            "node", "own", "n_shingles", "sketch", F.xxhash64("node").alias("draw"),
-            F.explode(F.slice("held", F.lit(1), F.col("listed"))["value"]).alias("value"),
-        ),
+        .select("node", "own", "needed", "n_shingles", short.alias("brief"), F.explode(F.slice("held", F.lit(1), F.col("listed"))["value"]).alias("value")),
         "inverted-lists",
     )
-    place = F.row_number().over(_window("value", "own", "draw", "node"))
+    central = [F.col("own"), F.xxhash64("node"), F.col("node")]
     leaders = (
-        listed.withColumn("place", place)
+        listed.withColumn("place", F.row_number().over(Window.partitionBy("value").orderBy(*central)))
         .where(F.col("place") <= LEADERS)
-        .select("value", F.struct("own", "draw", "node").alias("rank"), F.col("n_shingles").alias("n_leader"), F.col("sketch").alias("led"))
+        .select("value", F.struct(*central).alias("lead"), F.col("n_shingles").alias("n_lead"), F.col("needed").alias("needs"), F.col("brief").alias("led"))
     )
-    overlap = F.size(F.array_intersect("sketch", "led"))
+    overlap = F.size(F.array_intersect("brief", "led"))
     return (
         listed.join(leaders, "value")
-        .where(F.col("rank") < F.struct("own", "draw", "node"))
-        .where(F.col("n_shingles") * 100 >= F.col("n_leader") * percent)
-        .where(F.col("n_leader") * 100 >= F.col("n_shingles") * percent)
-        .where(overlap >= F.greatest(_needed(F.col("n_shingles"), percent), _needed(F.col("n_leader"), percent)))
-        .groupBy(F.col("node").alias("a"), F.col("rank.node").alias("b"))
-        .agg(F.first("rank").alias("rank"))
+        .where(F.col("lead") < F.struct(*central))
+        .where(F.col("n_shingles") * 100 >= F.col("n_lead") * percent)
+        .where(F.col("n_lead") * 100 >= F.col("n_shingles") * percent)
+        .where(overlap + 1 >= F.greatest("needed", "needs"))
+        .groupBy(F.col("node").alias("a"), F.col("lead.node").alias("b"))
+        .agg(F.max(overlap).alias("overlap"))
     )
 
 
-def _window(key: str, *order: str):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(key).orderBy(*order)
-
-
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough."""
 
@@ -139,6 +134,23 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_sets.select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long")
 
 
+def _joined(labels: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int, most: int | None) -> DataFrame:
+    """``labels`` after confirming pairs between components, the ``most`` promising ones or all."""
+    apart = (
+        pairs.join(labels.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a")
+        .join(labels.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b")
+        .where("of_a <> of_b")
+    )
+    if most:
+        rivals = Window.partitionBy("a") if most == 1 else Window.partitionBy("a", "of_b")
+        turn = F.row_number().over(rivals.orderBy(F.desc("overlap"), "b"))
+        apart = apart.withColumn("turn", turn).where(F.col("turn") <= most)
+    apart = stored(apart.select("a", "b", "of_a", "of_b"), "pairs-apart")
+    links = confirmed(apart, sets, percent).join(apart, ["a", "b"]).select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+    merged = components(links).select(F.col("node").alias("component"), F.col("component").alias("smallest"))
+    return stored(labels.join(merged, "component", "left").select("node", F.coalesce("smallest", "component").alias("component")), "labels")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs``.
 
@@ -163,23 +175,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(members, "node long, members binary"), "full-sets")
-    # One link to its best-placed leader joins most of a group; only pairs that this leaves apart need their own check.
-    first = stored(confirmed(pairs.groupBy("a").agg(F.min("rank").alias("rank")).select("a", F.col("rank.node").alias("b")), sets, percent), "first-links")
-    joined = components(first)
-    apart = (
-        pairs.select("a", "b")
-        .join(joined.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left")
-        .join(joined.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left")
-        .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
-    )
-    links = first.unionByName(confirmed(apart, sets, percent))
-    classes = nodes.select("node", "set_key").join(components(links), "node", "left").select("set_key", F.coalesce("component", "node").alias("class"))
+    labels = nodes.select("node", F.col("node").alias("component"))
+    for most in CHECKS:
+        labels = _joined(labels, pairs, sets, percent, most)
+    classes = nodes.select("node", "set_key").join(labels, "node").select("set_key", F.col("component").alias("class"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("class", "doc_id"))
     return rows.join(classes, "set_key", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
     )
 
 
+def keep_one(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that their component keeps; of rows with one id and one text, a single one stays."""
+    key, copy = free_name(docs, "text_key"), free_name(docs, "copy")
+    copies = near_duplicates(docs, width, percent).where("not kept").select(F.col("doc_id").alias(copy)).distinct()
+    rest = docs.join(copies, docs["doc_id"] == copies[copy], "left_anti")
+    return rest.withColumn(key, F.xxhash64("text")).dropDuplicates(["doc_id", key]).drop(key)
+
+
 def document_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Components of documents that share four fifths of their two-word runs."""
     return near_duplicates(table(spark, source_dir, "documents"), width=2, percent=80)

@@ -26,13 +26,15 @@ _BYTE_FACTOR, _WORD_FACTOR = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 class Words(NamedTuple):
     """Words of consecutive texts; text ``i`` has those from ``first[i]`` up to ``first[i + 1]``.
 
-    ``begin`` and ``offsets`` say at which byte each word and each text begins.
+    ``offsets`` says where each text begins in ``buffer``; a word has the bytes from ``begin`` up to ``end``.
     """
 
     hashes: np.ndarray
     first: np.ndarray
     begin: np.ndarray
+    end: np.ndarray
     offsets: np.ndarray
+    buffer: np.ndarray
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -76,7 +78,7 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     offsets = offsets - offsets[0]
     first = np.searchsorted(begin, offsets)
     hashes = _prefix_hash(buffer.astype(np.uint64) + np.uint64(1), begin, end, _BYTE_FACTOR)
-    return Words(hashes, first, begin, offsets)
+    return Words(hashes, first, begin, end, offsets, buffer)
 
 
 def run_hashes(hashes: np.ndarray, begin: np.ndarray, length: np.ndarray | int) -> np.ndarray:
