@@ -5,10 +5,9 @@ from snaplake.functions.numbers import (
     NUMBER_PATTERN,
     coerce_numeric,
     exact,
-    exact_mean,
-    exact_ratio,
     is_number,
-    round_half_even,
+    mean_half_even,
+    ratio_half_even,
     round_half_up,
     safe_ratio,
 )
@@ -33,17 +32,16 @@ __all__ = [
     "canonical_id",
     "coerce_numeric",
     "exact",
-    "exact_mean",
-    "exact_ratio",
     "file_name",
     "is_number",
     "is_release_folder",
+    "mean_half_even",
     "normalize_name",
     "normalize_name_py",
     "parent_path",
     "parse_mdy",
+    "ratio_half_even",
     "release_date",
-    "round_half_even",
     "round_half_up",
     "safe_ratio",
     "split_header",

@@ -30,34 +30,39 @@ def coerce_numeric(c: Column | str) -> Column:
     return F.when(is_number(col), F.trim(col).try_cast("double"))
 
 
-# Exact type for sums and ratios of parsed values (values carry at most 9 decimals).
+# Exact type for sums and ratios of parsed values.
 EXACT = "decimal(28,9)"
 
 
 def exact(c: Column | str) -> Column:
-    """The value as an exact decimal, so sums and ratios do not depend on summation order."""
-    return _col(c).cast(EXACT)
+    """The value as an exact decimal; NULL if it has too many digits for one."""
+    return _col(c).try_cast(EXACT)
 
 
-def exact_mean(c: Column | str) -> Column:
-    """Aggregate: mean of the non-NULL values computed in exact decimal arithmetic."""
-    return F.avg(exact(c))
+def _fits(c: Column) -> Column:
+    """Whether the decimal holds the whole value (true for NULL)."""
+    return exact(c).cast("double").eqNullSafe(c.cast("double"))
 
 
-def exact_ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """``numerator / denominator`` in exact decimal arithmetic; NULL for a NULL or zero denominator."""
-    den = _col(denominator)
-    return F.when(den != 0, exact(numerator) / exact(den))
+def mean_half_even(c: Column | str, places: int) -> Column:
+    """Aggregate: mean of the non-NULL values, rounded to ``places`` decimals with exact ties to even.
 
+    A double sum is only approximately a tie, and which side it lands on depends
+    on the order the partitions were added in; so the mean is taken of exact
+    decimals.  A group with a value that no such decimal holds (1e19 or more, or
+    over nine decimals) is averaged in doubles.
+    """
+    value = _col(c)
+    whole = F.bround(F.avg(exact(value)), places).cast("double")
+    return F.when(F.min(_fits(value)), whole).otherwise(F.bround(F.avg(value.cast("double")), places))
 
-def round_half_even(c: Column | str, places: int) -> Column:
-    """Round a decimal to ``places`` decimals, exact ties to even, as a double.
 
-    Feed it :func:`exact_mean` or :func:`exact_ratio`: a double sum is only
-    approximately a tie, and which side it lands on depends on the order the
-    partitions were added in.
-    """
-    return F.bround(_col(c), places).cast("double")
+def ratio_half_even(numerator: Column | str, denominator: Column | str, places: int) -> Column:
+    """``numerator / denominator`` rounded like :func:`mean_half_even`; NULL for a NULL or zero denominator."""
+    num, den = _col(numerator), _col(denominator)
+    whole = F.bround(exact(num) / exact(den), places).cast("double")
+    rough = F.bround(num.cast("double") / den.cast("double"), places)
+    return F.when((den != 0) & _fits(num) & _fits(den), whole).when(den != 0, rough)
 
 
 def round_half_up(c: Column | str, places: int) -> Column:

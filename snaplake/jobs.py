@@ -370,13 +370,18 @@ def null_token_census(spark: SparkSession, source_dir: str) -> DataFrame:
 def numeric_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Present values of numeric columns that are not numbers."""
     lake = _lake(spark, source_dir)
-    return union_all([quality.numeric_parse_failures(f.name, lake.landed(f.name), quality.NUMERIC_COLUMNS[f.name]) for f in FEEDS])
+    return union_all([_unparsed(lake, f) for f in FEEDS])
+
+
+def _unparsed(lake: HospitalLake, spec) -> DataFrame:
+    columns = quality.NUMERIC_COLUMNS[spec.name]
+    return quality.numeric_parse_failures(spec.name, lake.landed(spec.name, columns=columns), columns)
 
 
 def hospital_id_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw facility id spellings and their canonical ids."""
     lake = _lake(spark, source_dir)
-    return quality.hospital_id_spellings({f.name: lake.landed(f.name) for f in FEEDS})
+    return quality.hospital_id_spellings({f.name: lake.landed(f.name, columns=["facility_id"]) for f in FEEDS})
 
 
 def duplicate_measure_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -390,7 +395,7 @@ def duplicate_measure_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _rejects(lake: HospitalLake, spec) -> DataFrame:
-    return quality.silver_rejects(spec, lake.landed(spec.name))
+    return quality.silver_rejects(spec, lake.landed(spec.name, columns=["facility_id", "hospital_type", spec.measure_id]))
 
 
 def feed_arrival_latency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -421,7 +426,11 @@ def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = _lake(spark, source_dir)
     parts = [
         quality.data_quality_report(
-            f, lake.raw_lines(f.name), lake.landed(f.name), _rejects(lake, f), quality.NUMERIC_COLUMNS[f.name]
+            f,
+            lake.raw_lines(f.name),
+            lake.landed(f.name, columns=["facility_id", f.measure_id, *quality.NUMERIC_COLUMNS[f.name]]),
+            _rejects(lake, f),
+            quality.NUMERIC_COLUMNS[f.name],
         )
         for f in FEEDS
     ]
@@ -437,13 +446,17 @@ def feed_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 def stale_measure_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines whose measurement period ends before the release's usual end."""
     lake = _lake(spark, source_dir)
-    return union_all([quality.stale_measure_periods(f.name, lake.landed(f.name)) for f in MEASURE_FEEDS])
+    return union_all([quality.stale_measure_periods(f.name, lake.landed(f.name, columns=["end_date"])) for f in MEASURE_FEEDS])
 
 
 def footnote_code_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Footnote codes per measure feed and release."""
     lake = _lake(spark, source_dir)
-    return union_all([quality.footnote_code_counts(f.name, lake.landed(f.name)) for f in MEASURE_FEEDS])
+    parts = []
+    for f in MEASURE_FEEDS:
+        notes = [c for c in lake.source.lines(f.name).columns if c.endswith("footnote")]
+        parts.append(quality.footnote_code_counts(f.name, lake.landed(f.name, columns=notes)))
+    return union_all(parts)
 
 
 # ---------------------------------------------------------- writing refreshes

@@ -7,23 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows a side may hold and still be broadcast.  The check runs a count on the
-# small side; beyond the bound the join is left to a shuffle join (and AQE).
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``big`` to a side expected to be small, broadcasting it only after a size check."""
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return big.join(small, on=on, how=how)
-
 
 def tagged_union(frames: Mapping[str, DataFrame], tag: str = "source") -> DataFrame:
     """Union by column name with a tag naming each input; absent columns become NULL."""

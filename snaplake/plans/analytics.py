@@ -2,24 +2,22 @@
 
 Per-group statistics are aggregated first (partial aggregation before the
 shuffle) and joined back to rows only where a row-level answer is needed; the
-joined side has one row per (feed, measure, release) and is broadcast only
-after its size is checked.
+joined side has one row per (feed, measure, release), and Spark picks the join
+by its size in bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaplake.operators.relational import join_small, union_all
+from snaplake.operators.relational import union_all
 from snaplake.plans.feeds import HCAHPS, SCORED_FEEDS, FeedSpec
 from snaplake.plans.gold import is_star_measure
 
 GROUP = ["feed", "measure_id", "snapshot_date"]
-# Measure columns beyond which a wide pivot is refused rather than truncated.
-PIVOT_COLUMN_LIMIT = 5_000
 
 
 def measure_values(silver: Mapping[str, DataFrame], feeds: tuple[FeedSpec, ...] = SCORED_FEEDS, star: bool = False) -> DataFrame:
@@ -98,19 +96,22 @@ def timely_care_by_condition(timely: DataFrame) -> DataFrame:
 def percentile_rank(values: DataFrame) -> DataFrame:
     """Each scored row's rank and percent rank within its measure and release (ties share a rank).
 
-    The window sorts one (feed, measure, release) per partition: a group is one
-    measure's hospitals in one release, bounded by the number of hospitals.
+    Hospitals are counted per distinct score first.  Ranks accumulate over those
+    counts and are joined back, so no task sorts all hospitals of a measure.
     """
     scored = values.filter(F.col("value").isNotNull())
-    w = Window.partitionBy(*GROUP).orderBy("value")
-    return scored.select(
+    counts = scored.groupBy(*GROUP, "value").agg(F.count("*").alias("_n"))
+    group = Window.partitionBy(*GROUP)
+    lower = F.coalesce(F.sum("_n").over(group.orderBy("value").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranks = counts.select(*GROUP, "value", lower.alias("_lower"), F.sum("_n").over(group).alias("_all"))
+    return scored.join(ranks, [*GROUP, "value"]).select(
         "feed",
         "hospital_id",
         "measure_id",
         "snapshot_date",
         F.col("value").alias("score"),
-        F.rank().over(w).cast("bigint").alias("rank"),
-        F.percent_rank().over(w).alias("percent_rank"),
+        (F.col("_lower") + 1).alias("rank"),
+        F.when(F.col("_all") > 1, F.col("_lower") / (F.col("_all") - 1)).otherwise(0.0).alias("percent_rank"),
     )
 
 
@@ -118,7 +119,7 @@ def benchmark_deviation(values: DataFrame) -> DataFrame:
     """Each scored row against its measure's national mean and population spread in that release."""
     scored = values.filter(F.col("value").isNotNull())
     stats = scored.groupBy(*GROUP).agg(F.avg("value").alias("national_mean"), F.stddev_pop("value").alias("_spread"))
-    df = join_small(scored, stats, GROUP)
+    df = scored.join(stats, GROUP)
     deviation = F.col("value") - F.col("national_mean")
     return df.select(
         "feed",
@@ -153,14 +154,32 @@ def approx_distinct(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataF
     )
 
 
+def pivot_names(columns: Sequence[str]) -> dict[str, str]:
+    """A column name for each ``<feed>:<measure id>``, unique when letter case is ignored.
+
+    Spark and most readers of its tables ignore case in names.  Of ids that
+    differ only in case, the first in text order keeps its name and the others
+    get ``_2``, ``_3`` and so on.
+    """
+    names: dict[str, str] = {}
+    taken: set[str] = set()
+    for column in sorted(columns):
+        name, n = column, 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{column}_{n}"
+        taken.add(name.lower())
+        names[column] = name
+    return names
+
+
 def wide_pivot(values: DataFrame) -> DataFrame:
     """One row per hospital and release, one column per feed and measure id holding its value.
 
-    Column names are ``<feed>:<measure id>``.  The distinct measure list is
-    metadata (hundreds of ids); a list beyond the limit is refused, not cut.
+    Columns are named ``<feed>:<measure id>`` (see :func:`pivot_names`).
     """
     df = values.withColumn("column", F.concat_ws(":", "feed", "measure_id"))
-    names = sorted(r[0] for r in df.select("column").distinct().collect())
-    if len(names) > PIVOT_COLUMN_LIMIT:
-        raise ValueError(f"{len(names)} measure columns exceed the pivot limit of {PIVOT_COLUMN_LIMIT}")
-    return df.groupBy("hospital_id", "snapshot_date").pivot("column", names).agg(F.first("value", ignorenulls=True))
+    names = pivot_names([r[0] for r in df.select("column").distinct().collect()])
+    keys = ["hospital_id", "snapshot_date"]
+    wide = df.groupBy(*keys).pivot("column", list(names)).agg(F.first("value", ignorenulls=True))
+    return wide.toDF(*keys, *names.values())

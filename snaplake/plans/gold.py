@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.functions import coerce_numeric, exact_mean, exact_ratio, round_half_even
+from snaplake.functions import coerce_numeric, mean_half_even, ratio_half_even
 from snaplake.operators.relational import tagged_union
 from snaplake.plans.feeds import BETTER_LABEL, COUNT_GROUPS, OVERALL_STAR_ID, WORSE_LABEL
 
@@ -123,9 +123,7 @@ def fact_hospital_ratings(history: DataFrame, created_at: dt.datetime) -> DataFr
     """
     df = history.select(*RATINGS_COLUMNS[:9], *[coerce_numeric(c).alias(c) for c in COUNT_COLUMNS])
     pcts = {
-        f"{g}_better_pct": round_half_even(
-            exact_ratio(F.col(f"count_of_{g}_measures_better"), F.col(f"count_of_facility_{g}_measures")), 3
-        )
+        f"{g}_better_pct": ratio_half_even(F.col(f"count_of_{g}_measures_better"), F.col(f"count_of_facility_{g}_measures"), 3)
         for g in COUNT_GROUPS
     }
     return df.withColumns(pcts).withColumn("created_at", _stamp(created_at))
@@ -162,7 +160,7 @@ def fact_quality_metrics(
         return F.when(F.col(cmp) == label, 1).otherwise(0)
 
     def mean(tag: str) -> Column:
-        return round_half_even(exact_mean(of(tag, F.col("score"))), 3)
+        return mean_half_even(of(tag, F.col("score")), 3)
 
     df = u.groupBy(*keys).agg(
         mean("c").alias("complications_avg_score"),
@@ -195,7 +193,7 @@ def fact_patient_satisfaction(hcahps: DataFrame, created_at: dt.datetime) -> Dat
     stars = F.col("patient_survey_star_rating")
     df = hcahps.filter(is_star_measure(F.col("hcahps_measure_id")))
     return df.groupBy("hospital_id", "snapshot_date").agg(
-        round_half_even(exact_mean(stars), 3).alias("avg_star_rating"),
+        mean_half_even(stars, 3).alias("avg_star_rating"),
         F.max("number_of_completed_surveys").alias("total_surveys_completed"),
         F.count(stars).alias("measures_with_rating"),
         F.max(F.when(F.col("hcahps_measure_id") == OVERALL_STAR_ID, stars)).alias("overall_hcahps_star_rating"),

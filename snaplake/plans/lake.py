@@ -9,6 +9,7 @@ metadata (the landed file list) and the newest release date.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,21 +71,20 @@ class HospitalLake:
         """Landed files of one feed (optionally some releases only) with their release dates."""
         return {p: d for f, p, d in self.landed_file_rows if f == feed and (releases is None or d in releases)}
 
-    def landed(self, feed: str, distinct: bool | str = True, releases: set[dt.date] | None = None) -> DataFrame:
-        """Landed lines of one feed, optionally only some releases (pruned at the scan)."""
+    def landed(
+        self,
+        feed: str,
+        distinct: bool | str = True,
+        releases: set[dt.date] | None = None,
+        columns: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """Landed lines of one feed, optionally only some releases (pruned at the scan) or columns."""
         paths = self.landed_paths(feed, releases)
-        files = None
-        if len(paths) > landing.INLINE_FILE_LIMIT:
-            files = self.landing_files.filter(F.col("feed") == feed)
-            if releases is not None:
-                files = files.filter(F.col("snapshot_date").isin(sorted(releases)))
-        return landing.land_lines(self.source.lines(feed), feed, paths, self.run_ts, distinct=distinct, files=files)
+        return landing.land_lines(self.source.lines(feed), feed, paths, self.run_ts, distinct=distinct, columns=columns)
 
     def raw_lines(self, feed: str) -> DataFrame:
         """Feed-table rows of the landed files as given: repeats kept, tokens not yet NULL."""
-        paths = self.landed_paths(feed)
-        df = landing.select_files(self.source.lines(feed), sorted(paths))
-        return df.withColumns(landing.lineage_columns(feed, self.run_ts, paths))
+        return landing.with_lineage(self.source.lines(feed), feed, self.run_ts, self.landed_paths(feed))
 
     @cached_property
     def line_counts(self) -> DataFrame:

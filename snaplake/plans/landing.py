@@ -2,8 +2,7 @@
 
 Everything about files is metadata computed from the listing (a few rows per
 file); only the landed lines themselves are big, and they are read with a
-literal ``file_path IN (...)`` filter that Spark pushes into the Parquet scan,
-with lineage computed from the path itself, so landing needs no join.
+literal ``file_path IN (...)`` filter that Spark pushes into the Parquet scan.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +21,6 @@ from snaplake.plans.feeds import FEEDS, FeedSpec
 RELEASE_PREFIX = "hospitals"
 LINE_KEY = ("file_path", "line_no")
 LINEAGE = ("feed", "file_path", "line_no", "snapshot_folder", "snapshot_date", "source_file", "ingested_at")
-# Above this many landed files, lines are selected by a semi-join instead of a literal IN-list.
-INLINE_FILE_LIMIT = 20_000
 
 
 def with_folders(listing: DataFrame, prefix: str = RELEASE_PREFIX) -> DataFrame:
@@ -85,35 +83,24 @@ def landing_files(listing: DataFrame, feeds: Sequence[FeedSpec] = FEEDS, prefix:
     )
 
 
-def lineage_columns(
-    feed: str, ingested_at: dt.datetime, releases: Mapping[str, dt.date] | None = None, prefix: str = RELEASE_PREFIX
-) -> dict:
-    """Lineage of each line from its own file path.
+def with_lineage(lines: DataFrame, feed: str, ingested_at: dt.datetime, releases: Mapping[str, dt.date]) -> DataFrame:
+    """``lines`` of the landed files in ``releases`` (path to release date), each with its lineage.
 
-    With ``releases`` (landed file path to release date, known from the
-    listing) the date is a lookup in a literal map rather than a regular
-    expression evaluated per line.
+    The paths are pushed into the scan; the dates come from a join with the
+    small table of files.
     """
-    folder = file_name(parent_path("file_path"))
-    if releases:
-        dates = F.create_map(*[x for p, d in sorted(releases.items()) for x in (F.lit(p), F.lit(d))])
-        date = dates[F.col("file_path")]
-    else:
-        date = release_date(folder, prefix)
-    return {
-        "feed": F.lit(feed),
-        "snapshot_folder": folder,
-        "snapshot_date": date,
-        "source_file": file_name("file_path"),
-        "ingested_at": F.lit(ingested_at).cast("timestamp"),
-    }
-
-
-def select_files(raw: DataFrame, paths: Sequence[str], files: DataFrame | None = None) -> DataFrame:
-    """Lines of the given files: a pushed-down IN-list, or a semi-join when the list is long."""
-    if len(paths) <= INLINE_FILE_LIMIT or files is None:
-        return raw.filter(F.col("file_path").isin(list(paths)))
-    return raw.join(files.select("file_path").distinct(), "file_path", "left_semi")
+    spark = lines.sparkSession
+    schema = pa.schema([("file_path", pa.string()), ("snapshot_date", pa.date32())])
+    files = spark.createDataFrame(pa.table([list(releases), list(releases.values())], schema=schema))
+    dated = lines.filter(F.col("file_path").isin(sorted(releases))).join(files, "file_path")
+    return dated.withColumns(
+        {
+            "feed": F.lit(feed),
+            "snapshot_folder": file_name(parent_path("file_path")),
+            "source_file": file_name("file_path"),
+            "ingested_at": F.lit(ingested_at).cast("timestamp"),
+        }
+    )
 
 
 def land_lines(
@@ -122,8 +109,7 @@ def land_lines(
     paths: Mapping[str, dt.date],
     ingested_at: dt.datetime,
     distinct: bool | str = True,
-    files: DataFrame | None = None,
-    prefix: str = RELEASE_PREFIX,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Landed lines of one feed: the listed files' lines, missing tokens as NULL,
     lineage added.  ``paths`` maps each landed file to its release date.
@@ -132,19 +118,17 @@ def land_lines(
     ``distinct=True`` they collapse by whole-row distinct (a hash aggregate
     with no buffers); with ``distinct="key"`` by the line key only, which lets
     Spark prune every column a caller does not read; callers that deduplicate
-    on a coarser key anyway pass ``False`` and save the shuffle.
+    on a coarser key anyway pass ``False`` and save the shuffle.  A caller that
+    needs few columns names them in ``columns``, so that only these are read
+    and shuffled.
     """
-    df = select_files(raw, sorted(paths), files)
-    values = [c for c in df.columns if c not in LINE_KEY]
-    df = null_tokens(df, values)
+    values = [c for c in raw.columns if c not in LINE_KEY and (columns is None or c in columns)]
+    df = null_tokens(raw.filter(F.col("file_path").isin(sorted(paths))).select(*LINE_KEY, *values), values)
     if distinct == "key":
         df = df.dropDuplicates(list(LINE_KEY))
     elif distinct:
         df = df.distinct()
-    inline = paths if len(paths) <= INLINE_FILE_LIMIT else None
-    df = df.withColumns(lineage_columns(feed, ingested_at, inline, prefix))
-    front = [c for c in LINEAGE]
-    return df.select(*front, *[c for c in df.columns if c not in front])
+    return with_lineage(df, feed, ingested_at, paths).select(*LINEAGE, *values)
 
 
 def ingest_audit(

@@ -88,17 +88,17 @@ def header_drift(landing_files: DataFrame, listing: DataFrame) -> DataFrame:
 def late_file_arrivals(landing_files: DataFrame) -> DataFrame:
     """Landed files that arrived after some file of a newer release had already arrived.
 
-    A non-equi join of the landed-file list with itself: file metadata, one row
-    per file, broadcast after a size check.
+    Each file is compared with whole releases, not with every other file: a
+    release has one row with the arrival times of its few feed files.
     """
-    a = landing_files.select("file_path", "snapshot_date", "modified_at")
-    b = landing_files.select(F.col("snapshot_date").alias("_d"), F.col("modified_at").alias("_m"))
-    cond = (F.col("_d") > F.col("snapshot_date")) & (F.col("_m") < F.col("modified_at"))
-    if b.count() <= 100_000:
-        b = F.broadcast(b)
-    pairs = a.join(b, cond)
-    return pairs.groupBy("file_path", "snapshot_date", "modified_at").agg(
-        F.max("_d").alias("overtaken_by"), F.count("*").alias("n_newer_files")
+    files = landing_files.select("file_path", "snapshot_date", "modified_at")
+    releases = landing_files.groupBy(F.col("snapshot_date").alias("_release")).agg(
+        F.min("modified_at").alias("_first"), F.collect_list("modified_at").alias("_arrivals")
+    )
+    overtaking = (F.col("_release") > F.col("snapshot_date")) & (F.col("_first") < F.col("modified_at"))
+    earlier = F.size(F.filter("_arrivals", lambda arrived: arrived < F.col("modified_at")))
+    return files.join(releases, overtaking).groupBy("file_path", "snapshot_date", "modified_at").agg(
+        F.max("_release").alias("overtaken_by"), F.sum(earlier).alias("n_newer_files")
     )
 
 

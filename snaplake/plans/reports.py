@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions import round_half_up
-from snaplake.operators.relational import join_small, percent_of_total, top_k, top_k_per_group, union_all
+from snaplake.operators.relational import percent_of_total, top_k, top_k_per_group, union_all
 from snaplake.plans.gold import performance_tier
 
 RATING = "hospital_overall_rating"
@@ -119,12 +119,9 @@ def emergency_services(scorecard: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------ more views
-DIM_STATE_LIMIT_ROWS = 2_000_000
-
-
 def _with_state(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Place each fact row in its hospital's dimension state (NULL when absent from the dimension)."""
-    return join_small(fact, dim.select("hospital_id", "state"), "hospital_id", "left", DIM_STATE_LIMIT_ROWS)
+    return fact.join(dim.select("hospital_id", "state"), "hospital_id", "left")
 
 
 def state_quality_summary(scorecard: DataFrame) -> DataFrame:

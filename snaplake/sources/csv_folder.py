@@ -15,6 +15,7 @@ file's smallest id.  The header is line 1, so the first record is line 2.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable
 from functools import cached_property
 
@@ -23,10 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snaplake.functions.text import normalize_name_py
-from snaplake.operators.relational import join_small, union_all
+from snaplake.operators.relational import union_all
 
 LISTING_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp, header_line string"
-HEADER_BYTES = 1 << 20
 
 
 def _unique_names(fields: list[str]) -> list[str]:
@@ -83,21 +83,21 @@ class CsvFolderSource:
             size = int(st.getLen())
             header = self._first_line(fs, path) if size > 0 and path.getName().lower().endswith(".csv") else None
             when = dt.datetime.fromtimestamp(st.getModificationTime() / 1000, dt.timezone.utc)
-            out.append((path.toUri().getPath(), size, when, header))
+            out.append((self._named(path.toString()), size, when, header))
         return sorted(out)
 
     def _first_line(self, fs, path) -> str | None:
-        stream = fs.open(path)
+        io = self.spark.sparkContext._jvm.java.io
+        reader = io.BufferedReader(io.InputStreamReader(fs.open(path), self.encoding))
         try:
-            data = bytearray()
-            while len(data) < HEADER_BYTES:
-                b = stream.read()
-                if b < 0 or b == 10:
-                    break
-                data.append(b)
+            return reader.readLine() or None
         finally:
-            stream.close()
-        return bytes(data).rstrip(b"\r").decode("latin-1") if data else None
+            reader.close()
+
+    def _named(self, uri: str) -> str:
+        """A file's name in listing and lines: its decoded URI, or its plain path if the root was given as one."""
+        local = re.sub("^file:/+", "/", uri)
+        return local if local == uri or self.root.startswith("/") else f"file://{local}"
 
     def listing(self) -> DataFrame:
         return self.spark.createDataFrame(self._files, LISTING_SCHEMA)
@@ -114,7 +114,6 @@ class CsvFolderSource:
     def _scan(self, header: str, paths: list[str]) -> DataFrame:
         names = _unique_names(header.split(","))
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        uris = [self._uri(p) for p in paths]
         df = (
             self.spark.read.schema(schema)
             .option("header", True)
@@ -122,14 +121,13 @@ class CsvFolderSource:
             .option("multiLine", True)
             .option("escape", '"')
             .option("mode", "PERMISSIVE")
-            .csv(uris)
+            .csv(paths)
         )
-        df = df.withColumns({"file_path": F.col("_metadata.file_path"), "_id": F.monotonically_increasing_id()})
-        df = df.withColumn("file_path", F.regexp_replace("file_path", r"^file:", ""))
+        # Spark reports encoded URIs; a plus sign in a name is no blank.
+        uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        name = F.regexp_replace(uri, "^file:/+", "/" if self.root.startswith("/") else "file:///")
+        df = df.withColumns({"file_path": name, "_id": F.monotonically_increasing_id()})
         first = df.groupBy("file_path").agg(F.min("_id").alias("_first"))
-        df = join_small(df, first, "file_path")
+        df = df.join(first, "file_path")
         df = df.withColumn("line_no", (F.col("_id") - F.col("_first") + 2).cast("bigint"))
         return df.select("file_path", "line_no", *names)
-
-    def _uri(self, path: str) -> str:
-        return path if "://" in self.root or not self.root.startswith("/") else f"file://{path}"

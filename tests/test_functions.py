@@ -13,10 +13,9 @@ from snaplake.functions import (
     WHITESPACE,
     canonical_id,
     coerce_numeric,
-    exact_mean,
-    exact_ratio,
     normalize_name,
-    round_half_even,
+    mean_half_even,
+    ratio_half_even,
     round_half_up,
     strip_whitespace,
     title_case,
@@ -73,15 +72,20 @@ def test_number_rule(spark):
 def test_exact_mean_rounds_ties_to_even(spark, groups):
     rows = [(i, v / 1000) for i, g in enumerate(groups) for v in g]
     df = spark.createDataFrame(rows, "g int, v double").repartition(7)
-    got = dict(df.groupBy("g").agg(round_half_even(exact_mean("v"), 3).alias("m")).collect())
+    got = dict(df.groupBy("g").agg(mean_half_even("v", 3).alias("m")).collect())
     for i, g in enumerate(groups):
         exact = Decimal(sum(g)) / Decimal(1000) / Decimal(len(g))
         assert got[i] == float(exact.quantize(Decimal("0.001"), rounding=ROUND_HALF_EVEN)), (g, got[i])
 
 
+def test_mean_of_values_beyond_decimals(spark):
+    df = spark.createDataFrame([("big", 1e20), ("big", 3e20), ("fine", 1e-12), ("fine", None), ("none", None)], "g string, v double")
+    assert dict(df.groupBy("g").agg(mean_half_even("v", 3).alias("m")).collect()) == {"big": 2e20, "fine": 0.0, "none": None}
+
+
 def test_ratio_and_half_up(spark):
     df = spark.createDataFrame([(1.0, 16.0), (1.0, 0.0), (None, 3.0), (2.0, 3.0)], "a double, b double")
-    assert [r[0] for r in df.select(round_half_even(exact_ratio("a", "b"), 3)).collect()] == [0.062, None, None, 0.667]
+    assert [r[0] for r in df.select(ratio_half_even("a", "b", 3)).collect()] == [0.062, None, None, 0.667]
     vals = [0.05, 0.15, 2.675, -0.25, 16.65]
     got = _apply_double(spark, vals, lambda c: round_half_up(c, 1))
     assert got == [float(Decimal(repr(v * 10)).quantize(Decimal("1"), rounding=ROUND_HALF_UP)) / 10 for v in vals]

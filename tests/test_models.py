@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from compared import data_dir
 from pyspark.sql import functions as F
 
 from snaplake import jobs

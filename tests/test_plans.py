@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
+from compared import data_dir
 
 from snaplake import jobs
 from snaplake.plans.lake import HospitalLake

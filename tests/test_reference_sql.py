@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from compared import assert_same_rows, data_dir, duck
 from snaplake import jobs
 from snaplake.plans import reference_sql
 
