@@ -131,18 +131,17 @@ class BytePairs:
                 offer(before[i])
         return np.array([self.ranks[part[i]] for i in sorted(part)], dtype=np.uint32)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, every match of the pattern merged separately."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit numbers, every match of the pattern merged separately."""
         split = [self.split(t) for t in texts]
-        known: dict[str, np.ndarray] = {w: None for words in split for w in words}
+        known: dict[str, bytes] = {w: b"" for words in split for w in words}
         raw = {w: w.encode() for w in known}
         short = [w for w in known if len(raw[w]) <= LONG_WORD]
         for i in range(0, len(short), WORDS_A_QUERY):
             some = short[i : i + WORDS_A_QUERY]
-            known.update(zip(some, self.merge([raw[w] for w in some])))
-        known.update((w, self.merge_long(b)) for w, b in raw.items() if len(b) > LONG_WORD)
-        none = np.zeros(0, dtype=np.uint32)
-        return [known[w[0]] if len(w) == 1 else np.concatenate([known[x] for x in w]) if w else none for w in split]
+            known.update(zip(some, (ids.tobytes() for ids in self.merge([raw[w] for w in some]))))
+        known.update((w, self.merge_long(b).tobytes()) for w, b in raw.items() if len(b) > LONG_WORD)
+        return [b"".join([known[w] for w in words]) for words in split]
 
     def decode(self, ids: np.ndarray, size: np.ndarray) -> list[bytes]:
         """The bytes of consecutive texts that have ``size`` ids each."""

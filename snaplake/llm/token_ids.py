@@ -9,6 +9,7 @@ white space around a space are encoded whole.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -23,8 +24,9 @@ REMEMBERED = 400_000
 _GAP = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 _WIDE_GAP = rf"{_GAP} (?:{_GAP}|\z)"
 
-#: From texts to their ids.
-EncodeMany = Callable[[list[str]], list[np.ndarray]]
+#: From texts to their ids, as 32-bit numbers in a row.
+EncodeMany = Callable[[list[str]], list[bytes]]
+_STOPS = ".,;:!?"
 
 
 class Ids(NamedTuple):
@@ -45,19 +47,28 @@ def _gather(values: np.ndarray, first: np.ndarray, pick: np.ndarray) -> np.ndarr
     return values[np.repeat(shift, size) + np.arange(size.sum())]
 
 
+def _without_stops(piece: str) -> str:
+    """``piece`` without the punctuation after its last letter or digit, which always begins a new token."""
+    core = piece.rstrip(_STOPS)
+    return core if core and core[-1].isalnum() else piece
+
+
 class WordwiseEncoder:
     """Encodes batches of texts through ``encode``, which sees each distinct piece once."""
 
     def __init__(self, encode: EncodeMany):
         self.encode = encode
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
-    def _pieces(self, pieces: list[str]) -> list[np.ndarray]:
+    def _learn(self, pieces: list[str]) -> None:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({p for p in pieces if p not in self.known})
-        self.known.update(zip(new, self.encode(new)))
-        return [self.known[p] for p in pieces]
+        known = self.known
+        new = {p: _without_stops(p) for p in pieces if p not in known}
+        parts = list({x for p, core in new.items() for x in (core, p[len(core):]) if x and x not in known})
+        known.update(zip(parts, self.encode(parts)))
+        known[""] = b""
+        known.update([(p, known[core] + known[p[len(core):]]) for p, core in new.items() if len(core) < len(p)])
 
     def __call__(self, texts: pa.Array) -> Ids:
         texts = pc.cast(pc.fill_null(texts, ""), pa.large_string())
@@ -65,21 +76,27 @@ class WordwiseEncoder:
         parts = pc.split_pattern(pc.if_else(pa.array(whole), pa.scalar("", texts.type), texts), " ")
         coded = parts.flatten().dictionary_encode()
         bounds = _offsets(parts.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
-        words = [" " + w for w in coded.dictionary.to_pylist()]
+        pieces = [" " + w for w in coded.dictionary.to_pylist()]
         pick = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         # The first piece of a text has no space before it, and a text encoded whole is one piece.
-        opening = [w[1:] for w in words]
-        starts = [opening[i] for i in pick[bounds[:-1]].tolist()]
+        starts = [pieces[i][1:] for i in pick[bounds[:-1]].tolist()]
         for i in np.flatnonzero(whole).tolist():
             starts[i] = texts[i].as_py()
-        lone = list(dict.fromkeys(starts))
-        place = {w: len(words) + i for i, w in enumerate(lone)}
+        place = {w: len(pieces) + i for i, w in enumerate(dict.fromkeys(starts))}
         pick[bounds[:-1]] = [place[s] for s in starts]
-        ids = self._pieces(words) + self._pieces(lone)
-        first = _offsets(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
-        flat = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
+        pieces += place
+        self._learn(pieces)
+        ids = [self.known[p] for p in pieces]
+        first = _offsets(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4)
         size = _offsets((first[1:] - first[:-1])[pick])
-        return Ids(_gather(flat, first, pick), size[bounds])
+        return Ids(_gather(np.frombuffer(b"".join(ids), dtype=np.uint32), first, pick), size[bounds])
+
+
+def _letter_of_byte() -> dict[int, str]:
+    """The letters that byte-level vocabularies write bytes with: printable Latin-1 as is, the rest from U+0100 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    rest = (b for b in range(256) if b not in printable)
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
 _loaded: dict[str, WordwiseEncoder] = {}
@@ -99,8 +116,23 @@ def wordwise_tokenizer(path: str) -> WordwiseEncoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
 
-        def encode(texts: list[str]) -> list[np.ndarray]:
-            return [np.array(e.ids, dtype=np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        letters, merge = _letter_of_byte(), tokenizer.model.tokenize
+        space = tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
+
+        def encode(texts: list[str]) -> list[bytes]:
+            # A run of letters is one word to the model, so it needs no splitting and no alignment with the text.
+            plain = [t for t in texts if t[t[0] == " " :].isalpha()]
+            clean = " ".join(t.strip(" ") for t in plain)
+            clean = (tokenizer.normalizer.normalize_str(clean) if tokenizer.normalizer else clean).split(" ")
+            found = {
+                t: array("I", [x.id for x in merge(space * (t[0] == " ") + w.encode().decode("latin-1").translate(letters))]).tobytes()
+                for t, w in zip(plain, clean)
+                if w.isalpha()
+            }
+            others = [t for t in texts if t not in found]
+            coded = tokenizer.encode_batch_fast(others, add_special_tokens=False)
+            found.update((t, array("I", e.ids).tobytes()) for t, e in zip(others, coded))
+            return [found[t] for t in texts]
 
         _loaded[path] = WordwiseEncoder(encode)
     return _loaded[path]
