@@ -27,8 +27,8 @@ from snaplake.plans.gold import QUALITY_COLUMNS, SATISFACTION_COLUMNS, SCORECARD
 from snaplake.plans.lake import HospitalLake
 from snaplake.plans.landing import LINE_KEY, LINEAGE
 from snaplake.plans.silver import ROSTER_COLUMNS, measure_columns
-from snaplake.sources.sinks import write_table
 from snaplake.session import run_dir
+from snaplake.sources.sinks import write_table, written
 from snaplake.streaming import incremental
 
 
@@ -36,6 +36,11 @@ def _lake(spark: SparkSession, source_dir: str) -> HospitalLake:
     return HospitalLake.from_dir(spark, source_dir)
 
 
+def _table(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """The table ``name``, written to a folder of this run."""
+    return written(df, run_dir(df.sparkSession, name), partition_by)
+
+
 # --------------------------------------------------------------------- bronze
 def discover_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     """Release folders among the listed files, with date, validity and supersession."""
@@ -44,27 +49,29 @@ def discover_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bronze_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lineage of every landed line of every feed."""
-    return _lake(spark, source_dir).bronze.select(*LINEAGE)
+    return _table(_lake(spark, source_dir).bronze.select(*LINEAGE), "bronze_landing", "snapshot_date")
 
 
 def ingest_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Status and landed line count of every release folder and expected feed file."""
-    return _lake(spark, source_dir).ingest_audit
+    """Status and landed line count of every release folder and expected feed file; totals by status beside it."""
+    audit = _table(_lake(spark, source_dir).ingest_audit, "ingest_audit")
+    _table(landing.audit_totals(audit), "ingest_audit_totals")
+    return audit
 
 
 # --------------------------------------------------------------------- silver
 def silver_roster_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every usable roster line, cleaned and typed, without deduplication."""
-    return _lake(spark, source_dir).roster_history.select(*ROSTER_COLUMNS)
+    return _table(_lake(spark, source_dir).roster_history.select(*ROSTER_COLUMNS), "silver_roster_history")
 
 
 def silver_roster_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each hospital's newest cleaned roster row."""
-    return _lake(spark, source_dir).roster_latest.select(*ROSTER_COLUMNS)
+    return _table(_lake(spark, source_dir).roster_latest.select(*ROSTER_COLUMNS), "silver_roster_latest")
 
 
 def _silver(spark, source_dir, spec) -> DataFrame:
-    return _lake(spark, source_dir).measure(spec).select(*measure_columns(spec))
+    return _table(_lake(spark, source_dir).measure(spec).select(*measure_columns(spec)), spec.silver_name)
 
 
 def silver_complications(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,27 +107,28 @@ def silver_spending(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------- gold
 def dim_hospital(spark: SparkSession, source_dir: str) -> DataFrame:
     """One descriptive row per hospital."""
-    return _lake(spark, source_dir).dim_hospital
+    return _table(_lake(spark, source_dir).dim_hospital, "dim_hospital")
 
 
 def fact_hospital_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every roster row with numeric counts and better-than-national shares."""
-    return _lake(spark, source_dir).fact_ratings
+    return _table(_lake(spark, source_dir).fact_ratings, "fact_hospital_ratings", "snapshot_date")
 
 
 def fact_quality_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality summary per hospital and release."""
-    return _lake(spark, source_dir).fact_quality().select(*QUALITY_COLUMNS, "created_at")
+    return _table(_lake(spark, source_dir).fact_quality().select(*QUALITY_COLUMNS, "created_at"), "fact_quality_metrics", "snapshot_date")
 
 
 def fact_patient_satisfaction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Survey star summary per hospital and release."""
-    return _lake(spark, source_dir).fact_satisfaction().select(*SATISFACTION_COLUMNS, "created_at")
+    stars = _lake(spark, source_dir).fact_satisfaction().select(*SATISFACTION_COLUMNS, "created_at")
+    return _table(stars, "fact_patient_satisfaction", "snapshot_date")
 
 
 def gold_hospital_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-hospital scorecard at the newest release."""
-    return _lake(spark, source_dir).scorecard.select(*SCORECARD_COLUMNS, "created_at")
+    return _table(_lake(spark, source_dir).scorecard.select(*SCORECARD_COLUMNS, "created_at"), "gold_hospital_scorecard")
 
 
 # -------------------------------------------------------------------- reports
@@ -416,9 +424,9 @@ def silver_rejects_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landed lines the silver step drops, with the reason."""
+    """Landed lines the silver step drops, with the reason: the quarantine table."""
     lake = _lake(spark, source_dir)
-    return union_all([_rejects(lake, f) for f in FEEDS])
+    return _table(union_all([_rejects(lake, f) for f in FEEDS]), "silver_rejects")
 
 
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -472,7 +480,9 @@ def silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the feeds, then write all eight silver tables, each independently; status per table."""
     run = _run(spark, source_dir, "silver-refresh")
     run.bronze()
-    return _table_steps(spark, run.silver())
+    # The latest roster reads the roster history alone; without that, it has failed too.
+    steps = [refresh.Step(s.layer, s.name, refresh.FAILED) if s.status == refresh.NOT_RUN else s for s in run.silver()]
+    return _table_steps(spark, steps)
 
 
 def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -501,14 +511,14 @@ def gold_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.register_gold(spark, _lake(spark, source_dir).gold_tables())
 
 
-def publish_layers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write every bronze, silver and gold table to a destination and check the rows read back."""
+def publish_layers(spark: SparkSession, source_dir: str, destination: str | None = None) -> DataFrame:
+    """Write every bronze, silver and gold table to ``destination`` (default: a folder of this run) and check the rows read back."""
     run = _run(spark, source_dir, "layers")
     run.bronze()
     run.silver()
     run.gold()
     layers = {layer: run.tables(layer) for layer in ("bronze", "silver", "gold")}
-    return refresh.publish(spark, layers, run_dir(spark, "published"))
+    return refresh.publish(spark, layers, destination or run_dir(spark, "published"))
 
 
 def export_reports_csv(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -519,11 +529,11 @@ def export_reports_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.export_reports(spark, frames, run_dir(spark, "reports-csv"))
 
 
-def snapshot_reload(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land everything, then re-land the corrected release, replacing only its partitions."""
+def snapshot_reload(spark: SparkSession, source_dir: str, release_folder: str | None = None) -> DataFrame:
+    """Land everything, then re-land one release (default: the last corrected one), replacing only its partitions."""
     run = _run(spark, source_dir, "reload")
     run.bronze()
-    folder = refresh.corrected_release(run.lake)
+    folder = release_folder or refresh.corrected_release(run.lake)
     return refresh.reload_release(run.lake, f"{run.root}/bronze", folder)
 
 

@@ -30,7 +30,7 @@ from snaplake.plans.feeds import (
     UNPLANNED_VISITS,
 )
 from snaplake.plans.lake import HospitalLake
-from snaplake.sources.sinks import read_table, write_partitions, write_quoted_csv, write_table
+from snaplake.sources.sinks import has_table, read_table, write_partitions, write_quoted_csv, write_table
 
 STEP_SCHEMA = "layer string, name string, status string, rows bigint"
 SUCCESS, FAILED, NOT_RUN = "success", "failed", "not_run"
@@ -116,19 +116,14 @@ class LayeredRun:
         """
         steps = []
         for f in FEEDS:
-            if not self.lake.landed_paths(f.name):
-                # Nothing arrived for this feed: landing succeeds with no lines; its silver table fails.
-                self.status[("bronze", f.name)] = Step("bronze", f.name, SUCCESS, 0)
-                steps.append(self.status[("bronze", f.name)])
-                continue
-            steps.append(
-                self._build(
-                    "bronze",
-                    f.name,
-                    [],
-                    lambda f=f: write_partitions(self.lake.landed(f.name), self.path("bronze", f.name), ["snapshot_date"]),
-                )
+            # A feed of which nothing arrived lands as an empty table; its silver table fails.
+            releases = set(self.lake.landed_paths(f.name).values())
+            land = (
+                (lambda f=f, r=releases: write_partitions(self.lake.landed(f.name), self.path("bronze", f.name), "snapshot_date", r))
+                if releases
+                else (lambda f=f: write_table(self.lake.landed(f.name), self.path("bronze", f.name)))
             )
+            steps.append(self._build("bronze", f.name, [], land))
         write_table(self._audit(), self.path("bronze", "_ingest_audit"))
         return steps
 
@@ -317,23 +312,13 @@ def layer_statistics(silver_tables: Mapping[str, DataFrame], gold_tables: Mappin
     return out
 
 
-# Column count of each gold table (its published columns, run timestamp included).
-GOLD_WIDTH = {
-    "dim_hospital": len(gold.DIM_COLUMNS) + 1,
-    "fact_hospital_ratings": len(gold.RATINGS_COLUMNS) + 1,
-    "fact_quality_metrics": len(gold.QUALITY_COLUMNS) + 1,
-    "fact_patient_satisfaction": len(gold.SATISFACTION_COLUMNS) + 1,
-    "gold_hospital_scorecard": len(gold.SCORECARD_COLUMNS) + 1,
-}
-
-
 def register_gold(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Register each gold table as a view under its name (replacing earlier ones) and list them."""
     rows = []
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
         n = spark.sql(f"SELECT count(*) AS n FROM {name} AS t").first()[0]
-        rows.append((name, GOLD_WIDTH.get(name, len(df.columns)), n))
+        rows.append((name, len(spark.table(name).columns), n))
     return spark.createDataFrame(rows, "table_name string, n_columns int, rows bigint")
 
 
@@ -378,15 +363,10 @@ def reload_release(lake: HospitalLake, bronze_root: str, folder_name: str) -> Da
     rows = []
     date = next(iter(releases), None) if len(releases) == 1 else None
     for f in FEEDS:
-        lines = lake.landed(f.name, releases=releases) if releases else None
-        paths = lake.landed_paths(f.name, releases) if releases else {}
-        if lines is not None and paths:
-            write_partitions(lines, f"{bronze_root.rstrip('/')}/{f.name}", ["snapshot_date"])
-            landed = read_table(spark, f"{bronze_root.rstrip('/')}/{f.name}")
-            # Only the winning file's lines count: a release whose new file is empty keeps no old lines visible.
-            n = landed.filter(F.col("snapshot_date").isin(sorted(releases)) & F.col("file_path").isin(sorted(paths))).count()
-        else:
-            n = 0
+        table = f"{bronze_root.rstrip('/')}/{f.name}"
+        if releases:
+            write_partitions(lake.landed(f.name, releases=releases), table, "snapshot_date", releases)
+        n = read_table(spark, table).filter(F.col("snapshot_date").isin(sorted(releases))).count() if releases else 0
         rows.append((f.name, date, n))
     return spark.createDataFrame(rows, "feed string, snapshot_date date, lines bigint")
 
@@ -394,9 +374,9 @@ def reload_release(lake: HospitalLake, bronze_root: str, folder_name: str) -> Da
 def corrected_release(lake: HospitalLake) -> str | None:
     """The release re-sent most recently under another path (the one a reload is for), else the newest."""
     snaps = lake.snapshots
-    resent = [r[0] for r in snaps.filter("superseded").select("snapshot_folder").distinct().collect()]
+    resent = snaps.filter("superseded").orderBy(F.desc("snapshot_date"), "snapshot_folder").select("snapshot_folder").first()
     if resent:
-        return sorted(resent)[-1]
+        return resent[0]
     newest = snaps.filter("valid").orderBy(F.desc("snapshot_date")).select("snapshot_folder").first()
     return newest[0] if newest else None
 
@@ -407,10 +387,10 @@ MANIFEST = "_landed_files"
 
 def landed_manifest(spark: SparkSession, bronze_root: str) -> set[tuple[str, str]]:
     """(feed, file_path) of the files a landing run recorded as complete."""
-    try:
-        rows = read_table(spark, f"{bronze_root.rstrip('/')}/{MANIFEST}").select("feed", "file_path").collect()
-    except Exception:  # no run has completed a file yet
+    path = f"{bronze_root.rstrip('/')}/{MANIFEST}"
+    if not has_table(spark, path):
         return set()
+    rows = read_table(spark, path).select("feed", "file_path").collect()
     return {(r.feed, r.file_path) for r in rows}
 
 
@@ -434,7 +414,8 @@ def land_resumable(lake: HospitalLake, bronze_root: str, max_files: int | None =
             budget -= len(pending)
         if not pending:
             continue
-        write_partitions(lake.landed(f.name, releases=set(pending.values())), f"{root}/{f.name}", ["snapshot_date"])
+        releases = set(pending.values())
+        write_partitions(lake.landed(f.name, releases=releases), f"{root}/{f.name}", "snapshot_date", releases)
         record = spark.createDataFrame(
             [(f.name, p, d) for p, d in pending.items()], "feed string, file_path string, snapshot_date date"
         )
@@ -449,10 +430,11 @@ def landing_summary(lake: HospitalLake, bronze_root: str) -> DataFrame:
     rows = []
     for f in FEEDS:
         paths = sorted(lake.landed_paths(f.name))
-        try:
-            lines = read_table(spark, f"{bronze_root.rstrip('/')}/{f.name}").filter(F.col("file_path").isin(paths))
+        table = f"{bronze_root.rstrip('/')}/{f.name}"
+        if has_table(spark, table):
+            lines = read_table(spark, table).filter(F.col("file_path").isin(paths))
             agg = lines.agg(F.count_distinct("file_path").alias("files"), F.count_distinct("file_path", "line_no").alias("lines")).first()
             rows.append((f.name, agg.files, agg.lines))
-        except Exception:  # nothing landed for this feed
+        else:
             rows.append((f.name, 0, 0))
     return spark.createDataFrame(rows, "feed string, files_landed bigint, lines bigint")

@@ -16,6 +16,7 @@ from snaplake.functions import canonical_id, coerce_numeric, strip_title, strip_
 from snaplake.operators.clean import col_or_null, drop_columns, exclude_value, membership_flag, rename_columns
 from snaplake.operators.dedup import keep_first, latest_per_key
 from snaplake.plans.feeds import RATED_TYPES, ROSTER_RENAMES, ROSTER_TITLE_CASED, FeedSpec
+from snaplake.plans.landing import LINEAGE
 
 ROSTER_COLUMNS = (
     "hospital_id",
@@ -90,6 +91,9 @@ def measure_columns(spec: FeedSpec) -> tuple[str, ...]:
 
 def measure_lines(landed: DataFrame, spec: FeedSpec) -> DataFrame:
     """Landed measure lines that pass the id and measure-id checks, typed, before deduplication."""
+    missing = {"facility_id", spec.measure_id} - set(landed.columns)
+    if missing and set(landed.columns) - set(LINEAGE):
+        raise ValueError(f"feed {spec.name} lacks the required columns {sorted(missing)}")
     df = with_hospital_id(landed)
     df = df.withColumns({c: col_or_null(df, c) for c in (spec.measure_id, *spec.columns) if c not in df.columns})
     df = df.filter(F.col("hospital_id").isNotNull() & F.col(spec.measure_id).isNotNull())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +23,19 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort
     w.parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df``; every other partition stays as it was."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+def write_partitions(df: DataFrame, path: str, partition_by: str, replaced: Iterable[object] = ()) -> None:
+    """Replace the partitions present in ``df`` and those named in ``replaced``; every other one stays as it was.
+
+    A partition named in ``replaced`` of which ``df`` has no row becomes empty.
+    Rows are gathered by partition first, so that each gets few files.
+    """
+    wanted = set(replaced)
+    if wanted:
+        wanted -= {r[0] for r in df.select(partition_by).distinct().collect()}
+    dealt = df.hint("rebalance", F.col(partition_by))
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+    for value in sorted(wanted):
+        df.drop(partition_by).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_by}={value}")
 
 
 def append_table(df: DataFrame, path: str) -> None:
@@ -33,11 +43,23 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written to ``path`` yet; a storage fault raises."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a table written by this module."""
     return spark.read.parquet(path)
 
 
+def written(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as the table at ``path`` and return the table."""
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def _plain_number(c: F.Column) -> F.Column:
     """A double as plain decimal text (no exponent), at least one decimal place."""
     text = F.regexp_replace(c.cast("decimal(38,12)").cast("string"), r"(\.[0-9]*?)0+$", "$1")

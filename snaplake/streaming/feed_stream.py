@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from snaplake.plans import gold, landing, reports, silver
 from snaplake.plans.feeds import COMPLICATIONS, FEEDS, INFECTIONS, ROSTER, SPENDING, UNPLANNED_VISITS, FeedSpec
 from snaplake.sources.feed_tables import FeedSource
-from snaplake.sources.sinks import append_table, read_table, write_partitions
+from snaplake.sources.sinks import append_table, has_table, read_table, write_partitions
 
 ARRIVAL_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp, header_line string"
 QUALITY_FEEDS = (COMPLICATIONS, INFECTIONS, UNPLANNED_VISITS, SPENDING)
@@ -71,17 +71,13 @@ class FeedStream:
 
     # ------------------------------------------------------------ state
     def arrivals(self) -> DataFrame | None:
-        try:
-            return read_table(self.spark, self.path("arrivals")).dropDuplicates(["file_path"])
-        except Exception:  # no arrival recorded yet
-            return None
+        path = self.path("arrivals")
+        return read_table(self.spark, path).dropDuplicates(["file_path"]) if has_table(self.spark, path) else None
 
     def manifest(self) -> set[tuple[str, str, dt.date]]:
         """(feed, file_path, release) of the files whose lines are landed now."""
-        try:
-            rows = read_table(self.spark, self.path("landed_files")).collect()
-        except Exception:  # nothing landed yet
-            return set()
+        path = self.path("landed_files")
+        rows = read_table(self.spark, path).collect() if has_table(self.spark, path) else []
         return {(r.feed, r.file_path, r.snapshot_date) for r in rows}
 
     def winners(self) -> list[tuple[str, str, dt.date]]:
@@ -95,11 +91,10 @@ class FeedStream:
     def landed(self, feed: str, releases: set[dt.date] | None = None) -> DataFrame:
         """Landed lines of one feed: only lines of the currently winning files."""
         paths = [p for f, p, d in self.winners() if f == feed and (releases is None or d in releases)]
-        try:
-            table = read_table(self.spark, self.path(f"bronze/{feed}"))
-        except Exception:  # nothing landed for this feed yet
+        path = self.path(f"bronze/{feed}")
+        if not has_table(self.spark, path):
             return landing.land_lines(self.source.lines(feed), feed, {}, self.run_ts)
-        df = table.filter(F.col("file_path").isin(paths))
+        df = read_table(self.spark, path).filter(F.col("file_path").isin(paths))
         return df if releases is None else df.filter(F.col("snapshot_date").isin(sorted(releases)))
 
     # ------------------------------------------------------------ batches
@@ -114,11 +109,11 @@ class FeedStream:
             releases = {d for f, d in changed if f == feed}
             paths = {p: d for f, p, d in after if f == feed and d in releases}
             lines = landing.land_lines(self.source.lines(feed), feed, paths, self.run_ts)
-            write_partitions(lines, self.path(f"bronze/{feed}"), ["snapshot_date"])
+            write_partitions(lines, self.path(f"bronze/{feed}"), "snapshot_date", releases)
         for name, (feeds, build) in self.maintained.items():
             releases = {d for f, d in changed if f in feeds}
             if releases:
-                write_partitions(build(self, releases), self.path(name), ["snapshot_date"])
+                write_partitions(build(self, releases), self.path(name), "snapshot_date", releases)
         audit = batch.select(
             "file_path", "modified_at", F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(self.run_ts).cast("timestamp").alias("consumed_at")
         )

@@ -72,3 +72,14 @@ def test_csv_tree_lands_like_feed_tables(spark):
     assert history[("03003F", "2025-02-01")].hospital_overall_rating is None
     spending = lake.measure("spending_mspb").collect()
     assert [(r.hospital_id, r.score, r.line_no) for r in spending] == [("010001", 0.98, 2)]
+
+
+def test_blank_and_plus_in_folder_names_and_root_with_scheme(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="snaplake-csv-"), "raw files+more")
+    _write(root, "hospitals_2024/hospitals_10_2024/Hospital_General_Information.csv", ROSTER_OLD)
+    for given in (root, f"file://{root}"):
+        source = CsvFolderSource(spark, given, FEED_FILES)
+        listed = [r.file_path for r in source.listing().collect()]
+        assert listed == [f"{given}/hospitals_2024/hospitals_10_2024/Hospital_General_Information.csv"]
+        assert {r.file_path for r in source.lines("general_information").collect()} == set(listed)
+        assert HospitalLake(source).roster_history.count() == 2

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from compared import data_dir
 
@@ -46,9 +48,16 @@ def test_scorecard_reads_only_newest_release_of_measure_feeds(spark):
 
 
 def test_keep_first_collapses_before_shuffle(spark):
-    df = jobs.silver_hcahps(spark, data_dir("sf0.001"))
+    df = HospitalLake.from_dir(spark, data_dir("sf0.001")).measure("hcahps_survey")
     plan = df._jdf.queryExecution().executedPlan().toString()
     partial = plan.find("WindowGroupLimit")
     assert "Partial" in plan and partial >= 0
     # The partial limit sits below (after, in the printed tree) the exchange it feeds.
     assert plan.rfind("WindowGroupLimit") > plan.find("Exchange hashpartitioning")
+
+
+def test_id_spellings_read_only_line_key_and_id(spark):
+    plan = plan_text(jobs.hospital_id_spellings(spark, data_dir("sf0.001")))
+    read = set(re.findall(r"ReadSchema: struct<([^>]*)>", plan))
+    feeds = {s for s in read if "line_no" in s}
+    assert feeds == {"file_path:string,line_no:bigint,facility_id:string"}

@@ -13,6 +13,7 @@ from snaplake.plans import refresh
 from snaplake.plans.lake import HospitalLake
 from snaplake.session import run_dir
 from snaplake.sources.feed_tables import ParquetFeedSource
+from snaplake.sources.sinks import write_partitions
 
 SCALE = "sf0.001"
 
@@ -101,6 +102,41 @@ def test_reload_is_idempotent_and_isolated(spark):
     assert sorted(before) == sorted(after)
 
 
+def test_release_replaced_by_nothing_becomes_empty(spark):
+    rows = [("2024-01-01", 1), ("2024-01-01", 2), ("2024-02-01", 3)]
+    table = spark.createDataFrame(rows, "day string, n int").withColumn("day", F.to_date("day"))
+    path = run_dir(spark, "test-partitions")
+    write_partitions(table, path, "day")
+    january = table.first().day
+    write_partitions(table.limit(0), path, "day", [january])
+    assert [(str(r.day), r.n) for r in spark.read.parquet(path).collect()] == [("2024-02-01", 3)]
+    write_partitions(table.where("n = 2"), path, "day", [january])
+    assert sorted((str(r.day), r.n) for r in spark.read.parquet(path).collect()) == [("2024-01-01", 2), ("2024-02-01", 3)]
+
+
+class WithoutMeasureIds(ParquetFeedSource):
+    """Made up for the test: infection lines whose files have no measure id."""
+
+    def lines(self, feed):
+        lines = super().lines(feed)
+        return lines.drop("measure_id") if feed == "infections_hai" else lines
+
+
+def test_missing_required_column_fails_its_table_only(spark):
+    run = refresh.LayeredRun(HospitalLake(WithoutMeasureIds(spark, data_dir(SCALE))), run_dir(spark, "test-columns"))
+    run.bronze()
+    failed = {s.name for s in run.silver() if s.status == refresh.FAILED}
+    assert failed == {"silver_infections"}
+
+
+def test_publish_survives_a_feed_that_never_arrived(spark):
+    run = refresh.LayeredRun(HospitalLake(WithoutSurvey(spark, data_dir(SCALE))), run_dir(spark, "test-absent"))
+    run.bronze()
+    rows = refresh.publish(spark, {"bronze": run.tables("bronze")}, run_dir(spark, "test-published")).collect()
+    assert len(rows) == 7 and {(r.table_name, r.rows) for r in rows if r.rows == 0} == {("hcahps_survey", 0)}
+    assert {r.status for r in rows} == {"ok"}
+
+
 def test_publish_reads_back_every_table(spark):
     lake = HospitalLake.from_dir(spark, data_dir(SCALE))
     tables = {"gold": {"dim_hospital": lake.dim_hospital, "gold_hospital_scorecard": lake.scorecard}, "silver": {}}
