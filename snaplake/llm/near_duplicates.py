@@ -37,9 +37,8 @@ SKETCH = 32
 LEADERS = 32
 #: Two sets with a similarity of 0.8 share fewer of their 32 smallest values about once in a million pairs.
 SHARED = 15
-#: Pairs confirmed in each pass: the best one of a node, then four per node and other component, then all that
-#: still lead from one component to another.  Most of a group joins early and spares its other pairs.
-CHECKS = (1, 4, None)
+#: Bytes of each hash that full sets are compared by.
+SET_BYTES = 5
 
 
 def shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -114,6 +113,17 @@ def candidates(nodes: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _packed(values: np.ndarray) -> bytes:
+    high = values >> np.uint64(64 - 8 * SET_BYTES)
+    return high.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SET_BYTES].tobytes()
+
+
+def _unpacked(data: pa.Buffer) -> np.ndarray:
+    values = np.zeros((len(data) // SET_BYTES, 8), dtype=np.uint8)
+    values[:, :SET_BYTES] = np.frombuffer(data, dtype=np.uint8).reshape(-1, SET_BYTES)
+    return values.view("<u8").reshape(-1)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough."""
 
@@ -121,30 +131,22 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-                x, y = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (x, y))
+                x, y = (_unpacked(s.as_buffer()) for s in (x, y))
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    # Pairs and sets grow with the corpus, so neither side may be broadcast at any size.
     with_sets = (
-        pairs.select("a", "b")
-        .join(sets.select(F.col("node").alias("a"), F.col("members").alias("set_a")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("members").alias("set_b")), "b")
+        pairs.select("a", "b").hint("merge")
+        .join(sets.select(F.col("node").alias("a"), F.col("members").alias("set_a")).hint("merge"), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("members").alias("set_b")).hint("merge"), "b")
     )
     return with_sets.select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long")
 
 
-def _joined(labels: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int, most: int | None) -> DataFrame:
-    """``labels`` after confirming pairs between components, the ``most`` promising ones or all."""
-    apart = (
-        pairs.join(labels.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a")
-        .join(labels.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b")
-        .where("of_a <> of_b")
-    )
-    if most:
-        rivals = Window.partitionBy("a") if most == 1 else Window.partitionBy("a", "of_b")
-        turn = F.row_number().over(rivals.orderBy(F.desc("overlap"), "b"))
-        apart = apart.withColumn("turn", turn).where(F.col("turn") <= most)
+def _joined(labels: DataFrame, apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``labels`` after confirming pairs ``a``, ``b`` whose components are ``of_a`` and ``of_b``."""
     apart = stored(apart.select("a", "b", "of_a", "of_b"), "pairs-apart")
     links = confirmed(apart, sets, percent).join(apart, ["a", "b"]).select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
     merged = components(links).select(F.col("node").alias("component"), F.col("component").alias("smallest"))
@@ -170,14 +172,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.tobytes() for _, s in shingle_sets(batch, width)]
+            sets = [_packed(s) for _, s in shingle_sets(batch, width)]
             yield pa.record_batch({"node": batch.column("doc_id"), "members": pa.array(sets, pa.binary())})
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(members, "node long, members binary"), "full-sets")
-    labels = nodes.select("node", F.col("node").alias("component"))
-    for most in CHECKS:
-        labels = _joined(labels, pairs, sets, percent, most)
+    sets = stored(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi").mapInArrow(members, "node long, members binary"), "full-sets")
+    # Most of a group joins by the best pair of each node, which spares the check of the others.
+    best = pairs.groupBy("a").agg(F.max(F.struct("overlap", "b")).alias("best")).select("a", "best.b", F.col("a").alias("of_a"), F.col("best.b").alias("of_b"))
+    labels = _joined(nodes.select("node", F.col("node").alias("component")), best, sets, percent)
+    apart = (
+        pairs.join(labels.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a")
+        .join(labels.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b")
+        .where("of_a <> of_b")
+    )
+    labels = _joined(labels, apart, sets, percent)
     classes = nodes.select("node", "set_key").join(labels, "node").select("set_key", F.col("component").alias("class"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("class", "doc_id"))
     return rows.join(classes, "set_key", "left").select(
