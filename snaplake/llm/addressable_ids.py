@@ -38,7 +38,7 @@ from snaplake.session import run_dir
 MAGIC = b"DAC1"
 BITS_A_COUNT = 512
 NO_ID = -(2**63)
-FILE_TEXT_BYTES = 32 * 2**20
+FILE_TEXT_BYTES = 8 * 2**20
 END_OF_DOCUMENT = 2
 
 

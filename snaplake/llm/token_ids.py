@@ -20,7 +20,9 @@ import pyarrow.compute as pc
 from snaplake.llm.word_hashes import blocks
 
 #: Pieces remembered between batches; the memory starts afresh beyond that.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
+#: Text that is encoded at once; the more, the more words repeat.
+TEXT_AT_ONCE = 4 * 2**20
 _GAP = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 _WIDE_GAP = rf"{_GAP} (?:{_GAP}|\z)"
 
@@ -141,7 +143,7 @@ def wordwise_tokenizer(path: str) -> WordwiseEncoder:
 def encoded(batches: Iterator[pa.RecordBatch], encode: WordwiseEncoder, end: int | None = None) -> Iterator[tuple[pa.RecordBatch, Ids]]:
     """Blocks of rows with the ids of their column ``text``, each followed by the id ``end`` if given."""
     for batch in batches:
-        for block in blocks(batch, "text"):
+        for block in blocks(batch, "text", TEXT_AT_ONCE):
             ids = encode(block.column("text"))
             if end is not None:
                 ids = Ids(np.insert(ids.values, ids.first[1:], end), ids.first + np.arange(len(ids.first)))
