@@ -33,7 +33,8 @@ from snaplake.llm.word_hashes import blocks
 #: How texts are split before merging; ranks are learned for this pattern.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_WORD = 200
-WORDS_A_QUERY = 50_000
+WORDS_A_QUERY = 10_000
+IDS_A_QUERY = 200_000
 
 #: ``tokens`` has a row per byte: its word, its place, its id and the place of the next byte of the word or -1.
 CONTRACT = """
@@ -181,7 +182,7 @@ def decode(coded: DataFrame, ranks: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, "ids"):
+            for block in blocks(batch, "ids", 4 * IDS_A_QUERY):
                 ids = [np.frombuffer(x.as_buffer(), dtype="<u4") for x in block.column("ids")]
                 texts = byte_pairs(ranks)[0].decode(np.concatenate(ids), np.array([len(x) for x in ids]))
                 yield pa.record_batch({"doc_id": block.column("doc_id"), "ids": block.column("ids"), "bytes": pa.array(texts, pa.binary())})

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text that is hashed at once; a longer text makes a block of its own.
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2**20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -86,12 +86,12 @@ def run_hashes(hashes: np.ndarray, begin: np.ndarray, length: np.ndarray | int)
     return _prefix_hash(hashes, begin, begin + length, _WORD_FACTOR)
 
 
-def blocks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` with about BLOCK_BYTES of text each, and whole texts."""
+def blocks(batch: pa.RecordBatch, column: str, most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` with about ``most`` bytes of ``column`` each, and whole values."""
     if not batch.num_rows:
         return
     size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    block = np.cumsum(size.astype(np.int64)) // BLOCK_BYTES
+    block = np.cumsum(size.astype(np.int64)) // most
     cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         yield batch.slice(a, b - a)
