@@ -110,19 +110,19 @@ def sweep(counts: dict[int, int], capacity: int) -> np.ndarray:
 def packed(cut: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``cut`` with ``sequence_id`` and ``offset``, the place of each piece; ``cut`` must not change between reads."""
     counts = {r["length"]: r["count"] for r in cut.groupBy("length").count().collect()}
-    moves, columns = sweep(counts, capacity), cut.columns
+    moves = sweep(counts, capacity)
     longer = np.zeros(capacity + 2, dtype=np.int64)
     for length, n in counts.items():
         longer[length] = n
     longer = np.cumsum(longer[::-1])[::-1]
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rank = longer[batch.column("length").to_numpy() + 1] + batch.column("rank").to_numpy()
-            first, length, sequence, each, offset = moves[np.searchsorted(moves[:, 0], rank, side="right") - 1].T
-            turn = rank - first
-            places = {"sequence_id": pa.array(sequence + turn // each), "offset": pa.array(offset + turn % each * length)}
-            yield pa.record_batch({c: batch.column(c) for c in columns} | places)
+    # Only lengths and ranks go to Python; ids stay where they are.
+    @F.arrow_udf("struct<sequence_id: long, offset: long>")
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        overall = longer[length.to_numpy() + 1] + rank.to_numpy()
+        first, size, sequence, each, offset = moves[np.searchsorted(moves[:, 0], overall, side="right") - 1].T
+        turn = overall - first
+        return pa.StructArray.from_arrays([pa.array(sequence + turn // each), pa.array(offset + turn % each * size)], ["sequence_id", "offset"])
 
     part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_PARTS))
     parts = cut.groupBy("length", part.alias("part")).count()
@@ -131,10 +131,9 @@ def packed(cut: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         cut.withColumn("part", part)
         .withColumn("rank", F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece")) - 1)
         .join(parts.select("length", "part", F.coalesce(before, F.lit(0)).alias("before")), ["length", "part"])
-        .select(*cut.columns, (F.col("rank") + F.col("before")).alias("rank"))
+        .select(*cut.columns, place(F.col("length"), F.col("rank") + F.col("before")).alias("place"))
     )
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cut.schema)
-    return ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long")
+    return ranked.select(*cut.columns, "place.sequence_id", "place.offset")
 
 
 def document_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
