@@ -13,6 +13,11 @@ fewest values of their own, nearest to what the group has in common.  A short
 list leads itself, so every pair in it is compared.  Overlaps of sketches
 filter the pairs, and the exact similarity of the full sets decides.
 
+That joins most of a long list into one component.  Its members outside that
+component then lead in turn, a few at first, until all have joined it or led.
+Two members that never met are therefore in one component already, and no link
+within a list is lost.
+
 Documents with equal sets are one node from the start.  Texts without words
 have no set and are linked with nothing.  Rows that repeat an id count as one
 document with several texts.  Rows without an id keep their text, get no
@@ -26,6 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +41,12 @@ from snaplake.llm.word_hashes import blocks, hash_words, run_hashes
 
 SKETCH = 32
 LEADERS = 32
+#: Of the members still apart, one in this many leads before the others do, and so on among those.
+FEWER = 16
+#: Members of a long list that are compared at once, on either side.
+TILE = 512
+#: Values that full sets are compared on at once.
+COLUMNS = 4096
 #: Two sets with a similarity of 0.8 share fewer of their 32 smallest values about once in a million pairs.
 SHARED = 15
 #: Bytes of each hash that full sets are compared by.
@@ -77,13 +89,13 @@ def _needed(n: Column, percent: int) -> Column:
     return F.when(n * 100 <= SKETCH * percent, whole).otherwise(F.lit(SHARED)).cast("int")
 
 
-def candidates(nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of nodes that may be similar enough, and how many retained values they share."""
+def inverted_lists(nodes: DataFrame, percent: int) -> DataFrame:
+    """One row per node and retained ``value`` it is listed under; ``holders`` is the number of nodes that retain the value."""
     values = nodes.select("node", F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
     # Two bytes of each value do for an overlap; two values of one sketch may coincide, so one is allowed for.
     short = F.transform("sketch", lambda v: (v.bitwiseAND(65535) - 32768).cast("short"))
-    listed = stored(
+    return stored(
         values.join(common, "value")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("held"))
@@ -92,13 +104,24 @@ def candidates(nodes: DataFrame, percent: int) -> DataFrame:
         .withColumn("needed", _needed(F.col("n_shingles"), percent))
         .withColumn("listed", F.size("sketch") - F.col("needed") + 1 - F.col("own"))
         .where("listed > 0")
-        .select("node", "own", "needed", "n_shingles", short.alias("brief"), F.explode(F.slice("held", F.lit(1), F.col("listed"))["value"]).alias("value")),
+        .select("node", "own", "needed", "n_shingles", short.alias("brief"), F.inline(F.slice("held", F.lit(1), F.col("listed")))),
         "inverted-lists",
     )
-    central = [F.col("own"), F.xxhash64("node"), F.col("node")]
+
+
+def _central() -> list[Column]:
+    return [F.col("own"), F.xxhash64("node"), F.col("node")]
+
+
+def _leaders(listed: DataFrame) -> DataFrame:
+    return listed.withColumn("place", F.row_number().over(Window.partitionBy("value").orderBy(*_central()))).where(F.col("place") <= LEADERS)
+
+
+def candidates(listed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of a list's leader and member that may be similar enough, and how many retained values they share."""
+    central = _central()
     leaders = (
-        listed.withColumn("place", F.row_number().over(Window.partitionBy("value").orderBy(*central)))
-        .where(F.col("place") <= LEADERS)
+        _leaders(listed)
         .select("value", F.struct(*central).alias("lead"), F.col("n_shingles").alias("n_lead"), F.col("needed").alias("needs"), F.col("brief").alias("led"))
     )
     overlap = F.size(F.array_intersect("brief", "led"))
@@ -145,12 +168,123 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_sets.select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long")
 
 
+def full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """``node`` and ``members``, the packed set of its runs, for each of ``nodes``."""
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [_packed(s) for _, s in shingle_sets(batch, width)]
+            yield pa.record_batch({"node": batch.column("doc_id"), "members": pa.array(sets, pa.binary())})
+
+    wanted = nodes.select(F.col("node").alias("doc_id")).distinct()
+    found = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi")
+    return stored(found.mapInArrow(members, "node long, members binary"), "full-sets")
+
+
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` after linking the components ``a`` and ``b``."""
+    merged = components(links).select(F.col("node").alias("component"), F.col("component").alias("smallest"))
+    return stored(labels.join(merged, "component", "left").select("node", F.coalesce("smallest", "component").alias("component")), "labels")
+
+
 def _joined(labels: DataFrame, apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``labels`` after confirming pairs ``a``, ``b`` whose components are ``of_a`` and ``of_b``."""
     apart = stored(apart.select("a", "b", "of_a", "of_b"), "pairs-apart")
     links = confirmed(apart, sets, percent).join(apart, ["a", "b"]).select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
-    merged = components(links).select(F.col("node").alias("component"), F.col("component").alias("smallest"))
-    return stored(labels.join(merged, "component", "left").select("node", F.coalesce("smallest", "component").alias("component")), "labels")
+    return _merged(labels, links)
+
+
+def shared_values(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``left`` has in common with each of ``right``."""
+    both = np.intersect1d(np.concatenate(left), np.concatenate(right))
+
+    def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        flat, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        known = np.isin(flat, both)
+        column = np.searchsorted(both, flat[known])
+        order = np.argsort(column, kind="stable")
+        return row[known][order], column[order]
+
+    sides = [(len(sets), *places(sets)) for sets in (left, right)]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(both), COLUMNS):
+        has = []
+        for n, row, column in sides:
+            a, b = np.searchsorted(column, [start, start + COLUMNS])
+            has.append(np.zeros((n, min(COLUMNS, len(both) - start)), np.float32))
+            has[-1][row[a:b], column[a:b] - start] = 1
+        shared += has[0] @ has[1].T
+    return shared
+
+
+def _list_links(leading: DataFrame, lists: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Components ``a``, ``b`` that hold a member of ``leading`` and one of the same list that are similar enough.
+
+    Both sides of a list are dealt into tiles, so no task meets a whole one.
+    """
+
+    def compare(tile: pa.Table) -> pa.Table:
+        sides = [tile.filter(tile["leads"]), tile.filter(pc.invert(tile["leads"]))]
+        if not all(map(len, sides)):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        x, y = ([_unpacked(s.as_buffer()) for s in side["members"]] for side in sides)
+        of_x, of_y = (side["component"].to_numpy() for side in sides)
+        shared = shared_values(x, y).astype(np.int64)
+        whole = np.array([len(s) for s in x])[:, None] + np.array([len(s) for s in y]) - shared
+        i, j = np.nonzero((100 * shared >= percent * whole) & (of_x[:, None] != of_y))
+        pairs = np.unique(np.stack([of_x[i], of_y[j]]), axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    tiles = leading.groupBy("value").agg(F.ceil(F.count("*") / TILE).alias("down"), F.ceil(F.first("holders") / TILE).alias("across"))
+    place = F.xxhash64(F.lit("tile"), "node")
+    every = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    one = lambda n: F.array(F.pmod(place, n))
+    sides = leading.select("value", "node", F.lit(True).alias("leads")).unionByName(lists.select("value", "node", F.lit(False).alias("leads")))
+    dealt = (
+        sides.join(tiles, "value")
+        .withColumn("row", F.explode(F.when(F.col("leads"), one("down")).otherwise(every("down"))))
+        .withColumn("column", F.explode(F.when(F.col("leads"), every("across")).otherwise(one("across"))))
+        .select("value", "node", "leads", "row", "column")
+    )
+    return dealt.join(known, "node").groupBy("value", "row", "column").applyInArrow(compare, "a long, b long")
+
+
+def join_long_lists(labels: DataFrame, listed: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``labels`` after all links between members of long lists, whose leaders have been compared."""
+    lists = listed.where(F.col("holders") > LEADERS).select("value", "node", "own", "holders")
+    sizes = lists.join(labels, "node").groupBy("value", "component").count()
+    # Components only grow, so a list's members in the one named here stay together, whatever it is called later.
+    main = sizes.groupBy("value").agg(F.max(F.struct("count", "component"))["component"].alias("main"))
+    waiting = stored(
+        lists.join(_leaders(lists).select("value", "node"), ["value", "node"], "left_anti")
+        .join(labels, "node")
+        .join(main, "value")
+        .where("component <> main")
+        .select("value", "node", "holders", "main"),
+        "members-apart",
+    )
+    most = waiting.groupBy("value").count().agg(F.max("count")).first()[0]
+    if not most:
+        return labels
+    lists = stored(lists.join(waiting.select("value").distinct(), "value", "left_semi").select("value", "node"), "long-lists")
+    sets = full_sets(docs, lists, width)
+    one_in = 1
+    while most > LEADERS * one_in * FEWER:
+        one_in *= FEWER
+    while True:
+        leads = F.pmod(F.xxhash64("node"), F.lit(one_in)) == 0
+        labels = _merged(labels, _list_links(waiting.where(leads), lists, sets.join(labels, "node"), percent))
+        if one_in == 1:
+            return labels
+        waiting = stored(
+            waiting.where(~leads)
+            .join(labels, "node")
+            .join(labels.select(F.col("node").alias("main"), F.col("component").alias("joined")), "main")
+            .where("component <> joined")
+            .select("value", "node", "holders", "main"),
+            "members-apart",
+        )
+        one_in //= FEWER
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -168,15 +302,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .select(F.col("s.doc_id").alias("node"), "s.n_shingles", "s.sketch", "set_key"),
         "distinct-sets",
     )
-    pairs = stored(candidates(nodes.drop("set_key"), percent), "candidate-pairs")
-
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [_packed(s) for _, s in shingle_sets(batch, width)]
-            yield pa.record_batch({"node": batch.column("doc_id"), "members": pa.array(sets, pa.binary())})
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi").mapInArrow(members, "node long, members binary"), "full-sets")
+    listed = inverted_lists(nodes.drop("set_key"), percent)
+    pairs = stored(candidates(listed, percent), "candidate-pairs")
+    sets = full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")), width)
     # Most of a group joins by the best pair of each node, which spares the check of the others.
     best = pairs.groupBy("a").agg(F.max(F.struct("overlap", "b")).alias("best")).select("a", "best.b", F.col("a").alias("of_a"), F.col("best.b").alias("of_b"))
     labels = _joined(nodes.select("node", F.col("node").alias("component")), best, sets, percent)
@@ -185,7 +313,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .join(labels.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b")
         .where("of_a <> of_b")
     )
-    labels = _joined(labels, apart, sets, percent)
+    labels = join_long_lists(_joined(labels, apart, sets, percent), listed, docs, width, percent)
     classes = nodes.select("node", "set_key").join(labels, "node").select("set_key", F.col("component").alias("class"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("class", "doc_id"))
     return rows.join(classes, "set_key", "left").select(

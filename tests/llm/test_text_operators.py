@@ -11,6 +11,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +91,30 @@ def test_near_duplicates(docs, rows, width):
     assert sorted(r.doc_id for r in left.collect()) == sorted({i for i in root if find(i) == i})
 
 
+def test_links_between_members_of_a_large_group(spark):
+    """Filled-in forms: 90 common word pairs and 8 fields, similar from 3 equal fields on, and often only by way of other forms."""
+    draw = random.Random(5)
+    gaps = [" ".join(f"form{k}x{i}" for i in range(11)) for k in range(9)]
+    fields = np.array([[draw.randrange(30) for _ in range(8)] for _ in range(1000)])
+    texts = [" ".join(w for k in range(8) for w in (gaps[k], f"field{k}is{row[k]}")) + f" {gaps[8]}" for row in fields.tolist()]
+    root = list(range(len(texts)))
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i, row in enumerate(fields):
+        for j in np.flatnonzero((fields[:i] == row).sum(1) >= 3).tolist():
+            low, high = sorted((find(i), find(j)))
+            root[high] = low
+    sets = [shingles(t, 2) for t in texts[:200]]
+    for i, a in enumerate(sets):
+        assert all((100 * len(a & b) >= 80 * len(a | b)) == ((fields[i] == fields[j]).sum() >= 3) for j, b in enumerate(sets))
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: find(i) for i in range(len(texts))}
+
+
 def test_repeated_passages(docs, rows):
     window, first = 50, {}
     for i, text, _ in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
