@@ -7,6 +7,7 @@ space only, very long, repeated rows and rows without an id.
 from __future__ import annotations
 
 import collections
+import math
 import random
 import re
 import zlib
@@ -144,6 +145,25 @@ def test_scores(docs, rows):
     assert near and all(r.base_score < r.score < 0 for r in near), "contexts must help on held-out copies"
 
 
+def held_out_score(spark, texts):
+    got = score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("held_out").collect()
+    return sum(r.score for r in got) / len(got)
+
+
+def test_contexts_grow_while_they_tell_more(spark):
+    """Only three words together tell the fourth, and many different words follow frequent ones; all made up."""
+    draw = random.Random(8)
+    texts = []
+    for _ in range(400):
+        words = []
+        for _ in range(12):
+            a, b, c = (draw.randrange(2) for _ in range(3))
+            words += [f"a{a}", f"b{b}", f"c{c}", f"next{a + b + c}", draw.choice(["the", "of"]), f"w{draw.randrange(300)}"]
+        texts.append(" ".join(words))
+    least = 12 * (4 * math.log10(2) + math.log10(300))
+    assert -held_out_score(spark, texts) < 1.15 * least
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (keep_good(none), keep_one(none), without_repeats(none), score_texts(none)):
