@@ -164,6 +164,14 @@ def test_contexts_grow_while_they_tell_more(spark):
     assert -held_out_score(spark, texts) < 1.15 * least
 
 
+def test_contexts_of_frequent_words(spark):
+    """Two very frequent words tell the next one; all made up."""
+    draw = random.Random(9)
+    pairs = [[draw.choices(["the", "of", "and"], k=2) for _ in range(40)] for _ in range(200)]
+    texts = [" ".join(f"{x} {y} {x}{y}" for x, y in row) for row in pairs]
+    assert -held_out_score(spark, texts) < 1.15 * 80 * math.log10(3)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (keep_good(none), keep_one(none), without_repeats(none), score_texts(none)):
