@@ -44,27 +44,33 @@ GROUP = ["lang", "source"]
 # Stands between a language and a term.
 MARK = "\t"
 _GAP = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+_NOT_SMALL = r"[^\x00-\x7F&&[^\p{Ll}]]"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # How Spark stores a vector.
 _VECTOR = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
 
 
-def terms_of(text: Column) -> Column:
-    """The terms of a text in order; none for a null."""
-    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), _GAP), "")
+def entries_of(text: Column, lang: Column) -> Column:
+    """The terms of a text in order, each behind its language, in one string."""
+    # Lower-casing everything is faster, and the same where all other letters are small already.
+    small = F.when(text.rlike(_NOT_SMALL), F.translate(text, _UPPER, _LOWER)).otherwise(F.lower(text))
+    return F.regexp_replace(F.concat(F.lit(" "), F.coalesce(small, F.lit(""))), _GAP, F.concat(F.lit(" "), F.hex(lang), F.lit(MARK)))
 
 
 def _vocabulary(spark: SparkSession, entries: list[str]) -> DataFrame:
     """``index``, ``lang`` and ``term`` of a vectorizer's vocabulary."""
     rows = spark.createDataFrame(pa.table({"index": pa.array(range(len(entries)), pa.int32()), "entry": pa.array(entries, pa.string())}))
-    # A term holds no such character, a language might.
-    return rows.select("index", F.substring_index("entry", MARK, -1).alias("term"), F.regexp_replace("entry", f"{MARK}[^{MARK}]*$", "").alias("lang"))
+    lang, term = F.split_part("entry", F.lit(MARK), F.lit(1)), F.split_part("entry", F.lit(MARK), F.lit(2))
+    return rows.select("index", F.decode(F.unhex(lang), "UTF-8").alias("lang"), term.alias("term"))
 
 
 def group_counts(docs: DataFrame, least: int = LEAST_DOCUMENTS, slice_size: int = TERMS_A_SLICE) -> tuple[DataFrame, DataFrame]:
     """Kept terms (``lang``, ``term``), and their counts (``n``) in each group that has them."""
     spark = docs.sparkSession
-    entries = docs.select(*GROUP, F.transform(terms_of(F.col("text")), lambda t: F.concat("lang", F.lit(MARK), t)).alias("entries"))
+    # Kept as whole strings, so that no more of a long text is unpacked than one row at a time.
+    joined = stored(docs.select(*GROUP, entries_of(F.col("text"), F.col("lang")).alias("entries")), "terms")
+    no_term = F.concat(F.hex("lang"), F.lit(MARK))
+    entries = joined.withColumn("entries", F.array_remove(F.array_remove(F.split("entries", " "), ""), no_term))
     met = entries.select(F.explode("entries").alias("entry")).agg(F.approx_count_distinct("entry")).first()[0]
     slices = -(-met // slice_size)
     kept, counts = [], []
