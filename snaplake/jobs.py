@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplake.operators.relational import union_all
-from snaplake.plans import analytics, history, landing, models, quality, refresh, reports
+from snaplake.plans import analytics, history, landing, models, quality, refresh, reports, stored_lake
 from snaplake.plans.feeds import (
     COMPLICATIONS,
     FEEDS,
@@ -28,6 +28,7 @@ from snaplake.plans.lake import HospitalLake
 from snaplake.plans.landing import LINE_KEY, LINEAGE
 from snaplake.plans.silver import ROSTER_COLUMNS, measure_columns
 from snaplake.session import run_dir
+from snaplake.sources.feed_tables import ParquetFeedSource
 from snaplake.sources.sinks import write_table, written
 from snaplake.streaming import incremental
 
@@ -544,7 +545,7 @@ def roster_latest_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     current = incremental.CurrentRoster(spark, run_dir(spark, "current-roster"))
     history = lake.roster_history
     for release in incremental.arrival_order(lake, ROSTER.name):
-        current.apply(history.filter(history.snapshot_date == release))
+        current.apply(history.filter(history.snapshot_date == release), release)
     final = current.read()
     if final is None:
         return history.select(*incremental.CURRENT_COLUMNS).limit(0)
@@ -566,6 +567,31 @@ def silver_incremental_append(spark: SparkSession, source_dir: str) -> DataFrame
     return incremental.append_release(lake, root, newest)
 
 
+def scheduled_catch_up(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the stored lake once per month of arrivals, each time in a new session; what its facts held after each run."""
+    return stored_lake.monthly_catch_up(ParquetFeedSource(spark, source_dir), run_dir(spark, "scheduled"))
+
+
+def release_withdrawal(spark: SparkSession, source_dir: str, release_folder: str | None = None) -> DataFrame:
+    """The scorecard after one release (default: the newest) was withdrawn from every stored table."""
+    card = stored_lake.without_release(ParquetFeedSource(spark, source_dir), run_dir(spark, "withdrawal"), release_folder)
+    return card.select(
+        "hospital_id",
+        "rating_line_no",
+        "roster_date",
+        "hospital_name",
+        "hospital_ownership",
+        "hospital_overall_rating",
+        "complications_avg_score",
+        "infections_avg_score",
+        "readmission_avg_score",
+        "medicare_spending_score",
+        "overall_hcahps_star_rating",
+        "performance_tier",
+        "scorecard_date",
+    )
+
+
 # --------------------------------------------------------------------- models
 def hospital_peer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Peer groups of hospitals with similar quality, survey and rating profiles (k-means)."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,14 +27,13 @@ def write_partitions(df: DataFrame, path: str, partition_by: str, replaced: Iter
     """Replace the partitions present in ``df`` and those named in ``replaced``; every other one stays as it was.
 
     A partition named in ``replaced`` of which ``df`` has no row becomes empty.
-    Rows are gathered by partition first, so that each gets few files.
+    Rows are gathered by partition first, so that each gets few files.  The write
+    itself reports which partitions it had rows for.
     """
-    wanted = set(replaced)
-    if wanted:
-        wanted -= {r[0] for r in df.select(partition_by).distinct().collect()}
-    dealt = df.hint("rebalance", F.col(partition_by))
+    seen = Observation()
+    dealt = df.hint("rebalance", F.col(partition_by)).observe(seen, F.collect_set(partition_by).alias("values"))
     dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
-    for value in sorted(wanted):
+    for value in sorted(set(replaced) - set(seen.get["values"])):
         df.drop(partition_by).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_by}={value}")
 
 
@@ -43,10 +42,25 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def _place(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it knows it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 def has_table(spark: SparkSession, path: str) -> bool:
     """Whether anything was written to ``path`` yet; a storage fault raises."""
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+    files, place = _place(spark, path)
+    return files.exists(place)
+
+
+def finished_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the tables directly below ``folder`` whose write was completed, in order."""
+    files, place = _place(spark, folder)
+    if not files.exists(place):
+        return []
+    names = [entry.getPath().getName() for entry in files.listStatus(place)]
+    return sorted(n for n in names if has_table(spark, f"{folder}/{n}/_SUCCESS"))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
