@@ -28,6 +28,7 @@ from snaplake.plans.lake import HospitalLake
 from snaplake.plans.landing import LINE_KEY, LINEAGE
 from snaplake.plans.silver import ROSTER_COLUMNS, measure_columns
 from snaplake.session import run_dir
+from snaplake.sources.csv_records import land_csv_files
 from snaplake.sources.feed_tables import ParquetFeedSource
 from snaplake.sources.sinks import write_table, written
 from snaplake.streaming import incremental
@@ -53,6 +54,12 @@ def bronze_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return _table(_lake(spark, source_dir).bronze.select(*LINEAGE), "bronze_landing", "snapshot_date")
 
 
+def csv_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records of raw CSV files (``csv_files.parquet``: path and bytes of each) with header and fields; one table per feed beside it."""
+    files = spark.read.parquet(f"{source_dir}/csv_files.parquet")
+    return land_csv_files(files, {f.name: f.file_name for f in FEEDS}, run_dir(spark, "csv-landing"))
+
+
 def ingest_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Status and landed line count of every release folder and expected feed file; totals by status beside it."""
     audit = _table(_lake(spark, source_dir).ingest_audit, "ingest_audit")

@@ -1,133 +1,73 @@
 """Read a landing folder tree of raw CSV files into a listing and per-feed line tables.
 
-The listing comes from the Hadoop FileSystem API (paths, sizes, arrival times
-and each file's first line), so zero-byte files and files Spark's readers skip
-still appear.  Lines are read by Spark's CSV reader with one scan per distinct
-header: files whose headers differ are never read with one positional schema,
-which would put values under the wrong column.  Every field stays text.
-
-Line numbers: a multi-line CSV file is not splittable, so each file is read
-by one task in order; a record's position in its file is its id minus the
-file's smallest id.  The header is line 1, so the first record is line 2.
-(A record that spans several physical lines counts as one.)
+The files are read whole by Spark, one row each, and parsed as in
+:mod:`snaplake.sources.csv_records`; a single file can have up to 2 GB.  Their paths,
+sizes and arrival times come from the file system's own listing, because Spark's
+readers skip empty files.  A damaged file is listed with size 0, as one of which
+nothing arrived, so that landing reports it as failed and an earlier delivery does not
+quietly take its place.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from snaplake.functions.text import normalize_name_py
-from snaplake.operators.relational import union_all
+from snaplake.sources.csv_records import FAILED, CsvRecords
 
-LISTING_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp, header_line string"
-
-
-def _unique_names(fields: list[str]) -> list[str]:
-    names, seen = [], {}
-    for i, f in enumerate(fields):
-        n = normalize_name_py(f.strip('"')) or f"_c{i}"
-        if n in seen:
-            n = f"{n}_{i}"
-        seen[n] = True
-        names.append(n)
-    return names
+FILES_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp"
 
 
 class CsvFolderSource:
-    """Listing and feed lines read from CSV files below ``root`` (any depth).
+    """Listing and feed lines of the CSV files below ``root`` (any depth).
 
-    ``feed_of`` maps a file name to the feed table its lines belong to (or
-    None); by default a file belongs to the feed whose expected name it
-    equals, or whose stem it extends (``Name_archive.csv``).
+    ``feed_files`` maps each feed to the file name its lines come from.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        feed_files: dict[str, str],
-        feed_of: Callable[[str], str | None] | None = None,
-        encoding: str = "ISO-8859-1",
-    ):
+    def __init__(self, spark: SparkSession, root: str, feed_files: dict[str, str], encoding: str = "ISO-8859-1"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.feed_files = feed_files
         self.encoding = encoding
-        self.feed_of = feed_of or self._default_feed_of
-
-    def _default_feed_of(self, name: str) -> str | None:
-        for feed, expected in self.feed_files.items():
-            stem = expected[: -len(".csv")] if expected.endswith(".csv") else expected
-            if name == expected or (name.startswith(stem + "_") and name.endswith(".csv")):
-                return feed
-        return None
 
     @cached_property
-    def _files(self) -> list[tuple[str, int, dt.datetime, str | None]]:
+    def _files(self) -> list[tuple[str, int, dt.datetime]]:
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = root.getFileSystem(conf)
+        found = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
         out = []
-        it = fs.listFiles(root, True)
-        while it.hasNext():
-            st = it.next()
-            path = st.getPath()
-            size = int(st.getLen())
-            header = self._first_line(fs, path) if size > 0 and path.getName().lower().endswith(".csv") else None
-            when = dt.datetime.fromtimestamp(st.getModificationTime() / 1000, dt.timezone.utc)
-            out.append((self._named(path.toString()), size, when, header))
+        while found.hasNext():
+            entry = found.next()
+            when = dt.datetime.fromtimestamp(entry.getModificationTime() / 1000, dt.timezone.utc)
+            out.append((self._named(entry.getPath().toString()), int(entry.getLen()), when))
         return sorted(out)
 
-    def _first_line(self, fs, path) -> str | None:
-        io = self.spark.sparkContext._jvm.java.io
-        reader = io.BufferedReader(io.InputStreamReader(fs.open(path), self.encoding))
-        try:
-            return reader.readLine() or None
-        finally:
-            reader.close()
+    @property
+    def _prefix(self) -> str:
+        """What local paths begin with: the root decides whether with a scheme."""
+        return "/" if self.root.startswith("/") else "file:///"
 
     def _named(self, uri: str) -> str:
-        """A file's name in listing and lines: its decoded URI, or its plain path if the root was given as one."""
-        local = re.sub("^file:/+", "/", uri)
-        return local if local == uri or self.root.startswith("/") else f"file://{local}"
+        return re.sub("^file:/+", self._prefix, uri)
+
+    @cached_property
+    def _records(self) -> CsvRecords:
+        files = self.spark.createDataFrame(self._files, FILES_SCHEMA).select("file_path")
+        read = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").load(self.root)
+        contents = read.select(F.regexp_replace("path", "^file:/+", self._prefix).alias("file_path"), "content")
+        return CsvRecords(files.join(contents, "file_path", "left"), self.feed_files, self.encoding)
 
     def listing(self) -> DataFrame:
-        return self.spark.createDataFrame(self._files, LISTING_SCHEMA)
+        """Every file with its size, arrival time and, for feed files, its header."""
+        files = self.spark.createDataFrame(self._files, FILES_SCHEMA)
+        parsed = self._records.outcomes.select("file_path", "header_line", (F.col("status") == FAILED).alias("damaged"))
+        size = F.when(F.col("damaged"), F.lit(0).cast("bigint")).otherwise(F.col("size_bytes"))
+        return files.join(parsed, "file_path", "left").select("file_path", size.alias("size_bytes"), "modified_at", "header_line")
 
     def lines(self, feed: str) -> DataFrame:
-        groups: dict[str, list[str]] = {}
-        for path, size, _, header in self._files:
-            if size > 0 and header is not None and self.feed_of(path.rsplit("/", 1)[-1]) == feed:
-                groups.setdefault(header, []).append(path)
-        if not groups:
-            return self.spark.createDataFrame([], "file_path string, line_no bigint")
-        return union_all([self._scan(header, paths) for header, paths in sorted(groups.items())])
-
-    def _scan(self, header: str, paths: list[str]) -> DataFrame:
-        names = _unique_names(header.split(","))
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        df = (
-            self.spark.read.schema(schema)
-            .option("header", True)
-            .option("encoding", self.encoding)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .csv(paths)
-        )
-        # Spark reports encoded URIs; a plus sign in a name is no blank.
-        uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        name = F.regexp_replace(uri, "^file:/+", "/" if self.root.startswith("/") else "file:///")
-        df = df.withColumns({"file_path": name, "_id": F.monotonically_increasing_id()})
-        first = df.groupBy("file_path").agg(F.min("_id").alias("_first"))
-        df = df.join(first, "file_path")
-        df = df.withColumn("line_no", (F.col("_id") - F.col("_first") + 2).cast("bigint"))
-        return df.select("file_path", "line_no", *names)
+        """One feed's lines: ``file_path``, ``line_no`` and a text column per header name."""
+        return self._records.lines(feed)

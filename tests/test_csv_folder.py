@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from snaplake.plans.feeds import FEEDS
 from snaplake.plans.lake import HospitalLake
 from snaplake.sources.csv_folder import CsvFolderSource
+from snaplake.sources.csv_records import CsvRecords
 
 FEED_FILES = {f.name: f.file_name for f in FEEDS}
 
@@ -51,7 +52,7 @@ def test_csv_tree_lands_like_feed_tables(spark):
 
     lines = source.lines("general_information")
     new = lines.filter(F.col("file_path").contains("02_2025")).orderBy("line_no").collect()
-    assert [r.line_no for r in new] == [2, 3, 4]
+    assert [r.line_no for r in new] == [2, 4, 5]
     assert new[0].facility_name == "ST MARY'S-EAST, NORTH"
     assert new[0].address == "1 MAIN ST\nSUITE 2"
     assert new[0].county_parish == "MERCER" and new[0].county_name is None
@@ -83,3 +84,30 @@ def test_blank_and_plus_in_folder_names_and_root_with_scheme(spark):
         assert listed == [f"{given}/hospitals_2024/hospitals_10_2024/Hospital_General_Information.csv"]
         assert {r.file_path for r in source.lines("general_information").collect()} == set(listed)
         assert HospitalLake(source).roster_history.count() == 2
+
+
+def test_records_of_odd_files(spark):
+    # Invented files: quoted names, fields over several lines, blank and short lines, and damaged files.
+    texts = {
+        "good": 'Facility ID,"Name, Full","State/Area "\r\n\r\n1,"a ""b""\r\n\r\nc",NJ\r\n2\r\n3,"",N/A',
+        "open": 'a,b\n1,"2\n3,4\n',
+        "long": "a,b\n1,2\n1,2,\n",
+        "bare": "a,b\n",
+        "void": "",
+        "other": "a\n1\n",
+    }
+    rows = [(f"/in/{k}/{'x' if k == 'other' else 'F'}.csv", v.encode("latin-1")) for k, v in texts.items()]
+    parsed = CsvRecords(spark.createDataFrame(rows, "file_path string, content binary"), {"f": "F.csv", "g": "G.csv"})
+    got = [(r.file_path, r.line_no, r.header, r.fields) for r in parsed.records.orderBy("line_no").collect()]
+    header = ["facility_id", "name,_full", "state_area"]
+    assert got == [("/in/good/F.csv", n, header, f) for n, f in [(3, ["1", 'a "b"\r\n\r\nc', "NJ"]), (6, ["2", None, None]), (7, ["3", None, "N/A"])]]
+    outcome = {r.file_path.split("/")[2]: (r.status, r.problem, r.records) for r in parsed.outcomes.collect()}
+    assert outcome == {
+        "good": ("landed", None, 3),
+        "open": ("failed", "ends within quotes", 0),
+        "long": ("failed", "record longer than the header", 0),
+        "bare": ("landed", None, 0),
+        "void": ("failed", "empty file", 0),
+    }
+    assert parsed.lines("g").columns == ["file_path", "line_no"] and parsed.lines("g").count() == 0
+    assert {r["name,_full"] for r in parsed.lines("f").collect()} == {'a "b"\r\n\r\nc', None}
