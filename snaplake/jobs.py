@@ -9,9 +9,11 @@ below the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from snaplake.operators.dedup import keep_first
 from snaplake.operators.relational import union_all
-from snaplake.plans import analytics, history, landing, models, quality, refresh, reports, stored_lake
+from snaplake.plans import analytics, corrections, history, integrity, landing, models, quality, refresh, reports, stored_lake
 from snaplake.plans.feeds import (
     COMPLICATIONS,
     FEEDS,
@@ -287,6 +289,34 @@ def measure_wide_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.wide_pivot(analytics.measure_values(_silver_by_feed(_lake(spark, source_dir)), star=True))
 
 
+def measure_distribution_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distance between each measure's scores in consecutive releases, to find changed definitions and faulty deliveries."""
+    shift = analytics.distribution_shift(analytics.measure_values(_silver_by_feed(_lake(spark, source_dir))))
+    return shift.select("feed", "measure_id", "snapshot_date", "previous_date", "n_scores", "n_previous", "ks_distance")
+
+
+def hospital_measure_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly trend of each hospital's score on each measure."""
+    trends = analytics.measure_trends(analytics.measure_values(_silver_by_feed(_lake(spark, source_dir))))
+    return trends.select("feed", "hospital_id", "measure_id", "n_releases", "first_score", "last_score", "slope_per_year")
+
+
+def measure_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of all measures and the overall rating with each other across hospitals, per release."""
+    lake = _lake(spark, source_dir)
+    rated = lake.roster_history.filter("hospital_overall_rating is not null")
+    ratings = keep_first(rated, ["hospital_id", "snapshot_date"], ["line_no"]).select(
+        F.lit(ROSTER.name).alias("feed"),
+        "hospital_id",
+        F.lit("hospital_overall_rating").alias("measure_id"),
+        "snapshot_date",
+        F.col("hospital_overall_rating").alias("value"),
+    )
+    return analytics.measure_correlations(union_all([analytics.measure_values(_silver_by_feed(lake)), ratings])).select(
+        "snapshot_date", "first_feed", "first_measure_id", "second_feed", "second_measure_id", "n_hospitals", "correlation"
+    )
+
+
 # ------------------------------------------------------------------- history
 def rating_change_latest_vs_previous(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest against previous rated release per hospital."""
@@ -414,6 +444,20 @@ def _rejects(lake: HospitalLake, spec) -> DataFrame:
     return quality.silver_rejects(spec, lake.landed(spec.name, columns=["facility_id", "hospital_type", spec.measure_id]))
 
 
+def release_correction_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each re-sent release changes against the delivery it replaces, for review before publishing."""
+    return corrections.correction_diff(_lake(spark, source_dir))
+
+
+def gold_integrity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the gold tables, keep the rows that break a rule, and count them per table and check."""
+    lake = stored_lake.StoredLake(spark, run_dir(spark, "checked"))
+    lake.catch_up(ParquetFeedSource(spark, source_dir))
+    tables = {name: lake.read(name) for name in refresh.GOLD_TABLES}
+    broken = _table(integrity.violations(tables), "gold-violations", "table_name", "check_name")
+    return integrity.check_summary(tables, broken)
+
+
 def feed_arrival_latency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per landed file: days between its release date and its arrival, and the lines it landed."""
     lake = _lake(spark, source_dir)

@@ -183,3 +183,67 @@ def wide_pivot(values: DataFrame) -> DataFrame:
     keys = ["hospital_id", "snapshot_date"]
     wide = df.groupBy(*keys).pivot("column", list(names)).agg(F.first("value", ignorenulls=True))
     return wide.toDF(*keys, *names.values())
+
+
+def distribution_shift(values: DataFrame) -> DataFrame:
+    """How far each measure's scores lie from those of its previous release: the Kolmogorov-Smirnov distance.
+
+    Scores are counted by value first.  Every release then meets the one before it as
+    two running shares over the same values, so a score list is never held whole.
+    """
+    measure = ["feed", "measure_id"]
+    counts = values.filter(F.col("value").isNotNull()).groupBy(*GROUP, "value").agg(F.count("*").alias("n"))
+    totals = counts.groupBy(*GROUP).agg(F.sum("n").alias("n_scores"))
+    order = Window.partitionBy(*measure).orderBy("snapshot_date")
+    pairs = totals.withColumns(
+        {"previous_date": F.lag("snapshot_date").over(order), "n_previous": F.lag("n_scores").over(order)}
+    ).filter(F.col("previous_date").isNotNull())
+    none = F.lit(0).cast("bigint")
+    new = counts.select(*GROUP, "value", F.col("n").alias("new"), none.alias("old"))
+    old = counts.withColumnRenamed("snapshot_date", "previous_date").join(pairs.select(*GROUP, "previous_date"), [*measure, "previous_date"])
+    both = new.unionByName(old.select(*GROUP, "value", none.alias("new"), F.col("n").alias("old")))
+    both = both.groupBy(*GROUP, "value").agg(F.sum("new").alias("new"), F.sum("old").alias("old"))
+    upto = Window.partitionBy(*GROUP).orderBy("value")
+    gaps = both.select(*GROUP, F.sum("new").over(upto).alias("new"), F.sum("old").over(upto).alias("old")).join(pairs, GROUP)
+    gap = F.abs(F.col("new") / F.col("n_scores") - F.col("old") / F.col("n_previous"))
+    return gaps.groupBy(*GROUP, "previous_date", "n_scores", "n_previous").agg(F.max(gap).alias("ks_distance"))
+
+
+def measure_trends(values: DataFrame) -> DataFrame:
+    """Least-squares slope, in points a year, of each hospital's scores on each measure over its releases."""
+    scored = values.filter(F.col("value").isNotNull())
+    years = F.datediff("snapshot_date", F.lit("2000-01-01").cast("date")) / 365.25
+    lines = scored.groupBy("feed", "hospital_id", "measure_id").agg(
+        F.count("*").alias("n_releases"),
+        F.min_by("value", "snapshot_date").alias("first_score"),
+        F.max_by("value", "snapshot_date").alias("last_score"),
+        F.regr_slope("value", years).alias("slope"),
+    )
+    # Adding zero turns a slope of minus zero into zero.
+    return lines.filter("n_releases > 1").withColumn("slope_per_year", F.round("slope", 4) + 0.0).drop("slope")
+
+
+def measure_correlations(values: DataFrame) -> DataFrame:
+    """Pearson correlation of every two measures over the hospitals that have both, per release.
+
+    A hospital's scores of one release meet in one row of at most as many entries as
+    there are measures; their pairs are summed up before anything is shuffled.
+    """
+    entry = F.struct("feed", "measure_id", "value")
+    scores = values.filter(F.col("value").isNotNull()).groupBy("snapshot_date", "hospital_id").agg(F.array_sort(F.collect_list(entry)).alias("scores"))
+    first = scores.select("snapshot_date", "scores", F.posexplode("scores").alias("place", "a"))
+    pairs = first.select("snapshot_date", "a", F.explode(F.expr("slice(scores, place + 2, size(scores))")).alias("b"))
+    found = pairs.groupBy(
+        "snapshot_date",
+        F.col("a.feed").alias("first_feed"),
+        F.col("a.measure_id").alias("first_measure_id"),
+        F.col("b.feed").alias("second_feed"),
+        F.col("b.measure_id").alias("second_measure_id"),
+    ).agg(
+        F.count("*").alias("n_hospitals"),
+        F.corr("a.value", "b.value").alias("r"),
+        (F.min("a.value") == F.max("a.value")).alias("flat_a"),
+        (F.min("b.value") == F.max("b.value")).alias("flat_b"),
+    )
+    known = F.when(~F.col("flat_a") & ~F.col("flat_b"), F.round("r", 6) + 0.0)
+    return found.filter("n_hospitals > 1").withColumn("correlation", known).drop("r", "flat_a", "flat_b")

@@ -974,3 +974,62 @@ FROM firsts WINDOW w AS (PARTITION BY hospital_id ORDER BY snapshot_date)
 QUALIFY lag(snapshot_date) OVER w IS NOT NULL"""
 )
 BY_JOB["scorecard_release_deltas"] = SCORECARD_RELEASE_DELTAS
+
+# Shares of scores up to x are counted afresh for every score x of the two releases.
+MEASURE_DISTRIBUTION_SHIFT = _with(
+    f""", v AS (SELECT * FROM ({_SCORED}) s WHERE value IS NOT NULL),
+r AS (SELECT feed, measure_id, snapshot_date, count(*) AS n,
+        lag(snapshot_date) OVER w AS previous_date, lag(count(*)) OVER w AS m
+      FROM v GROUP BY feed, measure_id, snapshot_date WINDOW w AS (PARTITION BY feed, measure_id ORDER BY snapshot_date)),
+x AS (SELECT DISTINCT r.*, v.value FROM r JOIN v ON v.feed = r.feed AND v.measure_id = r.measure_id AND v.snapshot_date IN (r.snapshot_date, r.previous_date)
+      WHERE r.previous_date IS NOT NULL)
+SELECT x.feed, x.measure_id, x.snapshot_date, x.previous_date, x.n AS n_scores, x.m AS n_previous, max(abs(c.a / x.n - c.b / x.m)) AS ks_distance
+FROM x, LATERAL (SELECT count(*) FILTER (WHERE v.snapshot_date = x.snapshot_date) AS a, count(*) FILTER (WHERE v.snapshot_date = x.previous_date) AS b
+                 FROM v WHERE v.feed = x.feed AND v.measure_id = x.measure_id AND v.value <= x.value) c
+GROUP BY ALL"""
+)
+HOSPITAL_MEASURE_TRENDS = _with(
+    f""", v AS (SELECT *, date_diff('day', DATE '2000-01-01', snapshot_date) / 365.25 AS years FROM ({_SCORED}) s WHERE value IS NOT NULL)
+SELECT feed, hospital_id, measure_id, count(*) AS n_releases, arg_min(value, snapshot_date) AS first_score, arg_max(value, snapshot_date) AS last_score,
+       round(sum((years - mean_years) * value) / sum((years - mean_years) * (years - mean_years)), 4) + 0.0 AS slope_per_year
+FROM (SELECT *, avg(years) OVER (PARTITION BY feed, hospital_id, measure_id) AS mean_years FROM v) c
+GROUP BY feed, hospital_id, measure_id HAVING count(*) > 1"""
+)
+MEASURE_CORRELATIONS = _with(
+    f""", rated AS (SELECT *, row_number() OVER (PARTITION BY hospital_id, snapshot_date ORDER BY line_no) AS place
+                 FROM roster_history WHERE hospital_overall_rating IS NOT NULL),
+v AS (SELECT * FROM ({_SCORED}) s WHERE value IS NOT NULL
+      UNION ALL SELECT 'general_information', hospital_id, 'hospital_overall_rating', snapshot_date, hospital_overall_rating FROM rated WHERE place = 1)
+SELECT a.snapshot_date, a.feed AS first_feed, a.measure_id AS first_measure_id, b.feed AS second_feed, b.measure_id AS second_measure_id, count(*) AS n_hospitals,
+       CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value) THEN round(corr(a.value, b.value), 6) + 0.0 END AS correlation
+FROM v a JOIN v b ON a.hospital_id = b.hospital_id AND a.snapshot_date = b.snapshot_date AND (a.feed, a.measure_id) < (b.feed, b.measure_id)
+GROUP BY ALL HAVING count(*) > 1"""
+)
+
+
+def _check(table: str, check: str, violations: str) -> str:
+    return f"SELECT '{table}' AS table_name, '{check}' AS check_name, count(*) AS rows_checked, CAST({violations} AS BIGINT) AS violations FROM {table}"
+
+
+_OFF_SCALE = "count(*) FILTER (WHERE hospital_overall_rating NOT IN (1, 2, 3, 4, 5))"
+_FACTS = ("fact_hospital_ratings", "fact_quality_metrics", "fact_patient_satisfaction")
+GOLD_INTEGRITY_CHECKS = _with(
+    "\nUNION ALL ".join(
+        [
+            *[_check(t, "one_row_per_hospital", "count(*) - count(DISTINCT hospital_id)") for t in ("dim_hospital", "gold_hospital_scorecard")],
+            *[_check(t, "one_row_per_release", "count(*) - count(DISTINCT (hospital_id, snapshot_date))") for t in _FACTS],
+            *[_check(t, "in_dimension", "count(*) FILTER (WHERE hospital_id NOT IN (SELECT hospital_id FROM dim_hospital))") for t in _FACTS],
+            *[_check(t, "rating_in_scale", _OFF_SCALE) for t in ("fact_hospital_ratings", "gold_hospital_scorecard")],
+            _check(
+                "fact_hospital_ratings",
+                "share_in_range",
+                "count(*) FILTER (WHERE NOT (coalesce(mort_better_pct, 0) BETWEEN 0 AND 1 AND coalesce(safety_better_pct, 0) BETWEEN 0 AND 1 "
+                "AND coalesce(readm_better_pct, 0) BETWEEN 0 AND 1))",
+            ),
+        ]
+    )
+)
+BY_JOB["measure_distribution_shift"] = MEASURE_DISTRIBUTION_SHIFT
+BY_JOB["hospital_measure_trends"] = HOSPITAL_MEASURE_TRENDS
+BY_JOB["measure_correlations"] = MEASURE_CORRELATIONS
+BY_JOB["gold_integrity_checks"] = GOLD_INTEGRITY_CHECKS
