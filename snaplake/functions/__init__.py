@@ -9,7 +9,6 @@ from snaplake.functions.numbers import (
     mean_half_even,
     ratio_half_even,
     round_half_up,
-    safe_ratio,
 )
 from snaplake.functions.text import (
     WHITESPACE,
@@ -43,7 +42,6 @@ __all__ = [
     "ratio_half_even",
     "release_date",
     "round_half_up",
-    "safe_ratio",
     "split_header",
     "strip_title",
     "strip_whitespace",

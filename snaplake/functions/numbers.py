@@ -69,9 +69,3 @@ def round_half_up(c: Column | str, places: int) -> Column:
     """Round to ``places`` decimals, ties away from zero (scale, round, unscale)."""
     scale = float(10**places)
     return F.round(_col(c) * F.lit(scale), 0) / F.lit(scale)
-
-
-def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """Divide; a NULL or zero denominator gives NULL."""
-    den = _col(denominator)
-    return F.when(den != 0, _col(numerator) / den)

@@ -8,6 +8,8 @@ below the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from snaplake.plans.feeds import (
 )
 from snaplake.plans.gold import QUALITY_COLUMNS, SATISFACTION_COLUMNS, SCORECARD_COLUMNS
 from snaplake.plans.lake import HospitalLake
-from snaplake.plans.landing import LINE_KEY, LINEAGE
+from snaplake.plans.landing import LINE_KEY
 from snaplake.plans.silver import ROSTER_COLUMNS, measure_columns
 from snaplake.session import run_dir
 from snaplake.sources.csv_records import land_csv_files
@@ -52,8 +54,10 @@ def discover_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bronze_landing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lineage of every landed line of every feed."""
-    return _table(_lake(spark, source_dir).bronze.select(*LINEAGE), "bronze_landing", "snapshot_date")
+    """Land every feed as a table of its raw fields, by release, with the ingestion audit; returns the lineage of all lines."""
+    run = _run(spark, source_dir, "bronze-landing")
+    refresh.raise_failures(run.bronze())
+    return run.lineage()
 
 
 def csv_landing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -566,11 +570,10 @@ def gold_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_layers(spark: SparkSession, source_dir: str, destination: str | None = None) -> DataFrame:
     """Write every bronze, silver and gold table to ``destination`` (default: a folder of this run) and check the rows read back."""
     run = _run(spark, source_dir, "layers")
-    run.bronze()
-    run.silver()
-    run.gold()
+    steps = run.bronze() + run.silver() + run.gold()
     layers = {layer: run.tables(layer) for layer in ("bronze", "silver", "gold")}
-    return refresh.publish(spark, layers, destination or run_dir(spark, "published"))
+    unbuilt = [(s.layer, s.name) for s in steps if s.status != refresh.SUCCESS]
+    return refresh.publish(spark, layers, destination or run_dir(spark, "published"), unbuilt)
 
 
 def export_reports_csv(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -603,19 +606,19 @@ def roster_latest_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return final.select(*incremental.CURRENT_COLUMNS)
 
 
-def silver_incremental_append(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build silver for all but the newest release, then append the newest release twice."""
+def silver_incremental_append(spark: SparkSession, source_dir: str, release: dt.date | None = None) -> DataFrame:
+    """Build silver without one release (default: the newest), then add that release twice."""
     lake = _lake(spark, source_dir)
     root = run_dir(spark, "silver-append")
     releases = sorted({d for _, _, d in lake.landed_file_rows})
     if not releases:
         return spark.createDataFrame([], "feed string, snapshot_date date, rows bigint")
-    newest = releases[-1]
+    added = release or releases[-1]
     for f in MEASURE_FEEDS:
-        older = lake.measure(f).filter(lake.measure(f).snapshot_date < newest)
-        write_table(older, f"{root}/{f.silver_name}", ["snapshot_date"])
-    incremental.append_release(lake, root, newest)
-    return incremental.append_release(lake, root, newest)
+        others = lake.measure(f).filter(F.col("snapshot_date") != added)
+        write_table(others, f"{root}/{f.silver_name}", ["snapshot_date"])
+    incremental.append_release(lake, root, added)
+    return incremental.append_release(lake, root, added)
 
 
 def scheduled_catch_up(spark: SparkSession, source_dir: str) -> DataFrame:

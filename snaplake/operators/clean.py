@@ -94,11 +94,6 @@ def membership_flag(c: Column, values: Iterable[str]) -> Column:
     return F.coalesce(c.isin(list(values)), F.lit(False))
 
 
-def count_equal(c: Column, value: str) -> Column:
-    """Aggregate: rows whose value equals ``value`` exactly (0 when none match)."""
-    return F.count_if(F.coalesce(c == F.lit(value), F.lit(False)))
-
-
 def apply_to_present(df: DataFrame, names: Iterable[str], fn) -> DataFrame:
     """Apply a column function to the listed columns that exist."""
     present = [n for n in names if n in df.columns]

@@ -93,7 +93,6 @@ MEASURE_FEEDS: tuple[FeedSpec, ...] = tuple(f for f in FEEDS if f.is_measure)
 # Measure feeds scored on a 'score' column (every measure feed but the patient survey).
 SCORED_FEEDS: tuple[FeedSpec, ...] = (COMPLICATIONS, INFECTIONS, TIMELY_CARE, UNPLANNED_VISITS, SPENDING)
 FEED_BY_NAME = {f.name: f for f in FEEDS}
-FEED_BY_FILE = {f.file_name: f for f in FEEDS}
 
 # Roster columns: raw name to silver name.
 ROSTER_RENAMES = {
@@ -123,5 +122,3 @@ BETTER_LABEL = "Better than the national rate"
 
 # The overall patient-survey star measure.
 OVERALL_STAR_ID = "H_STAR_RATING"
-
-PERFORMANCE_TIERS = ("High Performing", "Average", "Below Average", "Unrated")

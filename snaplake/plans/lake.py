@@ -174,7 +174,7 @@ class HospitalLake:
         """Scorecard at the newest release; measure feeds are read for that release only."""
         as_of = self.latest_release
         at = {as_of} if as_of is not None else set()
-        ratings_at = self.fact_ratings.filter(F.col("snapshot_date") == F.lit(as_of).cast("date"))
+        ratings_at = gold.fact_hospital_ratings(self.history_at(at), self.run_ts)
         return gold.scorecard(
             self.dim_hospital, ratings_at, self.fact_quality(at), self.fact_satisfaction(at), as_of, self.run_ts
         )

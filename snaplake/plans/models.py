@@ -25,6 +25,8 @@ PROFILE = (
     "medicare_spending_score",
 )
 MEASURES = PROFILE[1:]
+# k-means ends by itself; this is the largest number of rounds that Spark lets one ask for.
+UNTIL_STABLE = 2**31 - 1
 # Tiers a rated hospital can have, in label order.
 RATED_TIERS = ("High Performing", "Average", "Below Average")
 
@@ -38,14 +40,14 @@ def _prepared(columns: tuple[str, ...]) -> list:
     ]
 
 
-def peer_clusters(scorecard: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 50) -> DataFrame:
+def peer_clusters(scorecard: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Assign each scorecard row to one of ``k`` peer groups of similar quality, survey and rating profile.
 
-    k-means refines the groups until the centres stop moving (or ``max_iter``).
+    k-means refines the groups until the centres stop moving.
     Rows lacking every figure still get a group from the imputed medians.
     """
     rows = scorecard.select("hospital_id", "rating_line_no", *[F.col(c).cast("double") for c in PROFILE])
-    model = Pipeline(stages=[*_prepared(PROFILE), KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="peer_cluster")]).fit(rows)
+    model = Pipeline(stages=[*_prepared(PROFILE), KMeans(k=k, seed=seed, maxIter=UNTIL_STABLE, featuresCol="features", predictionCol="peer_cluster")]).fit(rows)
     out = model.transform(rows).select("hospital_id", "rating_line_no", F.col("peer_cluster").cast("int"), *PROFILE)
     sizes = out.groupBy("peer_cluster").agg(F.count("*").alias("cluster_size"))
     return out.join(F.broadcast(sizes), "peer_cluster").select("hospital_id", "rating_line_no", "peer_cluster", "cluster_size", *PROFILE)

@@ -11,7 +11,7 @@ exception when a caller wants one.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +30,12 @@ from snaplake.plans.feeds import (
     UNPLANNED_VISITS,
 )
 from snaplake.plans.lake import HospitalLake
+from snaplake.session import together
+from snaplake.sources.feed_tables import KnownFiles
 from snaplake.sources.sinks import has_table, read_table, write_partitions, write_quoted_csv, write_table
 
 STEP_SCHEMA = "layer string, name string, status string, rows bigint"
+AUDIT = "_ingest_audit"
 SUCCESS, FAILED, NOT_RUN = "success", "failed", "not_run"
 
 SILVER_TABLES = (
@@ -114,17 +117,17 @@ class LayeredRun:
         Only the releases landed in this run are replaced, so rerunning into
         an existing bronze folder leaves other releases as they were.
         """
-        steps = []
-        for f in FEEDS:
-            # A feed of which nothing arrived lands as an empty table; its silver table fails.
-            releases = set(self.lake.landed_paths(f.name).values())
-            land = (
-                (lambda f=f, r=releases: write_partitions(self.lake.landed(f.name), self.path("bronze", f.name), "snapshot_date", r))
-                if releases
-                else (lambda f=f: write_table(self.lake.landed(f.name), self.path("bronze", f.name)))
-            )
-            steps.append(self._build("bronze", f.name, [], land))
-        write_table(self._audit(), self.path("bronze", "_ingest_audit"))
+
+        def land(feed: str) -> None:
+            releases = set(self.lake.landed_paths(feed).values())
+            if releases:
+                write_partitions(self.lake.landed(feed), self.path("bronze", feed), "snapshot_date", releases)
+            else:
+                # A feed of which nothing arrived lands as an empty table; its silver table fails.
+                write_table(self.lake.landed(feed), self.path("bronze", feed))
+
+        steps = together([lambda f=f: self._build("bronze", f.name, [], lambda: land(f.name)) for f in FEEDS])
+        write_table(self._audit(), self.path("bronze", AUDIT), ["snapshot_folder"])
         return steps
 
     def _audit(self) -> DataFrame:
@@ -148,6 +151,10 @@ class LayeredRun:
             return landing.ingest_audit(self.lake.snapshots, self.lake.listing, self.lake.line_counts)
         return landing.ingest_audit(self.lake.snapshots, self.lake.listing, union_all(counts))
 
+    def lineage(self) -> DataFrame:
+        """Lineage of every line in the bronze tables just written."""
+        return union_all([table.select(*landing.LINEAGE) for table in self.tables("bronze").values()])
+
     def _landed(self, feed: str) -> DataFrame:
         """Landed lines of one feed, restricted to the files that currently win their release."""
         paths = self.lake.landed_paths(feed)
@@ -322,9 +329,14 @@ def register_gold(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataF
     return spark.createDataFrame(rows, "table_name string, n_columns int, rows bigint")
 
 
-def publish(spark: SparkSession, layers: Mapping[str, Mapping[str, DataFrame]], destination: str) -> DataFrame:
-    """Copy every table to ``<destination>/<layer>/<table>`` and check the rows read back."""
-    out = []
+def publish(
+    spark: SparkSession, layers: Mapping[str, Mapping[str, DataFrame]], destination: str, unbuilt: Sequence[tuple[str, str]] = ()
+) -> DataFrame:
+    """Copy every table to ``<destination>/<layer>/<table>`` and check the rows read back.
+
+    ``unbuilt`` names (layer, table) pairs that could not be built; they are listed as failed.
+    """
+    out: list[tuple] = [(layer, name, None, "failed") for layer, name in unbuilt]
     dest = destination.rstrip("/")
     for layer, tables in layers.items():
         for name, df in tables.items():
@@ -354,8 +366,9 @@ def export_reports(spark: SparkSession, report_frames: Mapping[str, DataFrame],
 def reload_release(lake: HospitalLake, bronze_root: str, folder_name: str) -> DataFrame:
     """Re-land one release into an existing bronze folder, replacing only that release's partitions.
 
-    Feeds absent from the release (or whose file failed) land 0 lines.  Running
-    it twice leaves the same data as running it once.
+    Feeds absent from the release (or whose file failed) land 0 lines.  The
+    release's rows of the ingestion audit are replaced as well.  Running it twice
+    leaves the same data as running it once.
     """
     spark = lake.spark
     files = lake.landing_files.filter(F.col("snapshot_folder") == folder_name)
@@ -368,6 +381,9 @@ def reload_release(lake: HospitalLake, bronze_root: str, folder_name: str) -> Da
             write_partitions(lake.landed(f.name, releases=releases), table, "snapshot_date", releases)
         n = read_table(spark, table).filter(F.col("snapshot_date").isin(sorted(releases))).count() if releases else 0
         rows.append((f.name, date, n))
+    release = HospitalLake(KnownFiles(lake.source, F.contains("file_path", F.lit(f"/{folder_name}/"))), lake.run_ts)
+    audit = release.ingest_audit.filter(F.col("snapshot_folder") == folder_name)
+    write_partitions(audit, f"{bronze_root.rstrip('/')}/{AUDIT}", "snapshot_folder")
     return spark.createDataFrame(rows, "feed string, snapshot_date date, lines bigint")
 
 
@@ -394,24 +410,20 @@ def landed_manifest(spark: SparkSession, bronze_root: str) -> set[tuple[str, str
     return {(r.feed, r.file_path) for r in rows}
 
 
-def land_resumable(lake: HospitalLake, bronze_root: str, max_files: int | None = None) -> int:
+def land_resumable(lake: HospitalLake, bronze_root: str) -> int:
     """Land the winning files not yet recorded as complete; returns how many files it landed.
 
     Each feed's pending releases are written in one job that replaces their
     partitions whole (a file written partly before a stop is rewritten, never
     doubled), and only then recorded in the manifest, so files completed
-    before a stop are left alone.  ``max_files`` bounds the files of one run.
+    before a stop are left alone.
     """
     spark = lake.spark
     root = bronze_root.rstrip("/")
     done = landed_manifest(spark, root)
-    budget = max_files
     landed = 0
     for f in FEEDS:
         pending = {p: d for p, d in sorted(lake.landed_paths(f.name).items()) if (f.name, p) not in done}
-        if budget is not None:
-            pending = dict(list(pending.items())[:budget])
-            budget -= len(pending)
         if not pending:
             continue
         releases = set(pending.values())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from snaplake.functions import canonical_id, coerce_numeric, strip_title, strip_whitespace
 from snaplake.operators.clean import col_or_null, drop_columns, exclude_value, membership_flag, rename_columns
 from snaplake.operators.dedup import keep_first, latest_per_key
-from snaplake.plans.feeds import RATED_TYPES, ROSTER_RENAMES, ROSTER_TITLE_CASED, FeedSpec
+from snaplake.plans.feeds import RATED_TYPES, ROSTER, ROSTER_RENAMES, ROSTER_TITLE_CASED, FeedSpec
 from snaplake.plans.landing import LINEAGE
 
 ROSTER_COLUMNS = (
@@ -50,8 +50,16 @@ def with_hospital_id(df: DataFrame) -> DataFrame:
     return df.withColumn("hospital_id", canonical_id(col_or_null(df, "facility_id")))
 
 
+def _require(landed: DataFrame, feed: str, columns: set[str]) -> None:
+    """Raise if the feed's lines lack a column; a feed of which no file arrived has no columns and passes."""
+    missing = columns - set(landed.columns)
+    if missing and set(landed.columns) - set(LINEAGE):
+        raise ValueError(f"feed {feed} lacks the required columns {sorted(missing)}")
+
+
 def usable_roster_lines(landed: DataFrame) -> DataFrame:
     """Roster lines the history keeps: a usable id and a type other than exactly 'Not Available'."""
+    _require(landed, ROSTER.name, {"facility_id"})
     df = with_hospital_id(landed)
     return df.filter(F.col("hospital_id").isNotNull() & exclude_value(col_or_null(df, "hospital_type"), NOT_AVAILABLE))
 
@@ -91,9 +99,7 @@ def measure_columns(spec: FeedSpec) -> tuple[str, ...]:
 
 def measure_lines(landed: DataFrame, spec: FeedSpec) -> DataFrame:
     """Landed measure lines that pass the id and measure-id checks, typed, before deduplication."""
-    missing = {"facility_id", spec.measure_id} - set(landed.columns)
-    if missing and set(landed.columns) - set(LINEAGE):
-        raise ValueError(f"feed {spec.name} lacks the required columns {sorted(missing)}")
+    _require(landed, spec.name, {"facility_id", spec.measure_id})
     df = with_hospital_id(landed)
     df = df.withColumns({c: col_or_null(df, c) for c in (spec.measure_id, *spec.columns) if c not in df.columns})
     df = df.filter(F.col("hospital_id").isNotNull() & F.col(spec.measure_id).isNotNull())

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+Result = TypeVar("Result")
 
 
 def build_session(master: str | None = None, app_name: str = "snaplake", shuffle_partitions: int | None = None) -> SparkSession:
@@ -58,3 +62,9 @@ def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of one job under the shared folder."""
     return f"{shared_dir(spark)}/snaplake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def together(steps: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent steps side by side, so that small jobs share the cluster; the first error is raised."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        return [done.result() for done in [pool.submit(step) for step in steps]]

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 class FeedSource(Protocol):
@@ -51,3 +51,17 @@ class ParquetFeedSource:
     def lines(self, feed: str) -> DataFrame:
         return self.table(feed)
 
+
+class KnownFiles:
+    """A feed source in which only some of the listed files exist."""
+
+    def __init__(self, source: FeedSource, known: Column):
+        self.spark = source.spark
+        self.known = known
+        self.source = source
+
+    def listing(self) -> DataFrame:
+        return self.source.listing().filter(self.known)
+
+    def lines(self, feed: str) -> DataFrame:
+        return self.source.lines(feed)

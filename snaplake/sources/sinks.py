@@ -81,7 +81,7 @@ def _plain_number(c: F.Column) -> F.Column:
 
 
 def as_csv_text(df: DataFrame) -> DataFrame:
-    """Every column as text, doubles in plain decimal form, dates as ISO text."""
+    """Every column as text, doubles in plain decimal form, dates as ISO text, nulls empty."""
     cols = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
@@ -91,7 +91,7 @@ def as_csv_text(df: DataFrame) -> DataFrame:
             c = F.to_json(c)
         else:
             c = c.cast("string")
-        cols.append(c.alias(f.name))
+        cols.append(F.coalesce(c, F.lit("")).alias(f.name))
     return df.select(*cols)
 
 
@@ -108,7 +108,6 @@ def write_quoted_csv(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", '""')
         .csv(path)
     )

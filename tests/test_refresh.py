@@ -13,7 +13,7 @@ from snaplake.plans import refresh
 from snaplake.plans.lake import HospitalLake
 from snaplake.session import run_dir
 from snaplake.sources.feed_tables import ParquetFeedSource
-from snaplake.sources.sinks import write_partitions
+from snaplake.sources.sinks import write_partitions, write_quoted_csv
 
 SCALE = "sf0.001"
 
@@ -100,6 +100,8 @@ def test_reload_is_idempotent_and_isolated(spark):
     assert first == second
     after = run.read("bronze", "complications_deaths").groupBy("snapshot_date").count().collect()
     assert sorted(before) == sorted(after)
+    audit = run.read("bronze", refresh.AUDIT)
+    assert audit.select(*lake.ingest_audit.columns).exceptAll(lake.ingest_audit).count() == 0 and audit.count() == lake.ingest_audit.count()
 
 
 def test_release_replaced_by_nothing_becomes_empty(spark):
@@ -114,19 +116,18 @@ def test_release_replaced_by_nothing_becomes_empty(spark):
     assert sorted((str(r.day), r.n) for r in spark.read.parquet(path).collect()) == [("2024-01-01", 2), ("2024-02-01", 3)]
 
 
-class WithoutMeasureIds(ParquetFeedSource):
-    """Made up for the test: infection lines whose files have no measure id."""
+class WithoutIds(ParquetFeedSource):
+    """Made up for the test: infection lines without measure ids and a roster without facility ids."""
 
     def lines(self, feed):
-        lines = super().lines(feed)
-        return lines.drop("measure_id") if feed == "infections_hai" else lines
+        return super().lines(feed).drop(*{"infections_hai": ["measure_id"], "general_information": ["facility_id"]}.get(feed, []))
 
 
 def test_missing_required_column_fails_its_table_only(spark):
-    run = refresh.LayeredRun(HospitalLake(WithoutMeasureIds(spark, data_dir(SCALE))), run_dir(spark, "test-columns"))
+    run = refresh.LayeredRun(HospitalLake(WithoutIds(spark, data_dir(SCALE))), run_dir(spark, "test-columns"))
     run.bronze()
     failed = {s.name for s in run.silver() if s.status == refresh.FAILED}
-    assert failed == {"silver_infections"}
+    assert failed == {"silver_infections", "silver_roster_history"}
 
 
 def test_publish_survives_a_feed_that_never_arrived(spark):
@@ -140,5 +141,13 @@ def test_publish_survives_a_feed_that_never_arrived(spark):
 def test_publish_reads_back_every_table(spark):
     lake = HospitalLake.from_dir(spark, data_dir(SCALE))
     tables = {"gold": {"dim_hospital": lake.dim_hospital, "gold_hospital_scorecard": lake.scorecard}, "silver": {}}
-    rows = refresh.publish(spark, tables, run_dir(spark, "test-publish")).collect()
-    assert {(r.layer, r.table_name, r.status) for r in rows} == {("gold", "dim_hospital", "ok"), ("gold", "gold_hospital_scorecard", "ok")}
+    rows = refresh.publish(spark, tables, run_dir(spark, "test-publish"), [("silver", "silver_hcahps")]).collect()
+    want = {("gold", "dim_hospital", "ok"), ("gold", "gold_hospital_scorecard", "ok"), ("silver", "silver_hcahps", "failed")}
+    assert {(r.layer, r.table_name, r.status) for r in rows} == want
+
+
+def test_csv_fields_are_all_quoted(spark):
+    rows = [("a \"b\"", None, 0.5, None), (None, "", 1e7, 3)]
+    write_quoted_csv(spark.createDataFrame(rows, "s string, t string, x double, n int").coalesce(1), path := run_dir(spark, "test-quotes"))
+    [file] = glob.glob(os.path.join(path, "part-*.csv"))
+    assert open(file, encoding="utf-8").read().splitlines() == ['"s","t","x","n"', '"a ""b""","","0.5",""', '"","","10000000.0","3"']
