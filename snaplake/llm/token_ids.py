@@ -20,7 +20,9 @@ import pyarrow.compute as pc
 from snaplake.llm.word_hashes import blocks
 
 #: Pieces remembered between batches; the memory starts afresh beyond that.
-REMEMBERED = 700_000
+REMEMBERED = 300_000
+#: Longer pieces, such as texts encoded whole, are forgotten after their batch.
+LONGEST_REMEMBERED = 64
 #: Text that is encoded at once; the more, the more words repeat.
 TEXT_AT_ONCE = 4 * 2**20
 _GAP = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
@@ -89,6 +91,9 @@ class WordwiseEncoder:
         pieces += place
         self._learn(pieces)
         ids = [self.known[p] for p in pieces]
+        for long in [p for p in pieces if len(p) > LONGEST_REMEMBERED]:
+            self.known.pop(long, None)
+            self.known.pop(_without_stops(long), None)
         first = _offsets(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4)
         size = _offsets((first[1:] - first[:-1])[pick])
         return Ids(_gather(np.frombuffer(b"".join(ids), dtype=np.uint32), first, pick), size[bounds])
