@@ -18,8 +18,10 @@ from snaplake.functions import (
     ratio_half_even,
     round_half_up,
     strip_whitespace,
+    table_name_from_file,
     title_case,
 )
+from snaplake.operators.clean import apply_to_present, normalize_columns
 
 TEXT = st.text(alphabet=st.sampled_from(list("aBcDeZ'-. ,/0129éÑøÀ\t\xa0")), max_size=14)
 
@@ -94,3 +96,17 @@ def test_ratio_and_half_up(spark):
 def _apply_double(spark, values, fn):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     return [r[0] for r in df.select(fn(F.col("v"))).collect()]
+
+
+def test_table_names_from_files(spark):
+    assert _apply(spark, ["HCAHPS-Hospital.csv", "A b.csv.csv", None], table_name_from_file) == ["hcahps_hospital", "a_b.csv", None]
+
+
+def test_spellings_of_a_column_are_joined(spark):
+    df = normalize_columns(spark.createDataFrame([(None, "b", "x"), ("a", "c", "y")], "`City/Town` string, ` city/town` string, `Zip Code` string"))
+    assert df.columns == ["city_town", "zip_code"] and [r.city_town for r in df.collect()] == ["b", "a"]
+
+
+def test_functions_apply_to_present_columns_only(spark):
+    df = apply_to_present(spark.createDataFrame([(" a ", " b ")], "x string, y string"), ["x", "absent"], strip_whitespace)
+    assert df.first().asDict() == {"x": "a", "y": " b "}
