@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from snaplake.llm.word_hashes import blocks
 
 #: Pieces remembered between batches; the memory starts afresh beyond that.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 #: Longer pieces, such as texts encoded whole, are forgotten after their batch.
 LONGEST_REMEMBERED = 64
 #: Text that is encoded at once; the more, the more words repeat.
