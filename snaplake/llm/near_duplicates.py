@@ -20,8 +20,10 @@ within a list is lost.
 
 Documents with equal sets are one node from the start.  Texts without words
 have no set and are linked with nothing.  Rows that repeat an id count as one
-document with several texts.  Rows without an id keep their text, get no
-component and are kept.  Extra columns are left alone.
+document with several texts: each row is returned, all with one component.
+When copies are removed, such rows are judged by their own texts, so no text is
+lost.  Rows without an id keep their text, get no component and are kept.  An
+empty table gives an empty result.  Extra columns are left alone.
 """
 
 from __future__ import annotations
@@ -287,13 +289,8 @@ def join_long_lists(labels: DataFrame, listed: DataFrame, docs: DataFrame, width
         one_in //= FEWER
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs``.
-
-    Rows are linked if their sets of ``width``-word runs have a Jaccard
-    similarity of ``percent`` or more; a component is named by its smallest id
-    and keeps the document that has it.
-    """
+def _linked(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """What ``near_duplicates`` returns, for documents whose ids do not repeat."""
     rows = stored(sketches(docs, width), "sketches")
     nodes = stored(
         rows.where("doc_id is not null and set_key is not null")
@@ -321,12 +318,51 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
 
 
+def _ids_repeat(docs: DataFrame) -> bool:
+    return not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
+def _numbered(docs: DataFrame, number: str) -> DataFrame:
+    """``docs`` with a column ``number`` that is unique and follows the order of ids; null where the id is."""
+    ordered = docs.orderBy("doc_id", F.xxhash64("text"))
+    return stored(ordered.withColumn(number, F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())), "numbered-texts")
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs``.
+
+    Rows are linked if their sets of ``width``-word runs have a Jaccard
+    similarity of ``percent`` or more, or if they have the same id; a component
+    is named by its smallest id and keeps the document that has it.
+    """
+    if not _ids_repeat(docs):
+        return _linked(docs, width, percent)
+    texts = _numbered(docs.select("doc_id", "text"), "number")
+    ids = texts.where("number is not null").select("number", F.col("doc_id").alias("id"))
+    found = stored(_linked(texts.select(F.col("number").alias("doc_id"), "text"), width, percent), "linked-texts")
+    by_id = stored(found.join(ids, F.col("doc_id") == F.col("number")).select("id", "component_id"), "components-by-id")
+    links = by_id.join(stored(by_id.groupBy("id").agg(F.min("component_id").alias("b")), "first-components"), "id")
+    merged = components(links.select(F.col("component_id").alias("a"), "b")).withColumnRenamed("node", "component_id")
+    # Numbers follow the ids, so the smallest number of a component belongs to its smallest id.
+    named = (
+        found.join(merged, "component_id", "left")
+        .withColumn("smallest", F.coalesce("component", "component_id"))
+        .join(ids.select(F.col("number").alias("smallest"), F.col("id").alias("name")), "smallest", "left")
+        .join(ids, F.col("doc_id") == F.col("number"), "left")
+    )
+    return named.select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("name").alias("component_id"), F.coalesce(F.col("name") == F.col("id"), F.lit(True)).alias("kept")
+    )
+
+
 def keep_one(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that their component keeps; of rows with one id and one text, a single one stays."""
-    key, copy = free_name(docs, "text_key"), free_name(docs, "copy")
-    copies = near_duplicates(docs, width, percent).where("not kept").select(F.col("doc_id").alias(copy)).distinct()
-    rest = docs.join(copies, docs["doc_id"] == copies[copy], "left_anti")
-    return rest.withColumn(key, F.xxhash64("text")).dropDuplicates(["doc_id", key]).drop(key)
+    """One row of ``docs`` for each group of linked texts, that with the smallest id; of rows with one id and one text, a single one stays."""
+    number, key, copy = free_name(docs, "number"), free_name(docs, "text_key"), free_name(docs, "copy")
+    texts = _numbered(docs, number) if _ids_repeat(docs) else docs.withColumn(number, F.col("doc_id"))
+    found = _linked(texts.select(F.col(number).alias("doc_id"), "text"), width, percent)
+    copies = found.where("not kept").select(F.col("doc_id").alias(copy))
+    rest = texts.join(copies, texts[number] == copies[copy], "left_anti")
+    return rest.withColumn(key, F.xxhash64("text")).dropDuplicates(["doc_id", key]).select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ one by one.  The smallest document id of each path or window is its source.
 
 Null and empty texts stay as they are.  Rows without an id neither lose words
 nor serve as a source.  Rows that repeat an id are judged by their own text and
-do not count as each other's source.  Extra columns pass through.
+do not count as each other's source.  An empty table stays empty.  Extra columns
+pass through, whatever their names.
 """
 
 from __future__ import annotations
@@ -167,17 +168,18 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, removed: str = "n_rem
     ``removed``, the added one takes trailing underscores.
     """
     removed = free_name(docs, removed)
-    spans = repeated_spans(docs, window).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
+    own, key, runs, cut_text = (free_name(docs, name) for name in ("span_id", "span_key", "spans", "cut"))
+    spans = repeated_spans(docs, window).select(F.col("doc_id").alias(own), F.col("text_key").alias(key), F.col("spans").alias(runs))
 
     @F.arrow_udf("struct<text: string, n_removed: long>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return _cut(texts, spans, window)
 
-    joined = docs.join(spans, (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left")
-    new = cut(F.when(F.col("_spans").isNotNull(), docs["text"]), F.col("_spans"))
-    return joined.withColumn("_cut", new).select(
-        *[F.coalesce("_cut.text", docs["text"]).alias(c) if c == "text" else docs[c] for c in docs.columns],
-        F.coalesce("_cut.n_removed", F.lit(0)).alias(removed),
+    joined = docs.join(spans, (docs["doc_id"] == spans[own]) & (F.xxhash64(docs["text"]) == spans[key]), "left")
+    new = cut(F.when(F.col(runs).isNotNull(), docs["text"]), F.col(runs))
+    return joined.withColumn(cut_text, new).select(
+        *[F.coalesce(F.col(cut_text)["text"], docs["text"]).alias(c) if c == "text" else docs[c] for c in docs.columns],
+        F.coalesce(F.col(cut_text)["n_removed"], F.lit(0)).alias(removed),
     )
 
 

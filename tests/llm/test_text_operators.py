@@ -92,6 +92,18 @@ def test_near_duplicates(docs, rows, width):
     assert sorted(r.doc_id for r in left.collect()) == sorted({i for i in root if find(i) == i})
 
 
+def test_texts_that_share_an_id(spark):
+    """Made-up rows: id 5 has a text of its own, a copy of id 3's and an empty one; id 3 has one text twice."""
+    a, b, c = prose(21, 90), prose(22, 90), prose(23, 90)
+    rows = [(5, a), (5, b), (5, ""), (3, a + " end"), (3, a + " end"), (8, c), (None, a), (9, b)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, number string").repartition(3)
+    found = sorted((r.doc_id or 0, r.component_id, r.kept) for r in near_duplicates(docs).collect())
+    assert found == [(0, None, True), (3, 3, True), (3, 3, True), (5, 3, False), (5, 3, False), (5, 3, False), (8, 8, True), (9, 3, False)]
+    left = keep_one(docs)
+    assert left.columns == docs.columns
+    assert collections.Counter((r.doc_id, r.text) for r in left.collect()) == collections.Counter([(3, a + " end"), (5, b), (5, ""), (8, c), (None, a)])
+
+
 def test_links_between_members_of_a_large_group(spark):
     """Filled-in forms: 90 common word pairs and 8 fields, similar from 3 equal fields on, and often only by way of other forms."""
     draw = random.Random(5)
@@ -133,6 +145,66 @@ def test_repeated_passages(docs, rows):
     assert got == want
 
 
+def test_passages_with_any_column_names(spark):
+    passage = prose(31, 70)
+    names = ["_id", "_key", "_spans", "_cut", "span_id", "Spans", "cut", "text_key", "begin"]
+    rows = [(i, f"{prose(40 + i, 30)} {passage}", *names) for i in range(2)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    got = {r.doc_id: r for r in without_repeats(docs).collect()}
+    assert [got[i].n_removed for i in range(2)] == [0, 70] and tuple(got[1])[2:-1] == tuple(names)
+
+
+def plain_tree_scores(texts, held):
+    """Natural logarithms of all texts' probabilities by a suffix tree held in dictionaries."""
+    learned = [t for t, out in zip(texts, held) if not out]
+    single = collections.Counter(w for t in learned for w in t)
+    weight = sum(single.values()) + 0.5 * (len(single) + 1)
+    kept = {}
+
+    def chance(text, at):
+        p = (single[text[at]] + 0.5) / weight
+        for length in range(1, at + 1):
+            after = kept.get(tuple(text[at - length : at]))
+            if after is None:
+                break
+            p = (after[text[at]] + len(after) * p) / (sum(after.values()) + len(after))
+        return p
+
+    length = 1
+    while True:
+        follow, shorter = collections.defaultdict(collections.Counter), {}
+        for text in learned:
+            for at in range(length, len(text)):
+                context = tuple(text[at - length : at])
+                if length == 1 or context[1:] in kept:
+                    follow[context][text[at]] += 1
+                    shorter[context, text[at]] = chance(text, at)
+        grown = {}
+        for context, after in follow.items():
+            total, gain = sum(after.values()), 0.0
+            for word, n in after.items() if total > 1 else ():
+                others = len(after) - (n == 1)
+                gain += n * math.log((n - 1 + others * shorter[context, word]) / (total - 1 + others) / shorter[context, word])
+            if gain >= 2:
+                grown[context] = after
+        if not grown:
+            return [sum(math.log(chance(t, at)) for at in range(len(t))) for t in texts], [sum(math.log((single[w] + 0.5) / weight) for w in t) for t in texts]
+        kept |= grown
+        length += 1
+
+
+def test_scores_equal_a_plain_suffix_tree(spark):
+    draw = random.Random(12)
+    lines = [" ".join(draw.choices(["the", "of", "A", "b", "cc", "dd", "é"], k=6)) for _ in range(12)]
+    texts = [" ".join(draw.choice(lines) for _ in range(draw.randrange(6))) for _ in range(150)]
+    held = [zlib.crc32(str(i).encode()) % 5 == 1 for i in range(len(texts))]
+    score, base = plain_tree_scores([[w.lower() for w in t.split()] + ["\n"] for t in texts], held)
+    got = {r.doc_id: r for r in score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()}
+    for i in range(len(texts)):
+        assert got[i].base_score * math.log(10) == pytest.approx(base[i], abs=1e-6)
+        assert got[i].score * math.log(10) == pytest.approx(score[i], abs=1e-3)
+
+
 def test_scores(docs, rows):
     held = {i: i is None or zlib.crc32(str(i).encode()) % 5 == 1 for i, _, _ in rows}
     tokens = [(i, [w.lower() for w in WORD.findall(t or "")] + ["\n"]) for i, t, _ in rows]
