@@ -41,7 +41,8 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int =
     """``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if wanted, ``ids`` of each piece."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, found in encoded(batches, wordwise_tokenizer(tokenizer), end):
+        encode = wordwise_tokenizer(tokenizer)
+        for block, found in encoded(batches, encode, end):
             size = np.diff(found.first)
             n = -(-size // capacity)
             doc = np.repeat(np.arange(len(size)), n)
@@ -59,6 +60,9 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int =
             if keep_ids:
                 out["ids"] = pa.ListArray.from_arrays(pa.array(np.append(begin, found.first[-1]), pa.int32()), pa.array(found.values.astype(np.int32)))
             yield pa.record_batch(out)
+        if keep_ids:
+            # The worker lives on while the ids are shuffled, which takes much memory.
+            encode.forget()
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
     return docs.select("doc_id", "text").mapInArrow(cut, schema)

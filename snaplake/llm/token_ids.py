@@ -74,6 +74,11 @@ class WordwiseEncoder:
         known[""] = b""
         known.update([(p, known[core] + known[p[len(core):]]) for p, core in new.items() if len(core) < len(p)])
 
+    def forget(self) -> None:
+        """Give the memory of remembered pieces back, for steps that need it more."""
+        self.known.clear()
+        pa.default_memory_pool().release_unused()
+
     def __call__(self, texts: pa.Array) -> Ids:
         texts = pc.cast(pc.fill_null(texts, ""), pa.large_string())
         whole = pc.match_substring_regex(texts, _WIDE_GAP).to_numpy(zero_copy_only=False)
