@@ -92,7 +92,7 @@ def _needed(n: Column, percent: int) -> Column:
 
 
 def inverted_lists(nodes: DataFrame, percent: int) -> DataFrame:
-    """One row per node and retained ``value`` it is listed under; ``holders`` is the number of nodes that retain the value."""
+    """One row per node with ``held``, the retained values it is listed under, each with the number of its ``holders``."""
     values = nodes.select("node", F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
     # Two bytes of each value do for an overlap; two values of one sketch may coincide, so one is allowed for.
@@ -106,11 +106,16 @@ def inverted_lists(nodes: DataFrame, percent: int) -> DataFrame:
         .withColumn("needed", _needed(F.col("n_shingles"), percent))
         .withColumn("listed", F.size("sketch") - F.col("needed") + 1 - F.col("own"))
         .where("listed > 0")
-        .select("node", "own", "needed", "n_shingles", short.alias("brief"), F.inline(F.slice("held", F.lit(1), F.col("listed")))),
+        .select("node", "own", "needed", "n_shingles", short.alias("brief"), F.slice("held", F.lit(1), F.col("listed")).alias("held")),
         "inverted-lists",
     )
 
 
+def _by_value(listed: DataFrame) -> DataFrame:
+    """One row per node and ``value`` it is listed under."""
+    return listed.select(*[c for c in listed.columns if c != "held"], F.inline("held"))
+
+
 def _central() -> list[Column]:
     return [F.col("own"), F.xxhash64("node"), F.col("node")]
 
@@ -253,15 +258,15 @@ def _list_links(leading: DataFrame, lists: DataFrame, known: DataFrame, percent:
 
 def join_long_lists(labels: DataFrame, listed: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``labels`` after all links between members of long lists, whose leaders have been compared."""
-    lists = listed.where(F.col("holders") > LEADERS).select("value", "node", "own", "holders")
-    sizes = lists.join(labels, "node").groupBy("value", "component").count()
+    # A node meets its label once, not once for each list it is in.
+    lists = _by_value(listed.select("node", "own", "held").join(labels, "node")).where(F.col("holders") > LEADERS)
+    sizes = lists.groupBy("value", "component").count()
     # Components only grow, so a list's members in the one named here stay together, whatever it is called later.
     main = sizes.groupBy("value").agg(F.max(F.struct("count", "component"))["component"].alias("main"))
     waiting = stored(
-        lists.join(_leaders(lists).select("value", "node"), ["value", "node"], "left_anti")
-        .join(labels, "node")
-        .join(main, "value")
+        lists.join(main, "value")
         .where("component <> main")
+        .join(_leaders(lists).select("value", "node"), ["value", "node"], "left_anti")
         .select("value", "node", "holders", "main"),
         "members-apart",
     )
@@ -300,7 +305,7 @@ def _linked(docs: DataFrame, width: int, percent: int) -> DataFrame:
         "distinct-sets",
     )
     listed = inverted_lists(nodes.drop("set_key"), percent)
-    pairs = stored(candidates(listed, percent), "candidate-pairs")
+    pairs = stored(candidates(_by_value(listed), percent), "candidate-pairs")
     sets = full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")), width)
     # Most of a group joins by the best pair of each node, which spares the check of the others.
     best = pairs.groupBy("a").agg(F.max(F.struct("overlap", "b")).alias("best")).select("a", "best.b", F.col("a").alias("of_a"), F.col("best.b").alias("of_b"))
