@@ -109,7 +109,7 @@ class FeedStream:
             releases = {d for f, d in changed if f == feed}
             paths = {p: d for f, p, d in after if f == feed and d in releases}
             lines = landing.land_lines(self.source.lines(feed), feed, paths, self.run_ts)
-            write_partitions(lines, self.path(f"bronze/{feed}"), "snapshot_date", releases)
+            write_partitions(lines, self.path(f"bronze/{feed}"), "snapshot_date", releases, gather=False)
         for name, (feeds, build) in self.maintained.items():
             releases = {d for f, d in changed if f in feeds}
             if releases:
