@@ -17,7 +17,7 @@ from snaplake.functions import canonical_id, is_number, normalize_name, parse_md
 from snaplake.operators.clean import MISSING_TOKENS, col_or_null, sql_string
 from snaplake.operators.relational import union_all
 from snaplake.plans.feeds import FEEDS, MEASURE_FEEDS, ROSTER, FeedSpec
-from snaplake.plans.landing import LINE_KEY, with_folders
+from snaplake.plans.landing import LINE_KEY, one_of_each_line, with_folders
 
 # Columns the silver step makes numeric, per feed.
 NUMERIC_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -164,26 +164,17 @@ def _measure_key(lines: DataFrame, spec: FeedSpec) -> DataFrame:
 def duplicate_measure_keys(spec: FeedSpec, lines: DataFrame, raw_columns: Sequence[str]) -> DataFrame:
     """Measure keys listed on two or more lines of a release, the kept line and whether the lines agree.
 
-    Agreement compares the smallest and largest tuple of raw values, which a
-    partial aggregate merges across partitions (no group is gathered whole).
+    ``lines`` may hold copies of a line.  Agreement compares 128 bits of hashes of all
+    raw values and of which are missing, so that a line travels as its key and two numbers.
     """
+    values = [F.col(c) for c in raw_columns] + [F.col(c).isNull() for c in raw_columns]
     df = _measure_key(lines, spec).filter(F.col("hospital_id").isNotNull() & F.col("measure_id").isNotNull())
-    values = F.struct(*[F.col(c) for c in raw_columns])
-    agg = df.groupBy("hospital_id", "measure_id", "snapshot_date").agg(
-        F.count("*").alias("n_lines"),
-        F.min("line_no").alias("kept_line_no"),
-        F.min(values).alias("_lo"),
-        F.max(values).alias("_hi"),
-    )
-    return agg.filter(F.col("n_lines") >= 2).select(
-        F.lit(spec.name).alias("feed"),
-        "hospital_id",
-        "measure_id",
-        "snapshot_date",
-        "n_lines",
-        "kept_line_no",
-        F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
-    )
+    key = ["hospital_id", "measure_id", "snapshot_date"]
+    hashes = {"_a": F.xxhash64(*values), "_b": F.xxhash64(F.lit(1), *values)}
+    df = one_of_each_line(df.select(*LINE_KEY, *key, *[h.alias(name) for name, h in hashes.items()]))
+    agree = [F.min(h) == F.max(h) for h in hashes]
+    agg = df.groupBy(*key).agg(F.count("*").alias("n_lines"), F.min("line_no").alias("kept_line_no"), (agree[0] & agree[1]).alias("identical"))
+    return agg.filter(F.col("n_lines") >= 2).select(F.lit(spec.name).alias("feed"), *key, "n_lines", "kept_line_no", "identical")
 
 
 def silver_rejects(spec: FeedSpec, lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from snaplake.plans import landing
+from snaplake.plans import landing, quality
 from snaplake.plans.feeds import COMPLICATIONS
 from snaplake.session import run_dir
 from snaplake.sources.sinks import write_partitions
@@ -38,3 +38,13 @@ def test_stored_lines_are_dealt_out_once_and_stay_in_order(spark, raw):
     assert len(stored) == 1200 and len({r.file for r in stored}) == 2
     for release in PATHS.values():
         assert [r.line_no for r in stored if r.snapshot_date == release] == list(range(2, 602))
+
+
+def test_repeated_keys_are_found_without_shuffling_values(raw):
+    lines = landing.land_lines(raw, COMPLICATIONS.name, PATHS, dt.datetime(2024, 5, 1), distinct=False)
+    found = quality.duplicate_measure_keys(COMPLICATIONS, lines, ["facility_id", "measure_id", "score"])
+    assert sorted((r.snapshot_date, r.hospital_id, r.n_lines, r.kept_line_no, r.identical) for r in found.collect()) == [
+        (release, "000006", 2, 6, False) for release in PATHS.values()
+    ]
+    grouped = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert grouped and not any("score" in line for line in grouped)
