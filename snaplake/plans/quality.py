@@ -119,19 +119,23 @@ def arrival_latency(landing_files: DataFrame, line_counts: DataFrame) -> DataFra
 def null_token_census(feed: str, raw_lines: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Fields spelled by each missing-value token (or NULL in the table), per column.
 
-    ``raw_lines`` are a feed's landed lines before tokens become NULL, one row
-    per line.  Each line contributes only its missing cells (one SQL
-    expression), which a partial aggregate counts before the shuffle.
+    ``raw_lines`` are a feed's dated lines before tokens become NULL, copies included.
+    A line travels as one number for each of its missing cells, which tells the
+    column and the spelling.
     """
-    columns = [c for c in raw_lines.columns if c not in LINE_KEY]
-    listed = ", ".join(sql_string(t) for t in tokens)
-    cells = ", ".join(
-        f"named_struct('column_name', {sql_string(c)}, 'missing', `{c}` IS NULL OR `{c}` IN ({listed}), 'token', `{c}`)"
-        for c in columns
+    columns = [c for c in raw_lines.columns if c not in (*LINE_KEY, "snapshot_date")]
+    listed = f"array({', '.join(sql_string(t) for t in tokens)})"
+    step = len(tokens) + 1
+    cells = ", ".join(f"CASE WHEN `{c}` IS NULL THEN {i * step} ELSE {i * step} + nullif(array_position({listed}, `{c}`), 0) END" for i, c in enumerate(columns))
+    lines = one_of_each_line(raw_lines.select("snapshot_date", *LINE_KEY, F.expr(f"array_compact(array({cells}))").alias("missing")))
+    counts = lines.select(F.explode("missing").alias("cell")).groupBy("cell").agg(F.count("*").alias("n"))
+    names = F.array(*[F.lit(c) for c in columns])
+    return counts.select(
+        F.lit(feed).alias("feed"),
+        F.get(names, (F.col("cell") / step).cast("int")).alias("column_name"),
+        F.get(F.expr(listed), (F.col("cell") % step - 1).cast("int")).alias("token"),
+        "n",
     )
-    missing = F.expr(f"filter(array({cells}), x -> x.missing)")
-    counts = raw_lines.select(F.explode(missing).alias("c")).groupBy("c.column_name", "c.token").agg(F.count("*").alias("n"))
-    return counts.select(F.lit(feed).alias("feed"), "column_name", "token", "n")
 
 
 def numeric_parse_failures(feed: str, lines: DataFrame, columns: Sequence[str]) -> DataFrame:

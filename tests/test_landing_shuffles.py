@@ -48,3 +48,9 @@ def test_repeated_keys_are_found_without_shuffling_values(raw):
     ]
     grouped = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
     assert grouped and not any("score" in line for line in grouped)
+
+
+def test_census_counts_each_line_once_by_spelling(raw):
+    dated = landing.with_lineage(raw, COMPLICATIONS.name, dt.datetime(2024, 5, 1), PATHS).select("snapshot_date", *raw.columns)
+    found = quality.null_token_census(COMPLICATIONS.name, dated)
+    assert {(r.column_name, r.token, r.n) for r in found.collect()} == {("score", "N/A", 400), ("score", None, 400)}
