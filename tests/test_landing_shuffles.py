@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from snaplake.plans import landing, quality
 from snaplake.plans.feeds import COMPLICATIONS
-from snaplake.session import run_dir
-from snaplake.sources.sinks import write_partitions
+from snaplake.session import FREE_SHUFFLES_CONF, run_dir, together
+from snaplake.sources.sinks import write_partitions, write_table
 
 PATHS = {f"/raw/hospitals_0{m}_2024/Complications_and_Deaths-Hospital.csv": dt.date(2024, m, 1) for m in (1, 4)}
 
@@ -54,3 +56,16 @@ def test_census_counts_each_line_once_by_spelling(raw):
     dated = landing.with_lineage(raw, COMPLICATIONS.name, dt.datetime(2024, 5, 1), PATHS).select("snapshot_date", *raw.columns)
     found = quality.null_token_census(COMPLICATIONS.name, dated)
     assert {(r.column_name, r.token, r.n) for r in found.collect()} == {("score", "N/A", 400), ("score", None, 400)}
+
+
+def test_writes_leave_no_shuffle_files_and_the_setting_as_it_was(spark):
+    def shuffled() -> set[Path]:
+        return {p for folder in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString() for p in Path(folder).rglob("shuffle_*.data")}
+
+    before, setting = shuffled(), spark.conf.get(FREE_SHUFFLES_CONF)
+    together([lambda i=i: write_table(spark.range(9_000 + i).repartition(3, "id"), run_dir(spark, "freed")) for i in range(3)])
+    until = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert spark.conf.get(FREE_SHUFFLES_CONF) == setting
