@@ -9,8 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from snaplake.plans import landing, quality
+from snaplake.plans import landing, quality, silver
 from snaplake.plans.feeds import COMPLICATIONS
+from snaplake.plans.line_lists import listed, with_mark
 from snaplake.session import FREE_SHUFFLES_CONF, run_dir, together
 from snaplake.sources.sinks import write_partitions, write_table
 
@@ -42,6 +43,40 @@ def test_stored_lines_are_dealt_out_once_and_stay_in_order(spark, raw):
         assert [r.line_no for r in stored if r.snapshot_date == release] == list(range(2, 602))
 
 
+def whole_lines_shuffled(df) -> bool:
+    """Whether a shuffle of the plan carries the score of every line, not only of lines with copies."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return any(step in plan for step in ("Window", "RebalancePartitions")) or plan.count("RepartitionByExpression") > plan.count("Union")
+
+
+def test_only_lines_with_copies_are_shuffled_to_be_stored(spark, raw):
+    at = dt.datetime(2024, 5, 1)
+    landed = landing.land_lines(raw, COMPLICATIONS.name, PATHS, at, to_store=True)
+    moved = [n for n in landed.groupBy(F.spark_partition_id()).count().collect()]
+    assert not whole_lines_shuffled(landed) and len(moved) > 7, "lines without copies stay in their seven partitions"
+    path = run_dir(spark, "landed")
+    write_partitions(landed, path, "snapshot_date", gather=False)
+    stored = spark.read.parquet(path)
+    plain = landing.land_lines(raw, COMPLICATIONS.name, PATHS, at)
+    assert sorted(map(str, stored.select(*plain.columns).collect())) == sorted(map(str, plain.collect()))
+
+    rows = silver.measures_to_store(stored, COMPLICATIONS, at)
+    assert not whole_lines_shuffled(rows)
+    expected = silver.measure_table(stored, COMPLICATIONS, at)
+    assert whole_lines_shuffled(expected)
+    assert sorted(map(str, rows.collect())) == sorted(map(str, expected.collect()))
+    assert rows.count() == 1198 and not rows.filter("line_no = 7").count()
+
+
+def test_lines_are_listed_by_number(spark):
+    """Numbers at the edges of words and spans; all made up."""
+    numbers = [0, 1, 63, 64, 1023, 1024, 2**33 + 5]
+    lines = spark.createDataFrame([(f, n) for f in "ab" for n in [*numbers, 2, 62, 65, 1025, None]], "file_path string, line_no long")
+    marked = with_mark(lines, listed(lines.filter(F.col("line_no").isin(numbers) & (F.col("file_path") == "a"))), "chosen")
+    assert marked.count() == lines.count()
+    assert sorted((r.file_path, r.line_no) for r in marked.filter("chosen").collect()) == [("a", n) for n in numbers]
+
+
 def test_repeated_keys_are_found_without_shuffling_values(raw):
     lines = landing.land_lines(raw, COMPLICATIONS.name, PATHS, dt.datetime(2024, 5, 1), distinct=False)
     found = quality.duplicate_measure_keys(COMPLICATIONS, lines, ["facility_id", "measure_id", "score"])
