@@ -52,8 +52,8 @@ def whole_lines_shuffled(df) -> bool:
 def test_only_lines_with_copies_are_shuffled_to_be_stored(spark, raw):
     at = dt.datetime(2024, 5, 1)
     landed = landing.land_lines(raw, COMPLICATIONS.name, PATHS, at, to_store=True)
-    moved = [n for n in landed.groupBy(F.spark_partition_id()).count().collect()]
-    assert not whole_lines_shuffled(landed) and len(moved) > 7, "lines without copies stay in their seven partitions"
+    places = landed.select(F.spark_partition_id()).distinct().count()
+    assert not whole_lines_shuffled(landed) and places > 7, "lines without copies stay in their seven partitions"
     path = run_dir(spark, "landed")
     write_partitions(landed, path, "snapshot_date", gather=False)
     stored = spark.read.parquet(path)
