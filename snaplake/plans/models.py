@@ -1,8 +1,9 @@
 """Learned views of the scorecard: hospital peer clusters and a performance-tier classifier.
 
 Both run as Spark ML pipelines (imputation, scaling, k-means or a random
-forest), so training is distributed like every other job.  Missing measure
-figures are imputed with the column median.
+forest), so training is distributed like every other job.  Training reads its rows
+many times, so they are stored first.  Missing measure figures are imputed with the
+column median.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snaplake.session import run_dir
+from snaplake.sources.sinks import written
+
 PROFILE = (
     "hospital_overall_rating",
     "overall_hcahps_star_rating",
@@ -47,6 +51,7 @@ def peer_clusters(scorecard: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     Rows lacking every figure still get a group from the imputed medians.
     """
     rows = scorecard.select("hospital_id", "rating_line_no", *[F.col(c).cast("double") for c in PROFILE])
+    rows = written(rows, run_dir(scorecard.sparkSession, "hospital-profiles"))
     model = Pipeline(stages=[*_prepared(PROFILE), KMeans(k=k, seed=seed, maxIter=UNTIL_STABLE, featuresCol="features", predictionCol="peer_cluster")]).fit(rows)
     out = model.transform(rows).select("hospital_id", "rating_line_no", F.col("peer_cluster").cast("int"), *PROFILE)
     sizes = out.groupBy("peer_cluster").agg(F.count("*").alias("cluster_size"))
@@ -65,6 +70,7 @@ def tier_model(history_scorecard: DataFrame, holdout: dt.date, seed: int = 11) -
         "hospital_id", "snapshot_date", "line_no", "performance_tier", label.cast("double").alias("label"),
         *[F.col(c).cast("double") for c in MEASURES],
     )
+    rated = written(rated, run_dir(history_scorecard.sparkSession, "rated-hospitals"))
     train = rated.filter(F.col("snapshot_date") < F.lit(holdout))
     test = rated.filter(F.col("snapshot_date") == F.lit(holdout))
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40, maxDepth=6, seed=seed)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from compared import data_dir
 from pyspark.sql import functions as F
 
 from snaplake import jobs
+from snaplake.plans import models
 
 
 def test_peer_clusters_cover_scorecard(spark):
@@ -23,3 +26,16 @@ def test_tier_model_held_out_accuracy(spark):
     assert preds.count() == card.filter(F.col("hospital_overall_rating").isNotNull()).count()
     accuracy = preds.agg(F.avg(F.col("correct").cast("double"))).first()[0]
     assert accuracy > 1 / 3
+
+
+def test_training_reads_stored_rows(spark):
+    """Made-up hospitals; rows that were not stored would be computed anew for every pass of the training."""
+    releases = [dt.date(2024, 1, 1), dt.date(2024, 4, 1)]
+    rows = [(f"{i:06d}", release, i, models.RATED_TIERS[i % 3], 4.0 - i % 3, *[float(i % 3 + k) for k in range(5)]) for release in releases for i in range(30)]
+    names = ["hospital_id", "snapshot_date", "line_no", "performance_tier", "hospital_overall_rating", *models.MEASURES]
+    history = spark.createDataFrame(rows, names)
+    assert not history.inputFiles()
+    predicted = models.tier_model(history, releases[1])
+    assert predicted.inputFiles() and predicted.filter("correct").count() == 30
+    clusters = models.peer_clusters(history.filter(F.col("snapshot_date") == releases[1]).withColumnRenamed("line_no", "rating_line_no"), k=3)
+    assert clusters.inputFiles() and clusters.count() == 30
