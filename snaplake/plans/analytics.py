@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from snaplake.operators.relational import union_all
 from snaplake.plans.feeds import HCAHPS, SCORED_FEEDS, FeedSpec
 from snaplake.plans.gold import is_star_measure
+from snaplake.session import run_dir
+from snaplake.sources.sinks import written
 
 GROUP = ["feed", "measure_id", "snapshot_date"]
 
@@ -176,9 +178,11 @@ def pivot_names(columns: Sequence[str]) -> dict[str, str]:
 def wide_pivot(values: DataFrame) -> DataFrame:
     """One row per hospital and release, one column per feed and measure id holding its value.
 
-    Columns are named ``<feed>:<measure id>`` (see :func:`pivot_names`).
+    Columns are named ``<feed>:<measure id>`` (see :func:`pivot_names`).  The values are
+    read for the names and again for the cells, so they are stored first.
     """
-    df = values.withColumn("column", F.concat_ws(":", "feed", "measure_id"))
+    named = values.select("hospital_id", "snapshot_date", F.concat_ws(":", "feed", "measure_id").alias("column"), "value")
+    df = written(named, run_dir(values.sparkSession, "measure-values"))
     names = pivot_names([r[0] for r in df.select("column").distinct().collect()])
     keys = ["hospital_id", "snapshot_date"]
     wide = df.groupBy(*keys).pivot("column", list(names)).agg(F.first("value", ignorenulls=True))

@@ -14,7 +14,9 @@ SCHEMA = "feed string, hospital_id string, measure_id string, snapshot_date date
 def test_pivot_keeps_ids_that_differ_only_in_case(spark):
     rows = [("f", "1", "H_STAR", DAY, 1.0), ("f", "1", "h_star", DAY, 2.0), ("f", "2", "h_star", DAY, 3.0)]
     path = run_dir(spark, "pivot")
-    wide_pivot(spark.createDataFrame(rows, SCHEMA)).write.parquet(path)
+    wide = wide_pivot(spark.createDataFrame(rows, SCHEMA))
+    assert wide.inputFiles(), "values are computed once, for names and cells"
+    wide.write.parquet(path)
     back = spark.read.parquet(path)
     assert back.columns == ["hospital_id", "snapshot_date", "f:H_STAR", "f:h_star_2"]
     assert sorted(map(tuple, back.collect())) == [("1", DAY, 1.0, 2.0), ("2", DAY, None, 3.0)]
