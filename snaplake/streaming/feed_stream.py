@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from snaplake.plans import gold, landing, reports, silver
 from snaplake.plans.feeds import COMPLICATIONS, FEEDS, INFECTIONS, ROSTER, SPENDING, UNPLANNED_VISITS, FeedSpec
+from snaplake.session import together
 from snaplake.sources.feed_tables import FeedSource
 from snaplake.sources.sinks import append_table, has_table, read_table, write_partitions
 
@@ -105,11 +106,14 @@ class FeedStream:
         append_table(batch, self.path("arrivals"))
         after = set(self.winners())
         changed = sorted({(f, d) for f, _, d in after ^ before})
-        for feed in sorted({f for f, _ in changed}):
+
+        def land(feed: str) -> None:
             releases = {d for f, d in changed if f == feed}
             paths = {p: d for f, p, d in after if f == feed and d in releases}
-            lines = landing.land_lines(self.source.lines(feed), feed, paths, self.run_ts)
+            lines = landing.land_lines(self.source.lines(feed), feed, paths, self.run_ts, to_store=True)
             write_partitions(lines, self.path(f"bronze/{feed}"), "snapshot_date", releases, gather=False)
+
+        together([lambda f=f: land(f) for f in sorted({f for f, _ in changed})])
         for name, (feeds, build) in self.maintained.items():
             releases = {d for f, d in changed if f in feeds}
             if releases:
