@@ -9,11 +9,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from snaplake.llm.tables import stored
 from snaplake.plans import landing, quality, silver
 from snaplake.plans.feeds import COMPLICATIONS
+from snaplake.plans.lake import HospitalLake
 from snaplake.plans.line_lists import listed, with_mark
 from snaplake.session import FREE_SHUFFLES_CONF, run_dir, together
 from snaplake.sources.sinks import write_partitions, write_table
+from snaplake.streaming import feed_stream
 
 PATHS = {f"/raw/hospitals_0{m}_2024/Complications_and_Deaths-Hospital.csv": dt.date(2024, m, 1) for m in (1, 4)}
 
@@ -68,6 +71,37 @@ def test_only_lines_with_copies_are_shuffled_to_be_stored(spark, raw):
     assert rows.count() == 1198 and not rows.filter("line_no = 7").count()
 
 
+class OneFeed:
+    """The two made-up files as a source of complications."""
+
+    def __init__(self, spark, raw):
+        self.spark, self.raw = spark, raw
+
+    def listing(self):
+        rows = [(path, 1, dt.datetime(2024, 5, 1), None) for path in PATHS]
+        return self.spark.createDataFrame(rows, feed_stream.ARRIVAL_SCHEMA)
+
+    def lines(self, feed: str):
+        return self.raw
+
+
+def test_measures_of_a_release_are_stored_without_shuffling_whole_lines(spark, raw):
+    lake, release = HospitalLake(OneFeed(spark, raw), dt.datetime(2024, 5, 1)), {dt.date(2024, 4, 1)}
+    rows = lake.measure_to_store(COMPLICATIONS, release)
+    assert not whole_lines_shuffled(rows)
+    assert sorted(map(str, rows.collect())) == sorted(map(str, lake.measure(COMPLICATIONS, release).collect()))
+
+
+def test_streamed_files_land_without_shuffling_whole_lines(spark, raw, monkeypatch):
+    written = []
+    monkeypatch.setattr(feed_stream, "write_partitions", lambda df, *args, **how: (written.append(df), write_partitions(df, *args, **how)))
+    source = OneFeed(spark, raw)
+    stream = feed_stream.FeedStream(source, run_dir(spark, "stream"), feeds=[COMPLICATIONS])
+    stream.process(source.listing(), 0)
+    assert len(written) == 1 and not whole_lines_shuffled(written[0])
+    assert stream.landed(COMPLICATIONS.name).count() == 1200
+
+
 def test_lines_are_listed_by_number(spark):
     """Numbers at the edges of words and spans; all made up."""
     numbers = [0, 1, 63, 64, 1023, 1024, 2**33 + 5]
@@ -87,6 +121,26 @@ def test_repeated_keys_are_found_without_shuffling_values(raw):
     assert grouped and not any("score" in line for line in grouped)
 
 
+def test_rejected_lines_are_named_once_though_copied(raw):
+    """The second file lacks the id of line 9 and the measure of line 8."""
+    gone = F.col("file_path").contains("_04_")
+    lines = raw.unionByName(raw).withColumns({
+        "facility_id": F.when(~(gone & (F.col("line_no") == 9)), F.col("facility_id")),
+        "measure_id": F.when(~(gone & (F.col("line_no") == 8)), F.col("measure_id")),
+    })
+    landed = landing.land_lines(lines, COMPLICATIONS.name, PATHS, dt.datetime(2024, 5, 1), distinct=False)
+    rejects = quality.silver_rejects(COMPLICATIONS, landed)
+    first, second = PATHS.values()
+    assert sorted((r.snapshot_date, r.line_no, r.reason, r.kept_line_no) for r in rejects.collect()) == [
+        (first, 7, "duplicate_key", 6),
+        (second, 7, "duplicate_key", 6),
+        (second, 8, "missing_measure_id", None),
+        (second, 9, "missing_id", None),
+    ]
+    report = quality.data_quality_report(COMPLICATIONS, landed, landed, rejects, ["score"])
+    assert sorted(tuple(r)[1:] for r in report.collect()) == [(first, 600, 720, 0, 0, 1, 0), (second, 600, 720, 1, 1, 1, 0)]
+
+
 def test_census_counts_each_line_once_by_spelling(raw):
     dated = landing.with_lineage(raw, COMPLICATIONS.name, dt.datetime(2024, 5, 1), PATHS).select("snapshot_date", *raw.columns)
     found = quality.null_token_census(COMPLICATIONS.name, dated)
@@ -99,6 +153,7 @@ def test_writes_leave_no_shuffle_files_and_the_setting_as_it_was(spark):
 
     before, setting = shuffled(), spark.conf.get(FREE_SHUFFLES_CONF)
     together([lambda i=i: write_table(spark.range(9_000 + i).repartition(3, "id"), run_dir(spark, "freed")) for i in range(3)])
+    stored(spark.range(9_000).repartition(3, "id"), "freed")
     until = time.monotonic() + 20
     while shuffled() - before and time.monotonic() < until:
         time.sleep(0.2)
