@@ -18,6 +18,8 @@ from snaplake.operators.clean import MISSING_TOKENS, col_or_null, sql_string
 from snaplake.operators.relational import union_all
 from snaplake.plans.feeds import FEEDS, MEASURE_FEEDS, ROSTER, FeedSpec
 from snaplake.plans.landing import LINE_KEY, one_of_each_line, with_folders
+from snaplake.session import run_dir
+from snaplake.sources.sinks import written
 
 # Columns the silver step makes numeric, per feed.
 NUMERIC_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -184,29 +186,25 @@ def duplicate_measure_keys(spec: FeedSpec, lines: DataFrame, raw_columns: Sequen
 def silver_rejects(spec: FeedSpec, lines: DataFrame) -> DataFrame:
     """Landed lines the silver step drops, with the first reason that applies.
 
-    Duplicates are found by joining each line to its key's smallest line number
-    (a partially aggregated side); a key repeated very often is a skewed join
-    key that adaptive execution splits.
+    ``lines`` may hold copies of a line.  Keys on several lines are listed first, with
+    their smallest line number; this list is short, so lines seldom have to be
+    shuffled to meet it.  Copies are collapsed among the dropped lines alone.
     """
     df = _measure_key(lines, spec) if spec.is_measure else lines.withColumn("hospital_id", canonical_id(col_or_null(lines, "facility_id")))
     missing_id = F.col("hospital_id").isNull()
-    if not spec.is_measure:
+    place, none = ["snapshot_date", *LINE_KEY], F.lit(None).cast("bigint").alias("kept_line_no")
+    if spec.is_measure:
+        key = ["hospital_id", "measure_id", "snapshot_date"]
+        missing = missing_id | F.col("measure_id").isNull()
+        numbers = df.filter(~missing).groupBy(*key).agg(F.min("line_no").alias("kept_line_no"), F.max("line_no").alias("_last"))
+        repeated = written(numbers.filter("_last > kept_line_no").drop("_last"), run_dir(lines.sparkSession, "repeated-keys"))
+        dropped = df.filter(missing).select(*place, F.when(missing_id, "missing_id").otherwise("missing_measure_id").alias("reason"), none)
+        later = df.filter(~missing).join(repeated, key).filter("line_no > kept_line_no")
+        dropped = dropped.unionByName(later.select(*place, F.lit("duplicate_key").alias("reason"), "kept_line_no"))
+    else:
         reason = F.when(missing_id, "missing_id").when(col_or_null(df, "hospital_type").eqNullSafe(F.lit("Not Available")), "type_not_available")
-        out = df.select("snapshot_date", "line_no", reason.alias("reason"), F.lit(None).cast("bigint").alias("kept_line_no"))
-        return out.filter(F.col("reason").isNotNull()).select(F.lit(spec.name).alias("feed"), "*")
-    key = ["hospital_id", "measure_id", "snapshot_date"]
-    usable = df.filter(~missing_id & F.col("measure_id").isNotNull())
-    first = usable.groupBy(*key).agg(F.min("line_no").alias("_kept"))
-    dups = usable.join(first, key).filter(F.col("line_no") > F.col("_kept")).select(
-        "snapshot_date", "line_no", F.lit("duplicate_key").alias("reason"), F.col("_kept").alias("kept_line_no")
-    )
-    dropped = df.filter(missing_id | F.col("measure_id").isNull()).select(
-        "snapshot_date",
-        "line_no",
-        F.when(missing_id, "missing_id").otherwise("missing_measure_id").alias("reason"),
-        F.lit(None).cast("bigint").alias("kept_line_no"),
-    )
-    return dropped.unionByName(dups).select(F.lit(spec.name).alias("feed"), "*")
+        dropped = df.select(*place, reason.alias("reason"), none).filter(F.col("reason").isNotNull())
+    return one_of_each_line(dropped).select(F.lit(spec.name).alias("feed"), "snapshot_date", "line_no", "reason", "kept_line_no")
 
 
 def data_quality_report(
