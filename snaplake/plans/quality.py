@@ -212,19 +212,21 @@ def data_quality_report(
 ) -> DataFrame:
     """Lines, exact repeats, missing ids, duplicate keys and unparseable values per release of one feed.
 
-    ``raw_lines`` are the feed-table rows of landed files before repeats are
-    collapsed; ``lines`` the landed lines (one per line).
+    ``raw_lines`` are the feed-table rows of landed files as given; ``lines`` the landed
+    lines, which may hold copies.  A line travels as what is counted of it, not as its values.
     """
     raw = raw_lines.groupBy("snapshot_date").agg(F.count("*").alias("_raw"))
-    hid = canonical_id(col_or_null(lines, "facility_id"))
     present = [c for c in numeric if c in lines.columns]
-    unparsed = sum((F.count_if(F.col(c).isNotNull() & ~is_number(F.col(c))) for c in present), F.lit(0))
-    missing_mid = F.count_if(col_or_null(lines, spec.measure_id).isNull()) if spec.is_measure else F.lit(None).cast("bigint")
-    per = lines.groupBy("snapshot_date").agg(
+    counted = {
+        "missing_id": canonical_id(col_or_null(lines, "facility_id")).isNull(),
+        "missing_measure_id": col_or_null(lines, spec.measure_id).isNull() if spec.is_measure else F.lit(None).cast("boolean"),
+        "unparsed_values": sum(((F.col(c).isNotNull() & ~is_number(F.col(c))).cast("int") for c in present), F.lit(0)),
+    }
+    per = one_of_each_line(lines.select("snapshot_date", *LINE_KEY, *[c.alias(name) for name, c in counted.items()])).groupBy("snapshot_date").agg(
         F.count("*").alias("lines"),
-        F.count_if(hid.isNull()).alias("missing_id"),
-        missing_mid.alias("missing_measure_id"),
-        unparsed.cast("bigint").alias("unparsed_values"),
+        F.count_if("missing_id").alias("missing_id"),
+        (F.count_if("missing_measure_id") if spec.is_measure else F.lit(None).cast("bigint")).alias("missing_measure_id"),
+        F.sum("unparsed_values").alias("unparsed_values"),
     )
     dups = rejects.filter(F.col("reason") == "duplicate_key").groupBy("snapshot_date").agg(F.count("*").alias("_dups"))
     out = per.join(raw, "snapshot_date", "left").join(dups, "snapshot_date", "left")
