@@ -4,12 +4,14 @@ Tokenizers here never join characters across a space that stands between two
 other characters.  So a text is cut before each such space, distinct pieces are
 encoded, and the ids are gathered back in order.  Texts with longer runs of
 white space around a space are encoded whole.
+
+Tokenizers of the library encode many new pieces as one long text, whose ids are
+then told apart, so that no Python code runs per piece.
 """
 
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -23,6 +25,10 @@ from snaplake.llm.word_hashes import blocks
 REMEMBERED = 600_000
 #: Longer pieces, such as texts encoded whole, are forgotten after their batch.
 LONGEST_REMEMBERED = 64
+#: A tokenizer's memory of pieces and their ids starts afresh beyond that.
+REMEMBERED_BYTES = 16 * 2**20
+#: New pieces that a tokenizer gets as one text.
+PIECES_A_TEXT = 2000
 #: Text that is encoded at once; the more, the more words repeat.
 TEXT_AT_ONCE = 4 * 2**20
 _GAP = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
@@ -30,6 +36,9 @@ _WIDE_GAP = rf"{_GAP} (?:{_GAP}|\z)"
 
 #: From texts to their ids, as 32-bit numbers in a row.
 EncodeMany = Callable[[list[str]], list[bytes]]
+# Stands between pieces where no id tells that a piece begins.
+_MARK = "\x00"
+_NOT_JOINED = rf"^(?:{_GAP}|\z)|{_GAP}\z|{_MARK}"
 _STOPS = ".,;:!?"
 
 
@@ -51,6 +60,14 @@ def _gather(values: np.ndarray, first: np.ndarray, pick: np.ndarray) -> np.ndarr
     return values[np.repeat(shift, size) + np.arange(size.sum())]
 
 
+def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array, np.ndarray]:
+    """Texts without nulls, which of them are encoded whole, their pieces without the spaces between, and where each text's pieces begin."""
+    texts = pc.cast(pc.fill_null(texts, ""), pa.large_string())
+    whole = pc.match_substring_regex(texts, _WIDE_GAP).to_numpy(zero_copy_only=False)
+    parts = pc.split_pattern(pc.if_else(pa.array(whole), pa.scalar("", texts.type), texts), " ")
+    return texts, whole, parts.flatten(), _offsets(parts.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
+
+
 def _without_stops(piece: str) -> str:
     """``piece`` without the punctuation after its last letter or digit, which always begins a new token."""
     core = piece.rstrip(_STOPS)
@@ -74,17 +91,9 @@ class WordwiseEncoder:
         known[""] = b""
         known.update([(p, known[core] + known[p[len(core):]]) for p, core in new.items() if len(core) < len(p)])
 
-    def forget(self) -> None:
-        """Give the memory of remembered pieces back, for steps that need it more."""
-        self.known.clear()
-        pa.default_memory_pool().release_unused()
-
     def __call__(self, texts: pa.Array) -> Ids:
-        texts = pc.cast(pc.fill_null(texts, ""), pa.large_string())
-        whole = pc.match_substring_regex(texts, _WIDE_GAP).to_numpy(zero_copy_only=False)
-        parts = pc.split_pattern(pc.if_else(pa.array(whole), pa.scalar("", texts.type), texts), " ")
-        coded = parts.flatten().dictionary_encode()
-        bounds = _offsets(parts.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
+        texts, whole, parts, bounds = _cut(texts)
+        coded = parts.dictionary_encode()
         pieces = [" " + w for w in coded.dictionary.to_pylist()]
         pick = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         # The first piece of a text has no space before it, and a text encoded whole is one piece.
@@ -104,14 +113,77 @@ class WordwiseEncoder:
         return Ids(_gather(np.frombuffer(b"".join(ids), dtype=np.uint32), first, pick), size[bounds])
 
 
-def _letter_of_byte() -> dict[int, str]:
-    """The letters that byte-level vocabularies write bytes with: printable Latin-1 as is, the rest from U+0100 on."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    rest = (b for b in range(256) if b not in printable)
-    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(rest)}
+def _one_after_other(parts: list[Ids]) -> Ids:
+    return Ids(np.concatenate([p.values for p in parts]), _offsets(np.concatenate([np.diff(p.first) for p in parts])))
+
+
+class TokenizerEncoder:
+    """Encodes batches of texts through a tokenizer of the library."""
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        # The letter for a space is nowhere but before a piece.
+        self.begins = np.array([bool(space) and (token or "").startswith(space) for token in tokens])
+        if not space:
+            self.begins[self._ids([_MARK])[0]] = True
+        self.before, self.marked = ("" if space else f" {_MARK}"), not space
+        self.forget()
+
+    def forget(self) -> None:
+        """Give the memory of remembered pieces back, for steps that need it more."""
+        self.words, self.known = pa.array([], pa.large_string()), Ids(np.zeros(0, np.uint32), np.zeros(1, np.int64))
+        pa.default_memory_pool().release_unused()
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _singly(self, texts: list[str]) -> Ids:
+        ids = self._ids(texts)
+        return Ids(np.concatenate([np.zeros(0, np.uint32), *ids]), _offsets(np.fromiter(map(len, ids), np.int64, len(ids))))
+
+    def _joined(self, words: list[str]) -> Ids:
+        """Ids of words that each follow a space, encoded as one text."""
+        (ids,) = self._ids(["".join([f"{self.before} {w}" for w in words])])
+        begins = self.begins[ids]
+        first = np.append(np.flatnonzero(begins), len(ids))
+        if len(first) != len(words) + 1:
+            return self._singly([f" {w}" for w in words])
+        return Ids(ids[~begins], first - np.arange(len(first))) if self.marked else Ids(ids, first)
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """The place of each of these distinct words among the known ones, as it reads behind a space."""
+        if self.words.nbytes + self.known.values.nbytes + self.known.first.nbytes > REMEMBERED_BYTES:
+            self.forget()
+        place = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy().astype(np.int64)
+        missing = np.flatnonzero(place < 0)
+        alone = pc.match_substring_regex(words.take(pa.array(missing)), _NOT_JOINED).to_numpy(zero_copy_only=False)
+        place[missing[~alone]] = len(self.words) + np.arange((~alone).sum())
+        place[missing[alone]] = len(self.words) + (~alone).sum() + np.arange(alone.sum())
+        new, single = (words.take(pa.array(missing[which])) for which in (~alone, alone))
+        found = [self._joined(new[i : i + PIECES_A_TEXT].to_pylist()) for i in range(0, len(new), PIECES_A_TEXT)]
+        self.known = _one_after_other([self.known, *found, self._singly([f" {w}" for w in single.to_pylist()])])
+        self.words = pa.concat_arrays([self.words, new, single])
+        return place
+
+    def __call__(self, texts: pa.Array) -> Ids:
+        texts, whole, parts, bounds = _cut(texts)
+        coded = parts.dictionary_encode()
+        pick = self._learn(coded.dictionary)[coded.indices.to_numpy()]
+        # The first piece of a text has no space before it, and a text encoded whole is one piece.
+        starts = pc.if_else(pa.array(whole), texts, parts.take(pa.array(bounds[:-1]))).dictionary_encode()
+        pick[bounds[:-1]] = len(self.words) + starts.indices.to_numpy()
+        ids = _one_after_other([self.known, self._singly(starts.dictionary.to_pylist())])
+        size = _offsets(np.diff(ids.first)[pick])
+        return Ids(_gather(ids.values, ids.first, pick), size[bounds])
 
 
-_loaded: dict[str, WordwiseEncoder] = {}
+_loaded: dict[str, TokenizerEncoder] = {}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -119,38 +191,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def wordwise_tokenizer(path: str) -> WordwiseEncoder:
+def wordwise_tokenizer(path: str) -> TokenizerEncoder:
     """An encoder for the tokenizer definition at ``path``, kept for the life of the worker."""
     if path not in _loaded:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-
-        letters, merge = _letter_of_byte(), tokenizer.model.tokenize
-        space = tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
-
-        def encode(texts: list[str]) -> list[bytes]:
-            # A run of letters is one word to the model, so it needs no splitting and no alignment with the text.
-            plain = [t for t in texts if t[t[0] == " " :].isalpha()]
-            clean = " ".join(t.strip(" ") for t in plain)
-            clean = (tokenizer.normalizer.normalize_str(clean) if tokenizer.normalizer else clean).split(" ")
-            found = {
-                t: array("I", [x.id for x in merge(space * (t[0] == " ") + w.encode().decode("latin-1").translate(letters))]).tobytes()
-                for t, w in zip(plain, clean)
-                if w.isalpha()
-            }
-            others = [t for t in texts if t not in found]
-            coded = tokenizer.encode_batch_fast(others, add_special_tokens=False)
-            found.update((t, array("I", e.ids).tobytes()) for t, e in zip(others, coded))
-            return [found[t] for t in texts]
-
-        _loaded[path] = WordwiseEncoder(encode)
+        _loaded[path] = TokenizerEncoder(path)
     return _loaded[path]
 
 
-def encoded(batches: Iterator[pa.RecordBatch], encode: WordwiseEncoder, end: int | None = None) -> Iterator[tuple[pa.RecordBatch, Ids]]:
+def encoded(batches: Iterator[pa.RecordBatch], encode: Callable[[pa.Array], Ids], end: int | None = None) -> Iterator[tuple[pa.RecordBatch, Ids]]:
     """Blocks of rows with the ids of their column ``text``, each followed by the id ``end`` if given."""
     for batch in batches:
         for block in blocks(batch, "text", TEXT_AT_ONCE):

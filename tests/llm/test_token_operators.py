@@ -12,11 +12,12 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from snaplake.llm import token_ids
 from snaplake.llm.addressable_ids import AddressableIds, pack, read_ids, write_ids
 from snaplake.llm.best_fit_packing import packed, pieces, sweep
 from snaplake.llm.byte_bpe import PATTERN, byte_pairs, decode, encode
 from snaplake.llm.tables import stored
-from snaplake.llm.token_ids import tokenizer_file, wordwise_tokenizer
+from snaplake.llm.token_ids import TokenizerEncoder, tokenizer_file, wordwise_tokenizer
 from snaplake.session import run_dir
 
 ODD = ["", None, " ", "  ", "a  b", "a   b", "  a", "a  ", "a\n b", "a\n\n  b", "don't 'll", "日本語 テスト　 x", "<|endoftext|> hi",
@@ -48,6 +49,18 @@ def test_wordwise_ids_equal_whole_text_ids(name):
     assert [found.values[a:b].tolist() for a, b in zip(found.first, found.first[1:])] == [whole(t) for t in given]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_are_encoded_as_one_text(name, monkeypatch):
+    encoder, given = TokenizerEncoder(tokenizer_file(name)), []
+    ids = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: given.extend(texts) or ids(texts))
+    text = " ".join(f"word{i}, next{i}\nline{i}" for i in range(900))
+    for memory in (token_ids.REMEMBERED_BYTES, 0):
+        monkeypatch.setattr(token_ids, "REMEMBERED_BYTES", memory)
+        assert encoder(pa.array([text, text])).values.tolist() == 2 * library(name)(text)
+    assert len(given) <= 6
+
+
 def test_sql_merges_equal_library():
     path = tokenizer_file("byte_bpe_50k.tiktoken")
     with open(path, "rb") as lines:
